@@ -5,6 +5,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staytrail.functions.reuse import built_once
+
 MODEL = "model_name"
 
 # A probability above this predicts class 1.
@@ -107,6 +109,7 @@ def _cell_counts(scores: DataFrame) -> DataFrame:
     return usable_scores(scores).groupBy(MODEL).agg(*counts)
 
 
+@built_once
 def _cell(true: int, said: int) -> Column:
     return F.col(f"true_{true}_said_{said}")
 
@@ -119,6 +122,7 @@ def _predicted(label: int) -> Column:
     return _cell(0, label) + _cell(1, label)
 
 
+@built_once
 def _rows() -> Column:
     return _true(0) + _true(1)
 
@@ -127,6 +131,7 @@ def _accuracy() -> Column:
     return (_cell(0, 0) + _cell(1, 1)) / _rows()
 
 
+@built_once
 def _class_measures(label: int) -> dict[str, Column]:
     hits = _cell(label, label)
     return {

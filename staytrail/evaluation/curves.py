@@ -50,30 +50,37 @@ def approximate_ranking_metrics(scores: DataFrame, tolerance: float = 0.004) ->
     Merging unequal scores into a band hides their order, and the band's counts bound what that can change. A model
     whose scores crowd so closely that the bound exceeds the tolerance is ranked exactly instead.
     """
-    score, hits, misses = F.col("score"), F.col("hits"), F.col("misses")
+    score = F.col("score")
     log_odds = F.coalesce(F.log(score) - F.log1p(-score), (2 * score - 1) * _LOG_ODDS_REACH)
     band = F.floor(F.greatest(log_odds, F.lit(-_LOG_ODDS_REACH)) * _BANDS_PER_LOG_ODD)
     from_top = Window.partitionBy(MODEL).orderBy(F.desc("band"))
-    bands = (
+    estimates = materialize(
         usable_scores(scores)
         .groupBy(MODEL, band.alias("band"))
-        .agg(*_outcome_counts(), (F.min(score) < F.max(score)).cast("double").alias("mixed"))
+        .agg(*_outcome_counts(), (F.min(score) < F.max(score)).alias("mixed"))
         .withColumns({f"running_{name}": F.sum(name).over(from_top) for name in ("hits", "misses")})
+        .groupBy(MODEL)
+        .agg(*_areas(), (_largest_error() <= tolerance).alias("certain"))
     )
-    best_precision = F.try_divide("running_hits", _flagged() - misses)
-    worst_precision = (F.col("running_hits") - hits + 1) / (_flagged() - hits + 1)
-    hidden_hits = F.col("mixed") * hits
-    doubt = F.greatest(
-        F.try_divide(F.sum(hidden_hits * misses / 2), F.sum(hits).cast("double") * F.sum(misses)),
-        F.try_divide(F.sum(hidden_hits * (best_precision - worst_precision)), F.sum(hits)),
-        F.lit(0.0),
-    )
-    estimates = materialize(bands.groupBy(MODEL).agg(*_areas(), (doubt <= tolerance).alias("certain")))
     certain = estimates.filter("certain").drop("certain")
     doubtful = KeyedTable(estimates.filter(~F.col("certain")).select(MODEL), [MODEL])
     return certain if doubtful.is_empty else certain.unionByName(ranking_metrics(doubtful.keep(scores)))
 
 
+def _largest_error() -> Column:
+    """The most that either area can be off, whatever the order of the scores within the mixed bands."""
+    hits, misses = F.col("hits"), F.col("misses")
+    unordered_hits = F.when(F.col("mixed"), hits).otherwise(0.0)
+    best = F.try_divide("running_hits", _flagged() - misses)
+    worst = (F.col("running_hits") - hits + 1) / (_flagged() - hits + 1)
+    return F.greatest(
+        F.try_divide(F.sum(unordered_hits * misses / 2), F.sum(hits).cast("double") * F.sum(misses)),
+        F.try_divide(F.sum(unordered_hits * (best - _precision())), F.sum(hits)),
+        F.try_divide(F.sum(unordered_hits * (_precision() - worst)), F.sum(hits)),
+        F.lit(0.0),
+    )
+
+
 def _points(scores: DataFrame) -> DataFrame:
     """Per model and threshold: the converters (``hits``) and others (``misses``) at it, at or above it, and in all."""
     counts = usable_scores(scores).groupBy(MODEL, F.col("score").alias("threshold")).agg(*_outcome_counts())
@@ -81,7 +88,7 @@ def _points(scores: DataFrame) -> DataFrame:
 
 
 def _points_with_areas(scores: DataFrame) -> DataFrame:
-    points = _points(scores)
+    points = materialize(_points(scores))
     return KeyedTable(materialize(points.groupBy(MODEL).agg(*_areas())), [MODEL]).attach(points)
 
 

@@ -52,7 +52,9 @@ class Encoding:
         seen = rows.unpivot([], list(features.categories), "column", "value").dropna().distinct()
         pairs = collect_bounded(seen, MAX_INDICATORS, "category values")
         first = int(features.drop_first)
-        categories = {name: sorted(value for column, value in pairs if column == name)[first:] for name in features.categories}
+        categories = {
+            name: sorted(value for column, value in pairs if column == name)[first:] for name in features.categories
+        }
         moments = rows.agg(*[_moments(name) for name in features.numbers]).first()
         return cls(categories, {name: _scaling(moments[name], features.standardize) for name in features.numbers})
 
@@ -123,7 +125,8 @@ def quadratic_term_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:
     def factor(name: Column, value: Column) -> Column:
         return F.struct(name.alias("name"), value.alias("value"))
 
-    factors = F.transform(F.map_entries(encoding.entries()), lambda it: factor(encoding.name_of(it["key"]), it["value"]))
+    entries = F.map_entries(encoding.entries())
+    factors = F.transform(entries, lambda entry: factor(encoding.name_of(entry["key"]), entry["value"]))
     partners = F.array_prepend(F.slice("factors", F.col("at") + 1, F.size("factors")), factor(F.lit(""), F.lit(1.0)))
     return (
         with_columns_once(rows, factors=factors)

@@ -93,4 +93,5 @@ def _search_block(block: pa.Table, count: int) -> pa.Table:
     kept = min(count, size - 1)
     own, other = np.repeat(np.arange(size), kept), np.argpartition(squared, kept, axis=1)[:, :kept].ravel()
     ids = block[USER]
-    return pa.table({USER: ids.take(own), "neighbour_user_id": ids.take(other), "distance": np.sqrt(squared[own, other])})
+    distances = np.sqrt(squared[own, other])
+    return pa.table({USER: ids.take(own), "neighbour_user_id": ids.take(other), "distance": distances})

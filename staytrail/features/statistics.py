@@ -48,7 +48,7 @@ def _t_test(first: Row, second: Row, level: float) -> tuple[float, float, bool]
 
 
 def variance_inflation(dataset: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per set and feature, 1 / (1 - R²) of its fit on the set's others; null if it is constant or they determine it."""
+    """Per set and feature, 1 / (1 - R²) of its fit on the others; null if it is constant or they determine it."""
     features = sorted({feature for members in feature_sets.values() for feature in members})
     pairs = list(combinations_with_replacement(features, 2))
     covariance = np.zeros((len(features), len(features)))

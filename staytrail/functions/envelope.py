@@ -2,6 +2,9 @@
 
 A record is ``{"v":{"f":[{"v":x0},{"v":x1}]}}`` and a list is ``{"v":[record,record]}``. Text that is null, not valid
 JSON or of another shape is *unreadable*, and every reader gives null for it instead of failing the job.
+
+Parsing is the main cost of a pass over the log. Most values are *plain*: written without spaces or escapes. A pattern
+recognises those, and their fields are cut straight out of the text. All others go through ``from_json``.
 """
 
 from collections.abc import Callable
@@ -20,10 +23,21 @@ _PARAMETER_LIST = f"struct<v:array<struct<r:struct<f:array<struct<v:string,r:{_F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# The parts of plain text. A plain parameter has a key and exactly one filled slot.
+_OPEN, _CLOSE = r'\{"v":\{"f":\[', r"\]\}\}"
+_NULL = r'\{"v":null\}'
+_TEXT = r'\{"v":"[^"\\\x00-\x1f]*+"\}'
+_PARAMETER = f"{_OPEN}{_TEXT},{_OPEN}(?:{_NULL},)*+{_TEXT}(?:,{_NULL})*+{_CLOSE}{_CLOSE}"
+_PLAIN_PARAMETERS = rf'\A\{{"v":\[{_PARAMETER}(?:,{_PARAMETER})*+\]\}}\z'
+
 
-def record_fields(text: Column, at_least: int) -> Column:
-    """The fields of a record as an array of text; null if it is unreadable or has too few."""
-    return _keep_if(_parse(text, _RECORD)["v"]["f"]["v"], lambda fields: F.size(fields) >= at_least)
+def leading_fields(text: Column, count: int) -> Column:
+    """The first ``count`` fields of a record as an array of text; null if it is unreadable or has fewer."""
+    is_plain = text.rlike(rf"\A{_OPEN}{','.join([_TEXT] * count)}(?:,{_TEXT}|,{_NULL})*+{_CLOSE}\z")
+    # The first field ends at the eighth quotation mark, and each further one four marks later.
+    cut_out = [F.substring_index(F.substring_index(text, '"', 8 + 4 * at), '"', -1) for at in range(count)]
+    parsed = _keep_if(_parse(text, _RECORD)["v"]["f"]["v"], lambda fields: F.size(fields) >= count)
+    return F.when(is_plain, F.array(*cut_out)).otherwise(F.slice(parsed, 1, count))
 
 
 def first_record_fields(text: Column, at_least: int) -> Column:
@@ -34,6 +48,18 @@ def first_record_fields(text: Column, at_least: int) -> Column:
 
 def parameter_map(text: Column) -> Column:
     """A parameter list as a map from each key to its non-null value slots. Of a repeated key the last entry counts."""
+    cut_out = _using(F.regexp_extract_all(text, F.lit(r'\{"v":"([^"]*+)')), _map_of_alternating)
+    return F.coalesce(F.when(text.rlike(_PLAIN_PARAMETERS), cut_out), _parsed_parameters(text))
+
+
+def _map_of_alternating(texts: Column) -> Column:
+    """The map of ``[key, slot, key, slot, ...]``; null if a key is repeated."""
+    keys = F.filter(texts, lambda _, at: at % 2 == 0)
+    slots = F.transform(F.filter(texts, lambda _, at: at % 2 == 1), lambda slot: F.array(slot))
+    return F.when(2 * F.size(F.array_distinct(keys)) == F.size(texts), F.map_from_arrays(keys, slots))
+
+
+def _parsed_parameters(text: Column) -> Column:
     entries = _parse(F.regexp_replace(text, _RECORD_TAG, '"r"'), _PARAMETER_LIST)["v"]
     pairs = F.transform(entries, lambda entry: _key_and_slots(entry["r"]["f"]))
     return _using(pairs, lambda found: F.when(F.forall(found, _has_slots), F.map_from_entries(_last_per_key(found))))

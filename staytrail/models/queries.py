@@ -5,7 +5,6 @@ trains it first if the input, as it now stands, has none yet.
 """
 
 import hashlib
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from staytrail.models.training import train
 from staytrail.names import PURCHASE
 from staytrail.operators.concurrency import run_each
 from staytrail.operators.lineage import shared_folder
+from staytrail.operators.unions import stack_tables
 from staytrail.sources.files import Files
 from staytrail.sources.folder import read_events, table_path
 from staytrail.sources.store import Snapshot, TableStore
@@ -90,7 +90,7 @@ def top_coefficients(spark: SparkSession, folder: str, keep: int = 50) -> DataFr
 def forest_importances(spark: SparkSession, folder: str, keep: int = 20) -> DataFrame:
     """The features that each of the two forests relies on most, by mean decrease in impurity."""
     forests = study.train_all(_visitors(spark, folder), [recipes.FOREST_WEIGHTED, recipes.FOREST_OVERSAMPLED])
-    return _by_model({forest.name: study.strongest_features(forest, "importance", keep) for forest in forests})
+    return stack_tables({it.name: study.strongest_features(it, "importance", keep) for it in forests}, MODEL)
 
 
 def shapley_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def shapley_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The features of both boosted conversion models, ranked by their mean absolute contribution."""
     boosted = [recipes.PRODUCTION, recipes.BOOSTED_WEIGHTED]
     explained = run_each(spark, lambda recipe: (recipe.name, _explained(spark, folder, recipe)), boosted)
-    return shapley.summarize(_by_model(dict(explained)))
+    return shapley.summarize(stack_tables(dict(explained), MODEL))
 
 
 def cart_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,3 @@ def _published(spark: SparkSession, folder: str, recipe: Recipe) -> Snapshot:
 def _explained(spark: SparkSession, folder: str, recipe: Recipe) -> DataFrame:
     published = _published(spark, folder, recipe)
     return shapley.explain(load_model(published), published.read("scores").filter(F.col("split") == "test"))
-
-
-def _by_model(results: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(MODEL), "*") for name, rows in results.items()])

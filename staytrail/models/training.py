@@ -52,7 +52,8 @@ def prediction_columns(label: str) -> list[Column]:
 
 def train(dataset: ShuffledClasses, recipe: Recipe, split: Column | None = None) -> Trained:
     """Fit a recipe on the train rows alone and score all rows. ``split`` overrides the recipe's own hold-out."""
-    rows = dataset.rows.withColumn("split", dataset.split(recipe.test_share) if split is None else split).drop("position")
+    split = dataset.split(recipe.test_share) if split is None else split
+    rows = dataset.rows.withColumn("split", split).drop("position")
     train_rows = rows.filter(F.col("split") == "train")
     sizes = class_sizes(train_rows, dataset.label)
     if not all(sizes.values()):

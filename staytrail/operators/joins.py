@@ -56,6 +56,9 @@ class KeyedTable:
         broadcasts_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         if broadcasts_allowed and self._bytes <= self.broadcast_bytes:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            # A stream's hot keys cannot be counted in advance. Its batch size bounds what one task receives.
+            return rows.join(self.table, self.keys, how)
 
         # Hashing gives composite and null keys one value each. A key that is wrongly taken for hot does no harm.
         key = F.xxhash64(*self.keys)
@@ -92,7 +95,8 @@ def _size(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         content = sum((_size(value[field.name], field.dataType) for field in kind), F.lit(8))
     elif isinstance(kind, MapType):
-        content = _size(F.map_keys(value), ArrayType(kind.keyType)) + _size(F.map_values(value), ArrayType(kind.valueType))
+        keys = _size(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _size(F.map_values(value), ArrayType(kind.valueType))
     elif isinstance(kind, ArrayType):
         content = F.aggregate(value, F.lit(8), lambda total, element: total + _size(element, kind.elementType))
     elif isinstance(kind, (StringType, BinaryType)):

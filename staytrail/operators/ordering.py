@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrail.functions.literals import constant
+from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
 
@@ -51,9 +52,13 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Column, amount
         )
     )
     so_far = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranges.join(offsets, piece).select(
+    # One range per task: hashing the ranges instead would hand some tasks several and others none.
+    within_pieces = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range").withColumns(
+        {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
+    )
+    return KeyedTable(materialize(offsets), piece).attach(within_pieces).select(
         *rows.columns,
-        *[(F.col(f"_{amount}") + F.sum(amount).over(so_far)).alias(f"running_{amount}") for amount in amounts],
+        *[(F.col(f"_{amount}") + F.col(f"running_{amount}")).alias(f"running_{amount}") for amount in amounts],
         *[f"total_{amount}" for amount in amounts],
     )
 

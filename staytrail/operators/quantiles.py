@@ -23,7 +23,8 @@ def distribution(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     group are left out.
     """
     value, copies = F.col("value"), F.col("copies")
-    counts = materialize(rows.dropna(subset=[*groups, "value"]).groupBy(*groups, "value").agg(F.count("*").alias("copies")))
+    known = rows.dropna(subset=[*groups, "value"])
+    counts = materialize(known.groupBy(*groups, "value").agg(F.count("*").alias("copies")))
     centres = (
         running_totals(counts, groups, value, ["copies"])
         .groupBy(*groups)

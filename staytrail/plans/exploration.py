@@ -1,7 +1,6 @@
 """The whole exploratory analysis in one run."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from staytrail.names import PURCHASE
 from staytrail.operators.concurrency import run_each
 from staytrail.operators.joins import Dictionary
 from staytrail.operators.lineage import materialize
+from staytrail.operators.unions import stack_tables
 from staytrail.reports import audience, funnel, hotels, seasonality
 from staytrail.sources.store import Snapshot, TableStore
 from staytrail.tables.bookings import booking_facts, fact_table
@@ -46,8 +46,5 @@ def publish_reports(
 
 def report_sizes(published: Snapshot) -> DataFrame:
     """The number of rows in each published report."""
-    sizes = [
-        rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name, rows in published.read_all().items()
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+    sizes = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in published.read_all().items()}
+    return stack_tables(sizes, "report")

@@ -46,7 +46,7 @@ def landed_days(landed: DataFrame) -> DataFrame:
 
 
 def check_events(store: TableStore, events: DataFrame, strict: bool = False) -> Snapshot:
-    """Sort events, in one pass, into an accepted and a quarantine folder. A failed ``strict`` check publishes nothing."""
+    """Sort events into an accepted and a quarantine folder in one pass. A failed strict check publishes nothing."""
     verdict = F.when(F.size("failed_rules") == 0, "accepted").otherwise("quarantined")
     with store.publication() as draft:
         draft.replace(CHECKED_EVENTS, with_failed_rules(events).withColumn("verdict", verdict), partition_by="verdict")

@@ -31,7 +31,8 @@ def initial_load(spark: SparkSession, folder: str, target: str | None = None) ->
 def daily_refresh(spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Refresh and score the folder's stored tables; one row per published user, and none if nobody was touched."""
     events, hosts, stored = read_events(spark, folder), read_hosts(spark, folder), read_stored_tables(spark, folder)
-    published = warehouse.refresh(_store(spark, target), events, hosts, as_of, lambda: conversion_model(spark, folder), stored)
+    store = _store(spark, target)
+    published = warehouse.refresh(store, events, hosts, as_of, lambda: conversion_model(spark, folder), stored)
     if published is None:
         return warehouse.scored_overview(stored).filter(F.lit(False))
     return warehouse.scored_overview(published.read_all())
@@ -89,7 +90,11 @@ def widen_all_event_params(spark: SparkSession, folder: str, target: str | None
 
 
 def exploration_report(
-    spark: SparkSession, folder: str, target: str | None = None, year: int = CALENDAR_YEAR, flagship: str = FLAGSHIP_HOTEL
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    year: int = CALENDAR_YEAR,
+    flagship: str = FLAGSHIP_HOTEL,
 ) -> DataFrame:
     """Publish all audience, funnel, price and seasonality reports; the number of rows in each."""
     events, hosts, aliases = read_events(spark, folder), read_hosts(spark, folder), read_aliases(spark, folder)

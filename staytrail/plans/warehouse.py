@@ -128,7 +128,8 @@ def visitor_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     users, figures = tables["users"], totals.drop(USER).columns
     standard = STORED_TABLES["users"].names
-    return users.join(totals, USER, "left").fillna(0, figures).select(*standard, *figures, *users.drop(*standard).columns)
+    overview = users.join(totals, USER, "left").fillna(0, figures)
+    return overview.select(*standard, *figures, *users.drop(*standard).columns)
 
 
 def scored_overview(tables: Mapping[str, DataFrame]) -> DataFrame:

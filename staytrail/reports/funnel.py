@@ -26,8 +26,8 @@ def funnel_by_hotel(
     events: DataFrame, hosts: Dictionary, aliases: Dictionary, steps: Sequence[str] = FUNNEL_STEPS
 ) -> DataFrame:
     """The funnel of each hotel. Events whose hotel cannot be told count for ``Unknown``."""
-    parsed = with_columns_once(_at_steps(events, steps), parsed=parameters())
-    located = name_unknown_hotel(merge_aliases(with_hotel(parsed, F.col("parsed"), hosts), aliases))
+    parsed = with_columns_once(_at_steps(events, steps), parameters=parameters())
+    located = name_unknown_hotel(merge_aliases(with_hotel(parsed, hosts), aliases))
     return _funnel(located, ["hotel_name"], steps)
 
 

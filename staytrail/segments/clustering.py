@@ -47,7 +47,8 @@ class Audience:
         encoding, visitors = Encoding.fit(users, _FEATURES), users.count()
 
         # The encoding standardises the numbers. An indicator's mean and deviation follow from how often it is set.
-        times_set = dict(users.select(F.explode(encoding.indicators()).alias("index")).groupBy("index").count().collect())
+        set_indicators = users.select(F.explode(encoding.indicators()).alias("index"))
+        times_set = dict(set_indicators.groupBy("index").count().collect())
         means = [times_set.get(index, 0) / max(visitors, 1) for index in range(len(encoding.names))]
         centres = constant(means, "array<double>")
         spreads = constant([math.sqrt(mean * (1 - mean)) or 1.0 for mean in means], "array<double>")
@@ -92,7 +93,7 @@ def assign_segments(audience: Audience, count: int = 2) -> DataFrame:
 def with_centre_distance(segmented: DataFrame) -> DataFrame:
     """Add each visitor's ``squared_distance`` to the mean of their cluster."""
     centres = segmented.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features")))).collect()
-    centre = constant([mean for _, mean in sorted(centres)], "array<array<double>>")[F.col("cluster")]
+    centre = F.get(constant([mean for _, mean in sorted(centres)], "array<array<double>>"), "cluster")
     offsets = F.zip_with(vector_to_array("features"), centre, lambda value, mean: value - mean)
     return segmented.withColumn("squared_distance", F.aggregate(offsets, F.lit(0.0), lambda total, it: total + it * it))
 

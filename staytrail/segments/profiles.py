@@ -12,7 +12,8 @@ def metric_profile(segmented: DataFrame) -> DataFrame:
     """Exact summary and box-plot figures of each activity metric per cluster."""
     figures = ["mean", "std", "minimum", *QUARTILES, "maximum", "lower_whisker", "upper_whisker", "outliers"]
     values = segmented.unpivot("cluster", list(ACTIVITY_METRICS), "metric", "value")
-    return distribution(values, ["cluster", "metric"]).select("cluster", "metric", F.col("size").alias("visitors"), *figures)
+    groups = ["cluster", "metric"]
+    return distribution(values, groups).select(*groups, F.col("size").alias("visitors"), *figures)
 
 
 def category_counts(segmented: DataFrame) -> DataFrame:

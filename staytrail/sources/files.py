@@ -46,7 +46,8 @@ class Files:
         """Give a file or folder a name that is still free. Raises ``FileExistsError`` if it is not."""
         system, location = self._locate(target)
         if system.exists(location) or not system.rename(self._hadoop.Path(source), location):
-            raise FileExistsError(target) if system.exists(location) else OSError(f"Cannot rename {source} to {target}.")
+            failure = FileExistsError if system.exists(location) else OSError
+            raise failure(f"Cannot rename {source} to {target}.")
 
     def stamp(self, path: str) -> str:
         """A text that changes when the file or folder is rewritten or added to."""

@@ -28,7 +28,9 @@ LIVE_PREDICTIONS = UpsertTable("live_predictions", (USER,))
 TOUCHED_USERS = "touched_users"
 
 
-def update_users(events: DataFrame, store: TableStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def update_users(
+    events: DataFrame, store: TableStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep ``LIVE_USERS`` equal to the user table of all events so far."""
 
     def write(batch: DataFrame, draft: Draft) -> None:

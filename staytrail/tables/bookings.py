@@ -1,7 +1,6 @@
 """Purchases, carts, failed searches and refunds, unpacked from raw events without a shuffle."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 from staytrail import schemas
 from staytrail.functions.dates import COMPACT_DATE, ISO_DATE, MIXED_DATES, parse_date
 from staytrail.functions.envelope import first_record_fields
+from staytrail.functions.reuse import built_once
 from staytrail.functions.text import parse_amount, slot_text
 from staytrail.names import ACTIVITY_COUNTERS, CART, FACT_TABLES, NO_AVAILABILITY, PURCHASE, REFUND, USER
 from staytrail.operators.joins import Dictionary, KeyedTable
 from staytrail.operators.lineage import with_columns_once
+from staytrail.operators.unions import stack_tables
 from staytrail.tables.events import event_ts_us, identified, seconds_since_first_touch
 from staytrail.tables.hotels import with_hotel
 from staytrail.tables.parameters import EVENT_COLUMNS, booking_parameter, parameters
@@ -31,15 +32,20 @@ ROOM_FIELDS = {
 FACT_COLUMNS = ("fact", *[name for name in schemas.PURCHASES.names if name != "event_name"])
 
 
+@built_once
 def first_room() -> Column:
     """The fields of the first room that the event lists; null unless it has all ``ROOM_FIELDS``."""
     return first_record_fields(F.col("items"), at_least=max(ROOM_FIELDS.values()) + 1)
 
 
-def stay_text(room: Column, parsed: Column, name: str) -> Column:
-    """A stay date or the occupancy as text. A failed search lists no room and has them among its parameters."""
-    is_search = F.col("event_name") == NO_AVAILABILITY
-    return F.when(is_search, booking_parameter(parsed, name)).otherwise(room[ROOM_FIELDS[name]])
+def room_field(name: str) -> Column:
+    """One of the ``ROOM_FIELDS`` of a ``room`` column."""
+    return F.col("room")[ROOM_FIELDS[name]]
+
+
+def stay_text(name: str) -> Column:
+    """A stay date or the occupancy as text. A failed search has no ``room``, and has them in its ``parameters``."""
+    return F.when(F.col("event_name") == NO_AVAILABILITY, booking_parameter(name)).otherwise(room_field(name))
 
 
 def booking_facts(
@@ -53,45 +59,49 @@ def booking_facts(
     Only a purchase without a readable value is dropped; anything else that cannot be read becomes null. Without
     ``hosts`` there is no ``hotel_name``, which saves parsing the parameters of purchases and carts.
     """
-    kind, room, parsed = F.col("event_name"), F.col("room"), F.col("parsed")
-    rows = with_columns_once(
+    kind = F.col("event_name")
+    parsed = with_columns_once(
         identified(events, *kinds),
         room=F.when(kind.isin([name for name in kinds if name != NO_AVAILABILITY]), first_room()),
-        parsed=F.when(kind.isin([name for name in kinds if hosts or name == NO_AVAILABILITY]), parameters()),
+        parameters=F.when(kind.isin([name for name in kinds if hosts or name == NO_AVAILABILITY]), parameters()),
     )
-    if hosts:
-        rows = with_hotel(rows, parsed, hosts)
-
-    def stay_date(name: str) -> Column:
-        mixed = parse_date(room[ROOM_FIELDS[name]], *cart_date_formats)
-        return F.when(kind == CART, mixed).otherwise(parse_date(stay_text(room, parsed, name), ISO_DATE))
-
     facts = (
-        with_columns_once(
-            rows,
-            booking_value=F.when(kind == PURCHASE, parse_amount(room[ROOM_FIELDS["value_text"]])),
-            check_in=stay_date("check_in_text"),
-            check_out=stay_date("check_out_text"),
-            local_day=parse_date(F.col("event_date"), COMPACT_DATE),
-        )
+        with_columns_once(with_hotel(parsed, hosts) if hosts else parsed, **_typed_columns(*cart_date_formats))
         .filter((kind != PURCHASE) | F.isnotnull("booking_value"))
-        .withColumns(
-            {
-                "fact": kind,
-                "room_name": room[ROOM_FIELDS["room_name"]],
-                "room_code": room[ROOM_FIELDS["room_code"]],
-                "room_occupancy": stay_text(room, parsed, "room_occupancy"),
-                "seconds_since_first_touch": seconds_since_first_touch(),
-                "event_date": F.col("local_day"),
-                "total_nights": F.datediff("check_out", "check_in"),
-                "days_to_check_in": F.datediff("check_in", "local_day"),
-                "event_ts_us": event_ts_us(),
-            }
-        )
+        .withColumns(_derived_columns())
     )
     return facts.select(*[name for name in FACT_COLUMNS if name in facts.columns])
 
 
+@built_once
+def _typed_columns(*cart_date_formats: str) -> dict[str, Column]:
+    def stay_date(name: str) -> Column:
+        mixed = parse_date(room_field(name), *cart_date_formats)
+        return F.when(F.col("event_name") == CART, mixed).otherwise(parse_date(stay_text(name), ISO_DATE))
+
+    return {
+        "booking_value": F.when(F.col("event_name") == PURCHASE, parse_amount(room_field("value_text"))),
+        "check_in": stay_date("check_in_text"),
+        "check_out": stay_date("check_out_text"),
+        "local_day": parse_date(F.col("event_date"), COMPACT_DATE),
+    }
+
+
+@built_once
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "fact": F.col("event_name"),
+        "room_name": room_field("room_name"),
+        "room_code": room_field("room_code"),
+        "room_occupancy": stay_text("room_occupancy"),
+        "seconds_since_first_touch": seconds_since_first_touch(),
+        "event_date": F.col("local_day"),
+        "total_nights": F.datediff("check_out", "check_in"),
+        "days_to_check_in": F.datediff("check_in", "local_day"),
+        "event_ts_us": event_ts_us(),
+    }
+
+
 def fact_table(facts: DataFrame, kind: str) -> DataFrame:
     """The facts of one kind, with the columns of their stored table."""
     columns = schemas.STORED_TABLES[FACT_TABLES[kind]].names
@@ -105,8 +115,7 @@ def split_facts(facts: DataFrame) -> dict[str, DataFrame]:
 
 def combine_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The three fact tables as one DataFrame again; a column that a table lacks is null."""
-    parts = [tables[table].withColumn("fact", F.lit(kind)) for kind, table in FACT_TABLES.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*FACT_COLUMNS)
+    return stack_tables({kind: tables[table] for kind, table in FACT_TABLES.items()}, "fact").select(*FACT_COLUMNS)
 
 
 def with_profiles(facts: DataFrame, users: DataFrame) -> DataFrame:
@@ -124,6 +133,6 @@ def refund_details(events: DataFrame) -> DataFrame:
         "event_date",
         event_ts_us(),
         seconds_since_first_touch(),
-        *[F.col("room")[position].alias(name) for name, position in ROOM_FIELDS.items()],
+        *[room_field(name).alias(name) for name in ROOM_FIELDS],
         F.explode_outer(entries).alias("param_key", "param_text"),
     ).withColumn("param_text", slot_text(F.col("param_text")))

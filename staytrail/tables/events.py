@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrail.functions.dates import seconds_between, to_millisecond
-from staytrail.functions.envelope import record_fields
+from staytrail.functions.envelope import leading_fields
+from staytrail.functions.reuse import built_once
 from staytrail.names import FACT_TABLES, USER
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize, with_columns_once
@@ -16,7 +17,12 @@ from staytrail.operators.ordering import nulls_last, number_rows
 TRAITS = {"city": ("geo", 0), "country": ("geo", 1), "device_category": ("device", 0), "brand": ("device", 1)}
 
 # The event that each counter counts.
-_COUNTED = {"num_views": "page_view", "num_clicks": "click", "num_engagement": "user_engagement", "num_scrolls": "scroll"}
+_COUNTED = {
+    "num_views": "page_view",
+    "num_clicks": "click",
+    "num_engagement": "user_engagement",
+    "num_scrolls": "scroll",
+}
 
 # The names that num_events leaves out. Every other event counts, also one without a name.
 _NOT_ACTIVITY = ("no_availability", "purchase", "refund", "views", "add_to_cart")
@@ -38,10 +44,12 @@ def seconds_since_first_touch() -> Column:
     return F.coalesce(_known_duration(), F.lit(0.0)).alias("seconds_since_first_touch")
 
 
+@built_once
 def _known_duration() -> Column:
     return seconds_between(F.col("user_first_touch_timestamp"), F.col("event_timestamp"))
 
 
+@built_once
 def activity_counters() -> dict[str, Column]:
     """The aggregates that count a group's views, clicks, engagement, scrolls and overall activity."""
     name = F.col("event_name")
@@ -54,9 +62,10 @@ def trait_records(traits: Sequence[str]) -> list[str]:
     return sorted({TRAITS[trait][0] for trait in traits})
 
 
+@built_once
 def trait_fields(record: str) -> Column:
     """The fields of ``geo`` or ``device``; null unless the record is readable and has both of its traits."""
-    return record_fields(F.col(record), at_least=2)
+    return leading_fields(F.col(record), 2)
 
 
 def with_traits(events: DataFrame, traits: Sequence[str] = tuple(TRAITS)) -> DataFrame:

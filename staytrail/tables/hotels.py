@@ -1,6 +1,6 @@
 """Which hotel an event is about."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrail.functions.text import url_host
@@ -9,10 +9,10 @@ from staytrail.operators.joins import Dictionary
 from staytrail.tables.parameters import booking_parameter
 
 
-def with_hotel(events: DataFrame, parsed: Column, hosts: Dictionary) -> DataFrame:
-    """Add ``hotel_name``: the name in the ``parsed`` parameters, even if empty, or else the hotel of the page's host."""
-    located = hosts.translate(events, url_host(booking_parameter(parsed, "page_location")), "hotel_name")
-    return located.withColumn("hotel_name", F.coalesce(booking_parameter(parsed, "hotel_name_text"), "hotel_name"))
+def with_hotel(events: DataFrame, hosts: Dictionary) -> DataFrame:
+    """Add ``hotel_name``: the name in the ``parameters`` column, even if empty, or else that of the page's host."""
+    located = hosts.translate(events, url_host(booking_parameter("page_location")), "hotel_name")
+    return located.withColumn("hotel_name", F.coalesce(booking_parameter("hotel_name_text"), "hotel_name"))
 
 
 def merge_aliases(rows: DataFrame, aliases: Dictionary) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staytrail.functions.envelope import parameter_map
 from staytrail.functions.literals import constant
+from staytrail.functions.reuse import built_once
 from staytrail.functions.text import slot_text, url_host
 from staytrail.names import USER
 from staytrail.operators.lineage import materialize, with_columns_once
@@ -30,14 +31,16 @@ EVENT_COLUMNS = (USER, "event_name", "event_date", "items", "seconds_since_first
 MAX_KEY_COLUMNS = 5_000
 
 
+@built_once
 def parameters() -> Column:
     """The event's parameters as a map from key to non-null slots; null if they are unreadable."""
     return parameter_map(F.col("event_params"))
 
 
-def booking_parameter(parsed: Column, name: str) -> Column:
-    """The cleaned text of one of the ``BOOKING_PARAMETERS``; null if it is absent or has no filled slot."""
-    return slot_text(F.try_element_at(parsed, F.lit(BOOKING_PARAMETERS[name])))
+@built_once
+def booking_parameter(name: str) -> Column:
+    """The cleaned text of one of the ``BOOKING_PARAMETERS`` in a ``parameters`` column; null without a filled slot."""
+    return slot_text(F.try_element_at("parameters", F.lit(BOOKING_PARAMETERS[name])))
 
 
 def parameter_rows(events: DataFrame) -> DataFrame:
@@ -48,9 +51,9 @@ def parameter_rows(events: DataFrame) -> DataFrame:
 
 def booking_parameter_columns(events: DataFrame) -> DataFrame:
     """Every event with the booking parameters and the host of its page as plain text columns."""
-    texts = [booking_parameter(F.col("parsed"), name).alias(name) for name in BOOKING_PARAMETERS]
+    texts = [booking_parameter(name).alias(name) for name in BOOKING_PARAMETERS]
     return (
-        with_columns_once(events, parsed=parameters())
+        with_columns_once(events, parameters=parameters())
         .select(USER, "event_name", "event_date", event_ts_us(), *texts)
         .withColumn("host", url_host(F.col("page_location")))
     )
@@ -63,14 +66,14 @@ def all_parameter_columns(events: DataFrame, max_keys: int = MAX_KEY_COLUMNS) ->
     metadata entry ``param_key``.
     """
     own = [seconds_since_first_touch() if name == "seconds_since_first_touch" else name for name in EVENT_COLUMNS]
-    parsed = materialize(events.select(*own, parameters().alias("parsed")))
-    found = parsed.select(F.explode(F.map_keys("parsed")).alias("key")).filter(~F.col("key").isin(*EVENT_COLUMNS))
+    parsed = materialize(events.select(*own, parameters().alias("parameters")))
+    found = parsed.select(F.explode(F.map_keys("parameters")).alias("key")).filter(~F.col("key").isin(*EVENT_COLUMNS))
     keys = sorted(row["key"] for row in collect_bounded(found.distinct(), max_keys, "parameter keys"))
     return parsed.select(*EVENT_COLUMNS, *[_key_column(number, key) for number, key in enumerate(keys)])
 
 
 def _key_column(number: int, key: str) -> Column:
-    slots = F.try_element_at("parsed", F.lit(key))
+    slots = F.try_element_at("parameters", F.lit(key))
     name = f"param_{number}_{re.sub('[^0-9A-Za-z]+', '_', key)}"
     return F.when(F.size(slots) > 0, slots).alias(name, metadata={"param_key": key})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staytrail import schemas
 from staytrail.functions.dates import COMPACT_DATE, parse_date
+from staytrail.functions.reuse import built_once
 from staytrail.functions.text import is_blank
 from staytrail.names import ACTIVITY_COUNTERS, CART, NO_AVAILABILITY, PURCHASE, REFUND, UNKNOWN, USER
 from staytrail.operators.ordering import nulls_last
@@ -47,7 +48,10 @@ def converted() -> Column:
 
 def user_table(events: DataFrame, traits: Sequence[str] = ALL_TRAITS) -> DataFrame:
     """The user table. Naming fewer ``traits`` leaves out the others' columns, and their cost."""
-    users = roll_up(tally_events(events, traits), traits) if traits else _measure(events)
+    if traits:
+        users = roll_up(tally_events(events, traits), traits)
+    else:
+        users = identified(events).groupBy(USER).agg(*_event_measures())
     return users.select(*[name for name in schemas.USERS.names if name in users.columns])
 
 
@@ -56,39 +60,49 @@ def tally_events(events: DataFrame, traits: Sequence[str] = ALL_TRAITS) -> DataF
     nested = [trait for trait in traits if trait in TRAITS]
     plain = [trait for trait in traits if trait not in TRAITS]
     # The events of a visit share their JSON records. Grouping by the raw text first parses it once per visit.
-    visits = _measure(events, *trait_records(nested), *plain)
+    visits = identified(events).groupBy(USER, *trait_records(nested), *plain).agg(*_event_measures())
     parsed = with_traits(visits, nested) if nested else visits
-    shown = [F.struct(F.lit(trait).alias("trait"), _counted_as(trait).alias("value")) for trait in traits]
-    return merge_tallies(parsed.select(USER, F.inline(F.array(*shown)), *_MEASURES))
+    return merge_tallies(parsed.select("*", _row_per_trait(*traits)))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """Add up the tallies of the same visitor, trait and value."""
-    return tallies.groupBy(USER, "trait", "value").agg(*[merge(name).alias(name) for name, merge in _MEASURES.items()])
+    return tallies.groupBy(USER, "trait", "value").agg(*_merged_measures())
 
 
 def roll_up(tallies: DataFrame, traits: Sequence[str] = ALL_TRAITS) -> DataFrame:
     """The user columns, and ``events_seen``, from merged tallies."""
-    # Every trait's tallies cover each event exactly once, so the measures are taken from one trait only.
-    once = F.col("trait") == traits[0]
-    measures = [merge(F.when(once, F.col(name))).alias(name) for name, merge in _MEASURES.items()]
     described = [column for trait in traits for column in _describe(trait)]
-    return tallies.groupBy(USER).agg(*described, *measures).drop("first_ts")
+    return tallies.groupBy(USER).agg(*described, *_visitor_measures(traits[0])).drop("first_ts")
+
+
+@built_once
+def _event_measures() -> list[Column]:
+    return [
+        F.count("*").alias("events_seen"),
+        F.min("event_timestamp").alias("first_ts"),
+        F.max(seconds_since_first_touch()).alias("seconds_since_first_touch"),
+        *[F.bool_or(F.col("event_name").eqNullSafe(flag)).alias(flag) for flag in _FLAGS],
+        *[activity_counters()[name].alias(name) for name in ACTIVITY_COUNTERS],
+    ]
+
 
+@built_once
+def _merged_measures() -> list[Column]:
+    return [merge(name).alias(name) for name, merge in _MEASURES.items()]
 
-def _measure(events: DataFrame, *groups: str) -> DataFrame:
-    counters = activity_counters()
-    return (
-        identified(events)
-        .groupBy(USER, *groups)
-        .agg(
-            F.count("*").alias("events_seen"),
-            F.min("event_timestamp").alias("first_ts"),
-            F.max(seconds_since_first_touch()).alias("seconds_since_first_touch"),
-            *[F.bool_or(F.col("event_name").eqNullSafe(flag)).alias(flag) for flag in _FLAGS],
-            *[counters[name].alias(name) for name in ACTIVITY_COUNTERS],
-        )
-    )
+
+@built_once
+def _visitor_measures(trait: str) -> list[Column]:
+    # Every trait's tallies cover each event exactly once, so a visitor's measures are taken from one trait only.
+    counts = F.col("trait") == trait
+    return [merge(F.when(counts, F.col(name))).alias(name) for name, merge in _MEASURES.items()]
+
+
+@built_once
+def _row_per_trait(*traits: str) -> Column:
+    shown = [F.struct(F.lit(trait).alias("trait"), _counted_as(trait).alias("value")) for trait in traits]
+    return F.inline(F.array(*shown))
 
 
 def _counted_as(trait: str) -> Column:
@@ -100,6 +114,7 @@ def _counted_as(trait: str) -> Column:
     return value
 
 
+@built_once
 def _describe(trait: str) -> list[Column]:
     value = F.col("value")
     present = (F.col("trait") == trait) & value.isNotNull()

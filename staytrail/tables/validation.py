@@ -7,7 +7,7 @@ from staytrail.functions.dates import COMPACT_DATE, ISO_DATE, parse_date
 from staytrail.functions.text import parse_amount
 from staytrail.names import NO_AVAILABILITY, PURCHASE, USER
 from staytrail.operators.lineage import with_columns_once
-from staytrail.tables.bookings import ROOM_FIELDS, first_room, stay_text
+from staytrail.tables.bookings import first_room, room_field, stay_text
 from staytrail.tables.events import trait_fields
 from staytrail.tables.parameters import parameters
 
@@ -16,20 +16,19 @@ RULES = ("missing_user", "bad_geo", "bad_params", "bad_event_date", "bad_value",
 
 def with_failed_rules(events: DataFrame) -> DataFrame:
     """Add ``failed_rules``, the names of all rules that the event breaks."""
-    kind, room, parsed = F.col("event_name"), F.col("room"), F.col("parsed")
-    value = room[ROOM_FIELDS["value_text"]]
-    stay_dates = F.array(stay_text(room, parsed, "check_in_text"), stay_text(room, parsed, "check_out_text"))
+    kind, value = F.col("event_name"), room_field("value_text")
+    stay_dates = F.array(stay_text("check_in_text"), stay_text("check_out_text"))
     broken = {
         "missing_user": F.isnull(USER),
         "bad_geo": trait_fields("geo").isNull(),
-        "bad_params": parsed.isNull(),
+        "bad_params": F.isnull("parameters"),
         "bad_event_date": F.isnotnull("event_date") & parse_date(F.col("event_date"), COMPACT_DATE).isNull(),
         "bad_value": value.isNotNull() & parse_amount(value).isNull(),
         "bad_stay_date": kind.isin(PURCHASE, NO_AVAILABILITY)
         & F.exists(stay_dates, lambda text: text.isNotNull() & parse_date(text, ISO_DATE).isNull()),
     }
     failed = F.array_compact(F.array(*[F.when(broken[rule], rule) for rule in RULES]))
-    rows = with_columns_once(events, room=F.when(kind == PURCHASE, first_room()), parsed=parameters())
+    rows = with_columns_once(events, room=F.when(kind == PURCHASE, first_room()), parameters=parameters())
     return rows.select(*events.columns, failed.alias("failed_rules"))
 
 
