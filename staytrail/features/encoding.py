@@ -78,8 +78,8 @@ class Encoding:
         """Per category, the index of the indicator that the row sets, or -1."""
         indices, offset = [], 0
         for column, values in self.categories.items():
-            place = F.array_position(constant(values, "array<string>"), F.col(column)).cast("int")
-            indices.append(F.when(place > 0, offset + place - 1).otherwise(-1))
+            index_of = constant({value: index for index, value in enumerate(values, offset)}, "map<string,int>")
+            indices.append(F.coalesce(F.try_element_at(index_of, column), F.lit(-1)))
             offset += len(values)
         return F.array(*indices)
 

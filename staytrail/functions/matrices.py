@@ -14,3 +14,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def steady_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A matrix product whose last digits, unlike those of BLAS, do not depend on a row's place in the batch."""
+    return np.einsum("ri,io->ro", rows, np.ascontiguousarray(matrix))

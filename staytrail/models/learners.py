@@ -1,22 +1,16 @@
-"""What all learners have in common, and the two that MLlib provides as they are needed."""
+"""What all learners have in common, and boosted trees, which MLlib provides just as they are needed."""
 
 import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, PolynomialExpansion, VectorAssembler, VectorSlicer
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from staytrail.names import SEED
 
-# A rotation makes vectors dense, which stops paying off when they are wide.
-_MAX_ROTATED_WIDTH = 512
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -53,52 +47,6 @@ def positive_probability() -> Column:
     return vector_to_array("probability")[1].alias("score")
 
 
-@dataclass(frozen=True)
-class Logistic(Learner):
-    """Logistic regression that minimises the weighted sum of log losses plus half the sum of squared coefficients."""
-
-    degree: int = 1
-    max_iterations: int = 1000
-    tolerance: float = 1e-6
-
-    def learn(self, examples: Examples, visitors: DataFrame) -> tuple[list[float], DataFrame]:
-        """What is learned is the coefficient of each term."""
-        if self.degree == 1 and examples.width <= _MAX_ROTATED_WIDTH:
-            terms, axes = _principal_axes(examples)
-        else:
-            terms, axes = _sparse_products(self.degree), None
-        model = LogisticRegression(
-            featuresCol="terms",
-            weightCol="weight",
-            # MLlib averages the losses instead of summing them, so the penalty shrinks by the same factor.
-            regParam=1 / examples.total_weight,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(terms.transform(examples.rows))
-        coefficients = model.coefficients.toArray() if axes is None else axes @ model.coefficients.toArray()
-        scored = model.transform(terms.transform(visitors)).select(*visitors.columns, positive_probability())
-        return coefficients.tolist(), scored
-
-
-def _principal_axes(examples: Examples) -> tuple[PipelineModel, np.ndarray]:
-    """A rotation of ``features`` into uncorrelated ``terms``, and its matrix.
-
-    The penalty is the same along any axes, so the optimum does not move. But activity counters are nearly collinear,
-    and the solver needs several times fewer passes without that. Axes along which nothing varies are left out.
-    """
-    rotation = PCA(k=examples.width, inputCol="features", outputCol="rotated").fit(examples.rows)
-    varying = max(1, int((rotation.explainedVariance.toArray() > 1e-13).sum()))
-    kept = VectorSlicer(indices=list(range(varying)), inputCol="rotated", outputCol="terms")
-    return PipelineModel([rotation, kept]), rotation.pc.toArray()[:, :varying]
-
-
-def _sparse_products(degree: int) -> PipelineModel:
-    """All ``terms`` up to a degree. The assembler makes vectors sparse, so only non-zero products are ever formed."""
-    sparse = VectorAssembler(inputCols=["features"], outputCol="sparse")
-    return PipelineModel([sparse, PolynomialExpansion(degree=degree, inputCol="sparse", outputCol="terms")])
-
-
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
     """Gradient-boosted trees with logistic loss."""

@@ -5,7 +5,8 @@ from dataclasses import dataclass, replace
 from staytrail.features.datasets import CART_FEATURES, CONVERSION_FEATURES
 from staytrail.features.encoding import FeatureSet
 from staytrail.models.forest import Forest
-from staytrail.models.learners import BoostedTrees, Learner, Logistic
+from staytrail.models.learners import BoostedTrees, Learner
+from staytrail.models.logistic import Logistic
 from staytrail.models.network import Network
 
 
