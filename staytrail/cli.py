@@ -108,6 +108,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     _database(spark, args).publish(TableStore(spark, args.target).current().read_all())
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of earlier and failed runs that can be deleted."""
+    for folder in TableStore(spark, args.target).unused_folders(args.keep_versions):
+        print(folder)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the event files that arrive in a folder."""
     start, needs = _STREAMS[args.table]
@@ -147,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE", "help": "such as year=2026"},
         "--output": {"help": "new folder to write the result to, as Parquet"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+        "--keep-versions": {"type": int, "default": 2, "help": "how many of the newest versions stay readable"},
         "--inbox": {"required": True, "help": "folder in which event files arrive"},
         "--files-per-batch": {"type": int},
         "--every": {"help": "keep running with this interval, such as '1 minute'; default: stop when caught up"},
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         train: [*on_events, "--recipe"],
         prospects: [*on_events, "--model"],
         export: ["--target", "--database"],
+        unused: ["--target", "--keep-versions"],
         stream: ["table", "--source", "--target", "--inbox", "--model", "--files-per-batch", "--every"],
     }
     parser = argparse.ArgumentParser(prog="staytrail")

@@ -14,29 +14,33 @@ _BANDS_PER_LOG_ODD = 512
 _LOG_ODDS_REACH = 40.0
 
 
-def roc_curve(scores: DataFrame) -> DataFrame:
-    """One point per model and distinct score, with the model's exact ``auc``."""
-    return _points_with_areas(scores).select(
+def threshold_table(scores: DataFrame) -> DataFrame:
+    """Per model and distinct score: what flagging everyone at or above it achieves, with the model's two areas."""
+    points = materialize(_points(scores))
+    areas = KeyedTable(materialize(points.groupBy(MODEL).agg(*_areas())), [MODEL])
+    return areas.attach(points).select(
         MODEL,
         "threshold",
+        _flagged().alias("flagged"),
         F.col("running_hits").alias("true_positives"),
         F.col("running_misses").alias("false_positives"),
-        F.try_divide("running_hits", "total_hits").alias("tpr"),
+        _precision().alias("precision"),
+        F.try_divide("running_hits", "total_hits").alias("recall"),
         F.try_divide("running_misses", "total_misses").alias("fpr"),
         "auc",
+        "average_precision",
     )
 
 
+def roc_curve(scores: DataFrame) -> DataFrame:
+    """One point per model and distinct score, with the model's exact ``auc``."""
+    points = threshold_table(scores).withColumnRenamed("recall", "tpr")
+    return points.select(MODEL, "threshold", "true_positives", "false_positives", "tpr", "fpr", "auc")
+
+
 def precision_recall_curve(scores: DataFrame) -> DataFrame:
     """One point per model and distinct score, with the model's ``average_precision``, which is not interpolated."""
-    return _points_with_areas(scores).select(
-        MODEL,
-        "threshold",
-        _flagged().alias("flagged"),
-        _precision().alias("precision"),
-        F.try_divide("running_hits", "total_hits").alias("recall"),
-        "average_precision",
-    )
+    return threshold_table(scores).select(MODEL, "threshold", "flagged", "precision", "recall", "average_precision")
 
 
 def ranking_metrics(scores: DataFrame) -> DataFrame:
@@ -87,11 +91,6 @@ def _points(scores: DataFrame) -> DataFrame:
     return running_totals(counts, [MODEL], F.desc("threshold"), ["hits", "misses"])
 
 
-def _points_with_areas(scores: DataFrame) -> DataFrame:
-    points = materialize(_points(scores))
-    return KeyedTable(materialize(points.groupBy(MODEL).agg(*_areas())), [MODEL]).attach(points)
-
-
 def _outcome_counts() -> list[Column]:
     return [F.count_if(F.col("conversion") == 1).alias("hits"), F.count_if(F.col("conversion") == 0).alias("misses")]
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrail.evaluation.classes import MODEL
+from staytrail.evaluation.curves import threshold_table
 from staytrail.features.datasets import CONVERSION, label_visitors
 from staytrail.features.queries import cart_completion_dataset
 from staytrail.features.splits import ShuffledClasses
@@ -17,7 +18,7 @@ from staytrail.models import recipes, shapley, study
 from staytrail.models.publishing import has_model, load_model, train_and_publish
 from staytrail.models.recipes import Recipe
 from staytrail.models.saved import SavedModel
-from staytrail.models.training import train
+from staytrail.models.training import holdout_scores, train
 from staytrail.names import PURCHASE
 from staytrail.operators.concurrency import run_each
 from staytrail.operators.lineage import shared_folder
@@ -115,6 +116,12 @@ def conversion_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, folder, recipes.PRODUCTION).read("metrics")
 
 
+def conversion_model_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved conversion model's hold-out ROC and precision-recall curves, for choosing whom to approach."""
+    scores = _published(spark, folder, recipes.PRODUCTION).read("scores")
+    return threshold_table(holdout_scores(scores, recipes.PRODUCTION.name, CONVERSION))
+
+
 def cart_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The cart completion model's hold-out AUC, average precision, agreement and probability metrics."""
     return _published(spark, folder, recipes.CART_COMPLETION).read("metrics")

@@ -35,15 +35,19 @@ class Trained:
     scores: DataFrame
 
     def holdout(self) -> DataFrame:
-        """The test rows, in the form that the evaluation functions take."""
-        tested = self.scores.filter(F.col("split") == "test")
-        return tested.select(F.lit(self.name).alias(MODEL), F.col(self.label).alias("conversion"), "score")
+        return holdout_scores(self.scores, self.name, self.label)
 
     def predictions(self) -> DataFrame:
         """Each visitor's label, split, predicted class and probability."""
         return self.scores.select(USER, self.label, "split", *prediction_columns(self.label))
 
 
+def holdout_scores(scores: DataFrame, name: str, label: str) -> DataFrame:
+    """The test rows among a model's scores, in the form that the evaluation functions take."""
+    tested = scores.filter(F.col("split") == "test")
+    return tested.select(F.lit(name).alias(MODEL), F.col(label).alias("conversion"), "score")
+
+
 def prediction_columns(label: str) -> list[Column]:
     """A ``score`` as ``<label>_prediction`` and ``<label>_probability``."""
     score = F.col("score")

@@ -36,6 +36,7 @@ class Audience:
 
     rows: DataFrame
     visitors: int
+    different_visitors: int
     varying_features: int
 
     @classmethod
@@ -44,7 +45,10 @@ class Audience:
         for trait in ("country", "brand"):
             bucket = top_or_other(users.groupBy(trait).count(), trait, "count", NAMED_VALUES)
             users = users.withColumn(SEGMENT_TRAITS[trait], bucket).drop(trait)
-        encoding, visitors = Encoding.fit(users, _FEATURES), users.count()
+        encoding = Encoding.fit(users, _FEATURES)
+        # The sketch is exact for small numbers of different visitors, and only those can limit a clustering.
+        profiles = F.theta_sketch_agg(F.xxhash64(*_FEATURES.categories, *_FEATURES.numbers))
+        visitors, different = users.agg(F.count("*"), F.theta_sketch_estimate(profiles)).first()
 
         # The encoding standardises the numbers. An indicator's mean and deviation follow from how often it is set.
         set_indicators = users.select(F.explode(encoding.indicators()).alias("index"))
@@ -57,12 +61,12 @@ class Audience:
         encoded = users.withColumns({"entries": encoding.entries(), "lot": lot(USER, "layout")})
         dealt = deal(encoded, "lot", partitions_for_passes(visitors))
         rows = materialize(dealt.select(*users.columns, "lot", as_features(scaled, len(means))))
-        return cls(rows, visitors, len(means) - sum(not scaling.spread for scaling in encoding.numbers.values()))
+        constants = sum(not scaling.spread for scaling in encoding.numbers.values())
+        return cls(rows, visitors, different, len(means) - constants)
 
     def possible_counts(self, counts: Sequence[int]) -> list[int]:
         """Those numbers of clusters for which there are enough different visitors."""
-        different = self.rows.select(*_FEATURES.categories, *_FEATURES.numbers).distinct().limit(max(counts)).count()
-        return [count for count in counts if count <= different]
+        return [count for count in counts if count <= self.different_visitors]
 
     def clustered(self, counts: Sequence[int]) -> DataFrame:
         """The rows with ``clusters``: a map from each of the possible ``counts`` to the visitor's cluster for it."""

@@ -9,6 +9,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches run the same steps again and again. These two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -25,6 +28,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -4,12 +4,13 @@ Spark cannot replace several folders in one step, and overwriting a folder destr
 every run writes new folders, ``<root>/<table>/run=<id>``, and finishes with one small file in ``<root>/_versions`` that
 lists the folders now in force. Readers follow the newest such file. A run that stops earlier has changed nothing.
 
-Nothing is ever deleted: folders that no recent version lists can be expired by the storage's own retention rules.
+Nothing is ever deleted here. ``unused_folders`` tells an operator which folders can go.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ from pyspark.sql.types import StructType
 from staytrail.operators.concurrency import run_each
 from staytrail.sources.files import Files
 
+# This many appended folders are merged into one, as many of those into one again, and so on. A table that a stream
+# appends to thus keeps few folders, while each row is rewritten only a few times in all.
+MERGE_EVERY = 16
+
+_RUN_NAME = re.compile(r"run=(?P<version>\d+)-[0-9a-f]+")
+
 
 class ConcurrentPublication(RuntimeError):
     """Another run published while this one was writing, so this one's starting state is out of date."""
@@ -42,16 +49,19 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"No table {name!r} is published in {self.store.root}.")
+        return self._read(name, self.folders(name))
+
+    def read_all(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in self.tables}
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         spark, base = self.store.spark, f"{self.store.root}/{name}"
         schema = StructType.fromJson(self.tables[name]["schema"])
-        paths = [f"{base}/{folder}" for folder in self.folders(name)]
+        paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in self.tables}
-
 
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else sees them yet."""
@@ -64,9 +74,15 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         run_each(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table without rewriting it."""
-        self._record(name, rows, [*self.folders(name), self._write(name, rows)])
+    def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add ``rows`` to the table. When its newest folders are due to be merged, ``condense`` may shrink them."""
+        appends = self.tables[name]["appends"] + 1 if name in self else 1
+        folders = self.folders(name)
+        kept = len(folders) - _folders_to_merge(appends)
+        if folders[kept:]:
+            rows = self._read(name, folders[kept:]).unionByName(rows)
+            rows = condense(rows) if condense else rows
+        self._record(name, rows, [*folders[:kept], self._write(name, rows)], appends)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that ``rows`` has values for, and keep the others."""
@@ -87,8 +103,12 @@ class Draft(Snapshot):
         self.store.write_folder(f"{name}/{run}", rows, partition_by)
         return run
 
-    def _record(self, name: str, rows: DataFrame, folders: list[str]) -> None:
-        self.tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
+    def _record(self, name: str, rows: DataFrame, folders: list[str], appends: int = 0) -> None:
+        self.tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders, "appends": appends}
+
+
+def _folders_to_merge(appends: int) -> int:
+    return 0 if appends % MERGE_EVERY else MERGE_EVERY - 1 + _folders_to_merge(appends // MERGE_EVERY)
 
 
 class TableStore:
@@ -128,6 +148,19 @@ class TableStore:
             draft.replace_all(tables)
         return draft
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that neither the newest versions nor a run in progress need."""
+        newest = self._newest_version()
+        kept = range(max(1, min(newest, newest - keep_versions + 1)), newest + 1)
+        listings = " ".join(self.files.read(self._version_file(version)) for version in kept)
+        return [
+            f"{self.root}/{table}/{run}"
+            for table in self.files.names(self.root)
+            if not table.startswith("_")
+            for run in self.files.names(f"{self.root}/{table}")
+            if (named := _RUN_NAME.fullmatch(run)) and int(named["version"]) <= newest and run not in listings
+        ]
+
     def write_folder(self, folder: str, rows: DataFrame, partition_by: str | None) -> None:
         """Write one new folder of a draft."""
         rows.write.parquet(f"{self.root}/{folder}", mode="errorifexists", partitionBy=partition_by)

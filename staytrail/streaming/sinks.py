@@ -1,4 +1,4 @@
-"""Writing micro-batches to a table store exactly once, at a cost that follows the batch and not the table."""
+"""Writing micro-batches to a table store exactly once, and without rewriting its tables."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -12,9 +12,6 @@ from staytrail.sources.store import Draft, Snapshot, TableStore
 # Work off what has arrived and stop. Pass a trigger such as {"processingTime": "1 minute"} to keep running.
 UNTIL_CAUGHT_UP: Mapping[str, object] = {"availableNow": True}
 
-# A table that batches add layers to is merged into one layer again when it has this many.
-MAX_LAYERS = 16
-
 
 def start_stream(
     rows: DataFrame,
@@ -49,14 +46,6 @@ def start_stream(
     )
 
 
-def add_layer(draft: Draft, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Append rows to a table whose readers ``merge`` its layers, and now and then store the merged table instead."""
-    if len(draft.folders(table)) < MAX_LAYERS:
-        draft.append(table, rows)
-    else:
-        draft.replace(table, merge(draft.read(table).unionByName(rows)))
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key. A batch writes only its own rows, and of each key the newest counts."""
@@ -65,11 +54,11 @@ class UpsertTable:
     keys: tuple[str, ...]
 
     def upsert(self, rows: DataFrame, draft: Draft) -> None:
-        add_layer(draft, self.name, rows.withColumn("version", F.lit(draft.version)), self._newest)
+        draft.append(self.name, rows.withColumn("version", F.lit(draft.version)), self._newest)
 
     def read(self, published: Snapshot) -> DataFrame:
         return self._newest(published.read(self.name)).drop("version")
 
-    def _newest(self, layers: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return layers.withColumn("age", age).filter(F.col("age") == 1).drop("age")
+        return rows.withColumn("age", age).filter(F.col("age") == 1).drop("age")

@@ -1,7 +1,8 @@
 """The user table, its scores and the daily refresh's work list from a stream of raw events.
 
 A visitor's history is kept as the tallies of ``staytrail.tables.users``. They are reduced before any shuffle and add
-up across batches, whereas per-key stream state would send all events of a busy visitor through one task.
+up across batches, whereas per-key stream state would send all events of a busy visitor through one task. The price is
+one scan of the stored tallies per batch; only those of the batch's visitors are aggregated.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,7 +20,7 @@ from staytrail.names import KEY_EVENTS, USER
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 from staytrail.sources.store import Draft, TableStore
-from staytrail.streaming.sinks import UNTIL_CAUGHT_UP, UpsertTable, add_layer, start_stream
+from staytrail.streaming.sinks import UNTIL_CAUGHT_UP, UpsertTable, start_stream
 from staytrail.tables.events import identified
 from staytrail.tables.users import ALL_TRAITS, merge_tallies, roll_up, tally_events
 
@@ -69,6 +70,6 @@ def append_touched_users(
 def _changed_visitors(batch: DataFrame, draft: Draft, table: str, traits: Sequence[str]) -> DataFrame:
     """Add a batch to the stored tallies, and roll up the visitors that it has events of."""
     new = materialize(tally_events(batch, traits))
-    add_layer(draft, table, new, merge_tallies)
+    draft.append(table, new, merge_tallies)
     changed = KeyedTable(new.select(USER).distinct(), [USER])
     return roll_up(merge_tallies(changed.keep(draft.read(table))), traits)

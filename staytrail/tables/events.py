@@ -102,6 +102,12 @@ def in_time_order(events: DataFrame) -> DataFrame:
     return numbered.select("event_position", *rows.columns)
 
 
+def earliest(events: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` events in the order of ``in_time_order``, with their traits. Only these are parsed."""
+    order = [F.asc_nulls_last(name) for name in ("event_timestamp", USER, "event_name", "geo", "device")]
+    return with_traits(events.orderBy(*order).limit(count)).select(event_ts_us(), USER, "event_name", *TRAITS)
+
+
 def last_events(events: DataFrame) -> DataFrame:
     """Each visitor's last named event. One without a time counts as latest, and ties go to the greatest name."""
     last = F.max(F.when(F.isnotnull("event_name"), nulls_last("event_timestamp", "event_name")))

@@ -20,6 +20,11 @@ def order_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return events.in_time_order(read_events(spark, folder))
 
 
+def earliest_events(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The events with which the log begins, with their place and device, for a first look at it."""
+    return events.earliest(read_events(spark, folder), count)
+
+
 def last_event(spark: SparkSession, folder: str) -> DataFrame:
     """The last thing that each visitor did."""
     return events.last_events(read_events(spark, folder))
@@ -82,6 +87,11 @@ def previous_day_events(spark: SparkSession, folder: str, as_of: date = AS_OF) -
     return cohorts.previous_day(read_events(spark, folder), as_of)
 
 
+def key_event_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitors who ever had a key event, and so belong in the stored tables."""
+    return cohorts.key_event_visitors(read_events(spark, folder)).table
+
+
 def cohort_events(spark: SparkSession, folder: str) -> DataFrame:
     """All raw events of the visitors who ever had a key event."""
     return cohorts.cohort_history(read_events(spark, folder))

@@ -46,6 +46,28 @@ def test_only_the_written_partitions_are_replaced(spark, store):
     assert rows_of(store.read("a")) == [(1, "x"), (3, "01"), (4, "a/b")]
 
 
+def test_appended_folders_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr("staytrail.sources.store.MERGE_EVERY", 2)
+    folders = []
+    for number in range(8):
+        with store.publication() as draft:
+            draft.append("a", spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(draft.folders("a")))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert rows_of(store.read("a")) == [(number,) for number in range(8)]
+
+
+def test_only_folders_that_nobody_needs_are_reported_as_unused(spark, store):
+    assert store.unused_folders() == []
+    first = store.publish({"replaced": spark.range(1), "carried": spark.range(1)})
+    store.publish({"replaced": spark.range(2)})
+    with store.publication() as in_progress:
+        in_progress.replace("replaced", spark.range(3))
+        assert store.unused_folders(keep_versions=2) == []
+        for keep_versions in (0, 1):
+            assert store.unused_folders(keep_versions) == [f"{store.root}/replaced/{first.folders('replaced')[0]}"]
+
+
 def test_an_unpublished_table_is_an_error(store):
     with pytest.raises(LookupError, match="users"):
         store.read("users")

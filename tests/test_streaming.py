@@ -12,7 +12,7 @@ from staytrail.plans.scoring import predict
 from staytrail.reports.funnel import funnel_by_day
 from staytrail.reports.seasonality import unmet_demand
 from staytrail.sources.folder import stream_events
-from staytrail.streaming import bookings, sinks, visitors
+from staytrail.streaming import bookings, visitors
 from staytrail.tables.bookings import booking_facts, combine_facts
 from staytrail.tables.cohorts import touched_visitors
 from staytrail.tables.hotels import merge_aliases
@@ -31,7 +31,7 @@ def log(spark):
 @pytest.fixture
 def run(spark, store, tmp_path, monkeypatch):
     """Stream the events in three batches. The second fails just after it is published, so Spark repeats it."""
-    monkeypatch.setattr(sinks, "MAX_LAYERS", 2)
+    monkeypatch.setattr("staytrail.sources.store.MERGE_EVERY", 3)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     shuffled = random.Random(5).sample(EVENTS, len(EVENTS))
