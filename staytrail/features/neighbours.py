@@ -6,6 +6,8 @@ and a visitor keeps the best that any curve found. Blocks are cut by position an
 visitors simply fills more of them.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,33 +39,46 @@ def nearest_neighbours(
     if block_size < curves * (count + 1):
         raise ValueError(f"Blocks of {block_size} are too small to find {count} neighbours.")
 
-    @F.arrow_udf("array<binary>")
-    def curve_keys(indicators: pa.Array, values: pa.Array) -> pa.Array:
-        keys = [_curve_keys(to_matrix(indicators), to_matrix(values), curve) for curve in range(curves)]
-        return pa.array(zip(*keys, strict=True), pa.list_(pa.binary()))
-
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block.sort_by("position"), count)
 
     points = rows.select(USER, encoding.indicators().alias("indicators"), encoding.values().alias("values"))
-    on_curves = points.select("*", F.posexplode_outer(curve_keys("indicators", "values")).alias("curve", "key"))
-    size, curve = rows.count(), F.col("curve")
-    # Curves are cut at staggered places, and the last block takes the remainder, so that no block is short of rows.
-    place = F.col("position") - 1 - curve.cast("long") * size + curve * (block_size // curves)
-    block = F.least(F.floor(place / block_size), F.lit(max(size // block_size - 1, 0)))
-    found = F.array_sort(F.collect_set(F.struct("distance", "neighbour_user_id")))
+    # A visitor is in one block per curve, so this set never holds more than ``curves * count`` candidates.
+    candidates = F.collect_set(F.struct("distance", "neighbour_user_id"))
     return (
-        number_rows(on_curves, ["curve", "key", USER], "position")
-        .select(*points.columns, "position", "curve", block.alias("block"))
+        _in_blocks(points, curves, block_size)
         .groupBy("curve", "block")
         .applyInArrow(search, f"{USER} string, neighbour_user_id string, distance double")
         .groupBy(USER)
-        .agg(F.slice(found, 1, count).alias("nearest"))
+        .agg(F.slice(F.sort_array(candidates), 1, count).alias("nearest"))
         .select(USER, F.posexplode("nearest").alias("at", "found"))
         .select(USER, (F.col("at") + 1).alias("neighbour_rank"), "found.neighbour_user_id", "found.distance")
     )
 
 
+def _in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
+    """Each point once per ``curve``, with its ``position`` and ``block`` there."""
+
+    @F.arrow_udf("array<binary>")
+    def curve_keys(indicators: pa.Array, values: pa.Array) -> pa.Array:
+        keys = [_curve_keys(to_matrix(indicators), to_matrix(values), curve) for curve in range(curves)]
+        return pa.array(zip(*keys, strict=True), pa.list_(pa.binary()))
+
+    on_curves = points.select("*", F.posexplode_outer(curve_keys("indicators", "values")).alias("curve", "key"))
+    size, curve = points.count(), F.col("curve").cast("long")
+    blocks = max(size // block_size, 1)
+    # Curves are cut at staggered places, and the last block takes the remainder, so that no block is short of rows.
+    place = F.col("position") - 1 - curve * size + curve * (block_size // curves)
+    block = F.least(F.floor(place / block_size), F.lit(blocks - 1))
+    # A block is few bytes but much work, so tasks are counted out here instead of being sized by their bytes.
+    tasks = math.ceil(math.sqrt(curves * blocks))
+    return (
+        number_rows(on_curves, ["curve", "key", USER], "position")
+        .select(*points.columns, "position", "curve", block.alias("block"))
+        .repartition(tasks, "curve", "block")
+    )
+
+
 def _curve_keys(indicators: np.ndarray, values: np.ndarray, curve: int) -> list[bytes]:
     rows, dimensions = values.shape
     shift = np.random.default_rng([SEED, curve]).integers(2**61, 2**62, dimensions)

@@ -10,7 +10,7 @@ from staytrail.functions.envelope import leading_fields
 from staytrail.functions.reuse import built_once
 from staytrail.names import FACT_TABLES, USER
 from staytrail.operators.joins import KeyedTable
-from staytrail.operators.lineage import materialize, with_columns_once
+from staytrail.operators.lineage import materialize
 from staytrail.operators.ordering import nulls_last, number_rows
 
 # Where the log keeps each trait of a visit: the record column and the position in it.
@@ -71,7 +71,7 @@ def trait_fields(record: str) -> Column:
 def with_traits(events: DataFrame, traits: Sequence[str] = tuple(TRAITS)) -> DataFrame:
     """Replace the ``geo`` and ``device`` records by the named traits, as they were written."""
     records = trait_records(traits)
-    parsed = with_columns_once(events, **{f"_{record}": trait_fields(record) for record in records})
+    parsed = events.withColumns({f"_{record}": trait_fields(record) for record in records})
     values = [F.col(f"_{TRAITS[trait][0]}")[TRAITS[trait][1]].alias(trait) for trait in traits]
     return parsed.select(*events.drop(*records).columns, *values)
 
@@ -104,8 +104,10 @@ def in_time_order(events: DataFrame) -> DataFrame:
 
 def earliest(events: DataFrame, count: int) -> DataFrame:
     """The first ``count`` events in the order of ``in_time_order``, with their traits. Only these are parsed."""
-    order = [F.asc_nulls_last(name) for name in ("event_timestamp", USER, "event_name", "geo", "device")]
-    return with_traits(events.orderBy(*order).limit(count)).select(event_ts_us(), USER, "event_name", *TRAITS)
+    rows = events.select(event_ts_us(), USER, "event_name", "geo", "device")
+    # Kept apart from the parsing, the limit is a top-k per task instead of a sort of the whole log.
+    first = materialize(rows.orderBy(*[F.asc_nulls_last(name) for name in rows.columns]).limit(count))
+    return with_traits(first)
 
 
 def last_events(events: DataFrame) -> DataFrame:

@@ -61,8 +61,7 @@ def tally_events(events: DataFrame, traits: Sequence[str] = ALL_TRAITS) -> DataF
     plain = [trait for trait in traits if trait not in TRAITS]
     # The events of a visit share their JSON records. Grouping by the raw text first parses it once per visit.
     visits = identified(events).groupBy(USER, *trait_records(nested), *plain).agg(*_event_measures())
-    parsed = with_traits(visits, nested) if nested else visits
-    return merge_tallies(parsed.select("*", _row_per_trait(*traits)))
+    return merge_tallies(with_traits(visits, nested).select("*", _row_per_trait(*traits)))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ def spark():
     # A time zone far from UTC shows up any result that depends on it. Short runs are quicker without the full JIT.
     settings = {
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(4, memory="4g", settings=settings)
+    session = local_session(8, memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -107,4 +107,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_folder, configu
     assert "GreaterThanOrEqual(event_timestamp" in physical_plan(queries.previous_day_events(spark, sample_folder))
     users = physical_plan(queries.build_users(spark, sample_folder))
     assert "event_params" not in users
+    assert "geo" not in physical_plan(queries.enrich_events(spark, sample_folder).select("user_pseudo_id"))
     assert "Window" not in users + physical_plan(queries.enrich_events(spark, sample_folder))
