@@ -6,8 +6,6 @@ and a visitor keeps the best that any curve found. Blocks are cut by position an
 visitors simply fills more of them.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from staytrail.features.encoding import Encoding
 from staytrail.functions.matrices import to_matrix
 from staytrail.names import SEED, USER
+from staytrail.operators.concurrency import task_count
 from staytrail.operators.ordering import number_rows
 
 NEIGHBOURS = 5
@@ -70,12 +69,10 @@ def _in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
     # Curves are cut at staggered places, and the last block takes the remainder, so that no block is short of rows.
     place = F.col("position") - 1 - curve * size + curve * (block_size // curves)
     block = F.least(F.floor(place / block_size), F.lit(blocks - 1))
-    # A block is few bytes but much work, so tasks are counted out here instead of being sized by their bytes.
-    tasks = math.ceil(math.sqrt(curves * blocks))
     return (
         number_rows(on_curves, ["curve", "key", USER], "position")
         .select(*points.columns, "position", "curve", block.alias("block"))
-        .repartition(tasks, "curve", "block")
+        .repartition(task_count(curves * size, rows_in_one=block_size), "curve", "block")
     )
 
 

@@ -1,6 +1,5 @@
 """What all learners have in common, and boosted trees, which MLlib provides just as they are needed."""
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any
@@ -10,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from staytrail.names import SEED
+from staytrail.operators.concurrency import task_count
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,8 @@ class Learner(ABC):
         """Return what was learned from ``examples``, and ``visitors`` with a ``score`` for their ``features``."""
 
     def partitions(self, rows: int) -> int:
-        return partitions_for_passes(rows)
-
-
-def partitions_for_passes(rows: int) -> int:
-    """How many partitions suit rows that are passed over hundreds of times.
-
-    Every pass pays for each task, so the number grows with the square root of the rows until partitions are full. It
-    ignores the size of the cluster, because the layout must be the same wherever a model is trained.
-    """
-    return max(2, math.ceil(math.sqrt(rows / 4_000)), math.ceil(rows / 1_000_000))
+        """How many partitions to train on. Every pass pays for each of them."""
+        return max(2, task_count(rows, rows_in_one=4_000))
 
 
 def positive_probability() -> Column:

@@ -19,6 +19,7 @@ from staytrail.evaluation.classes import MODEL
 from staytrail.functions.matrices import to_lists, to_matrix
 from staytrail.models.saved import SavedModel
 from staytrail.names import USER
+from staytrail.operators.concurrency import task_count
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 from staytrail.operators.summaries import collect_bounded
@@ -52,7 +53,9 @@ def explain(model: SavedModel, rows: DataFrame) -> DataFrame:
 
     encoding, inputs = model.encoding, vector_to_array("features")
     indicators = F.slice(inputs, 1, len(encoding.names) - len(encoding.numbers))
-    explained = model.trees.transform(encoding.with_features(rows)).select(
+    # A row is few bytes but much work, and hold-out rows tend to lie together, so they are spread out first.
+    spread = rows.repartition(task_count(rows.count(), rows_in_one=500), USER)
+    explained = model.trees.transform(encoding.with_features(spread)).select(
         USER,
         F.concat(indicators, F.array(*[F.col(name).cast("double") for name in encoding.numbers])).alias("shown"),
         contributions(inputs).alias("contributions"),

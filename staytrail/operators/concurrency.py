@@ -1,5 +1,6 @@
-"""Independent Spark actions side by side, so that one's idle cores serve another."""
+"""How work is spread: over tasks within an action, and over actions that run side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_ROWS_PER_TASK = 1_000_000
+
+
+def task_count(rows: int, rows_in_one: int) -> int:
+    """How many tasks suit work that is heavy for its bytes, which Spark would put into too few.
+
+    One task takes up to ``rows_in_one`` rows. Each further task has a fixed cost, so from there both the number of
+    tasks and their size grow with the square root of the rows, until tasks are full. The size of the cluster plays no
+    role, because a model must see the same layout wherever it is trained.
+    """
+    return math.ceil(max(1, math.sqrt(rows / rows_in_one), rows / _MOST_ROWS_PER_TASK))
+
 
 def run_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from staytrail.features.encoding import Encoding, FeatureSet, as_features
 from staytrail.features.splits import deal, lot
 from staytrail.functions.literals import constant
-from staytrail.models.learners import partitions_for_passes
 from staytrail.names import ACTIVITY_METRICS, SEED, USER
 from staytrail.operators.categories import top_or_other
-from staytrail.operators.concurrency import run_each
+from staytrail.operators.concurrency import run_each, task_count
 from staytrail.operators.lineage import materialize
 from staytrail.tables.users import converted
 
@@ -59,7 +58,7 @@ class Audience:
         scaled = F.transform(encoding.dense(F.col("entries")), lambda value, at: (value - centres[at]) / spreads[at])
 
         encoded = users.withColumns({"entries": encoding.entries(), "lot": lot(USER, "layout")})
-        dealt = deal(encoded, "lot", partitions_for_passes(visitors))
+        dealt = deal(encoded, "lot", max(2, task_count(visitors, rows_in_one=4_000)))
         rows = materialize(dealt.select(*users.columns, "lot", as_features(scaled, len(means))))
         constants = sum(not scaling.spread for scaling in encoding.numbers.values())
         return cls(rows, visitors, different, len(means) - constants)

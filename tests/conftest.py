@@ -1,4 +1,5 @@
 import os
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -14,8 +15,10 @@ from tests.builders import awkward_tables, from_pandas, labelled_visitors, write
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any result that depends on it. Short runs are quicker without the full JIT.
+    # Tasks get a second attempt, as on a cluster, and a time zone far from UTC shows up any result that depends on it.
+    # Runs this short are quicker without the full JIT.
     settings = {
+        "spark.master": "local[8,2]",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
@@ -53,6 +56,13 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database_options(spark):
+    """How to reach a new Derby database in the test's own process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,5 +1,4 @@
 import json
-import uuid
 
 import pytest
 
@@ -38,16 +37,16 @@ def test_a_query_takes_typed_parameters(spark, run, source, tmp_path):
         run("query", "previous_day_events", "--source", source, "--set", "year=2025")
 
 
-def test_a_day_from_landing_to_the_database(spark, run, source, store, model_store, tmp_path):
-    landed, options = tmp_path / "landed", {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
-    (tmp_path / "database.json").write_text(json.dumps(options))
+def test_a_day_from_landing_to_the_database(spark, run, source, store, model_store, database_options, tmp_path):
+    landed, database = tmp_path / "landed", Database(spark, database_options)
+    (tmp_path / "database.json").write_text(json.dumps(database_options))
     common = ["--source", source, "--landed", landed, "--target", store.root, "--model", model_store.root]
     run("query", "land_event_log", "--source", source, "--set", f"target={landed}")
     run("daily", *common, "--as-of", "2025-03-02")
     run("prospects", *common)
     run("export", "--target", store.root, "--database", tmp_path / "database.json")
     for table, visitor in (("predictions", "buyer"), ("prospects", "browser")):
-        assert rows_of(Database(spark, options).read_query(f"SELECT * FROM {table}"), "user_pseudo_id") == [(visitor,)]
+        assert rows_of(database.read_query(f"SELECT * FROM {table}"), "user_pseudo_id") == [(visitor,)]
 
 
 def test_training_publishes_reports(spark, run, awkward_folder, store):

@@ -16,7 +16,7 @@ from tests.builders import from_pandas, labelled_visitors
 from tests.checks import auc, feature_matrix, rows_of, to_pandas
 
 FEW_BOOSTED = replace(recipes.BOOSTED_WEIGHTED, learner=BoostedTrees(trees=4, depth=4))
-FEW_TREES = replace(recipes.FOREST_WEIGHTED, learner=Forest(trees=16))
+FEW_TREES = replace(recipes.FOREST_WEIGHTED, learner=Forest(trees=20))
 
 
 class Spy(Learner):
@@ -79,8 +79,7 @@ def test_the_gradient_of_the_network_equals_finite_differences():
 
 
 def test_a_forest_grown_in_several_waves_finds_the_signal(learnable, monkeypatch):
-    monkeypatch.setattr(forest, "_TREE_ROWS_AT_ONCE", 10 * 1600)
-    monkeypatch.setattr(forest, "_GROVES_AT_ONCE", 2)
+    monkeypatch.setattr(forest, "_TREE_ROWS_AT_ONCE", 16 * 1600)
     trained = train(learnable, FEW_TREES)
     assert holdout_auc(trained) > 0.85
     assert to_pandas(trained.scores).score.between(0, 1).all()
