@@ -4,6 +4,7 @@ A refresh replaces all rows of the visitors who had a key event on the day befor
 Replacing instead of appending makes it repeatable, and publishing all tables in one step makes it safe to interrupt.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
@@ -21,6 +22,8 @@ from staytrail.tables.bookings import booking_facts, combine_facts, split_facts
 from staytrail.tables.cohorts import key_event_visitors, known_before, touched_visitors
 from staytrail.tables.users import user_table
 
+log = logging.getLogger(__name__)
+
 # An optional column of the user table: the date of the run that last built the visitor.
 BUILT_AS_OF = "built_as_of"
 
@@ -59,6 +62,7 @@ def refresh(
     """
     touched = touched_visitors(events, as_of)
     if touched.is_empty:
+        log.info("Nobody had a key event on the day before %s, so the tables stay as they are", as_of)
         return None
     history = touched.keep(events)
     with store.publication() as draft:
@@ -76,9 +80,13 @@ def load_then_refresh(
     store: TableStore, events: DataFrame, hosts: Dictionary, as_of: date, model: ModelSource | None = None
 ) -> Snapshot:
     """The daily entry point: load the tables if there are none yet, then refresh and score them."""
-    if "users" not in store.current():
-        initial_load(store, events, hosts)
-    return refresh(store, events, hosts, as_of, model) or store.current()
+    published = store.current()
+    if "users" not in published:
+        published = initial_load(store, events, hosts)
+    last_run = _last_run(published)
+    if last_run and (as_of - last_run).days > 1:
+        log.warning("The tables are as of %s. This refresh skips the days in between; a catch-up would not", last_run)
+    return refresh(store, events, hosts, as_of, model) or published
 
 
 def catch_up(
@@ -88,10 +96,9 @@ def catch_up(
 
     After a failure the same call resumes at the first unfinished day.
     """
-    last = store.current().labels.get("as_of")
-    if last is None:
+    day = _last_run(store.current())
+    if day is None:
         raise LookupError(f"{store.root} has no dated load or refresh to continue from.")
-    day = date.fromisoformat(last)
     while day < through:
         day += timedelta(days=1)
         refresh(store, known_before(events, day), hosts, day, model)
@@ -141,5 +148,10 @@ def scored_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     return overview.join(tables[PREDICTIONS].select(USER, *scores), USER, "left")
 
 
+def _last_run(published: Snapshot) -> date | None:
+    noted = published.labels.get("as_of")
+    return date.fromisoformat(noted) if noted else None
+
+
 def _stamped(users: DataFrame, as_of: date) -> DataFrame:
     return users.withColumn(BUILT_AS_OF, F.lit(as_of))

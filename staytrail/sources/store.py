@@ -8,6 +8,7 @@ Nothing is ever deleted here. ``unused_folders`` tells an operator which folders
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from staytrail.operators.concurrency import run_each
 from staytrail.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 # This many appended folders are merged into one, as many of those into one again, and so on. A table that a stream
 # appends to thus keeps few folders, while each row is rewritten only a few times in all.
 MERGE_EVERY = 16
@@ -141,6 +144,7 @@ class TableStore:
             self.files.create(self._version_file(draft.version), listing)
         except FileExistsError as error:
             raise ConcurrentPublication(f"Version {draft.version} of {self.root} is already published.") from error
+        log.info("Published version %d of %s with the tables %s", draft.version, self.root, ", ".join(draft.tables))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Replace the given tables in one step."""

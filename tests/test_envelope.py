@@ -63,6 +63,14 @@ def test_unreadable_text_gives_null(spark, reader, whole, other_shape):
     assert all(value is None for value in read(spark, reader, [*cut_off, *garbled, *other]))
 
 
+def test_very_long_values_and_lists_are_read_whole(spark):
+    values = {"long": "x" * 200_000, **{f"key {number}": "value" for number in range(2000)}}
+    expected = {key: [value] for key, value in values.items()}
+    assert read(spark, parameter_map, spellings(params(**values))) == [expected] * 3
+    fields = list(values.values())
+    assert read(spark, lambda text: leading_fields(text, 2), spellings(record(*fields))) == [fields[:2]] * 3
+
+
 def test_only_a_complete_first_room_is_read(spark):
     texts = [items(room(code="A"), room(code="B")), items(room()[:9], room()), items()]
     assert read(spark, lambda text: first_record_fields(text, 10), texts) == [room(code="A"), None, None]

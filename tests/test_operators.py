@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -161,6 +162,21 @@ def test_intermediate_results_go_below_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "staytrail-") in shared_folder(spark)
 
 
+@pytest.mark.parametrize(
+    ("master", "configured", "expected"),
+    [("yarn", "hdfs:///shared", "hdfs:///shared"), ("local[2]", None, "staytrail-"), ("yarn", None, None)],
+)
+def test_only_a_local_session_may_do_without_a_shared_folder(master, configured, expected):
+    session = Mock(**{"sparkContext.master": master, "conf.get.return_value": configured})
+    session.sparkContext.getCheckpointDir.return_value = None
+    if expected is None:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
+    else:
+        shared_folder(session)
+        assert expected in session.sparkContext.setCheckpointDir.call_args.args[0]
+
+
 def test_side_by_side_actions_keep_their_order_and_raise(spark):
     assert run_each(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -87,6 +87,12 @@ def test_an_interrupted_catch_up_resumes_where_it_stopped(spark, store, log, hos
     assert warehouse.catch_up(store, log, hosts, MAY_1).version == resumed.version
 
 
+def test_skipping_days_is_warned_about(store, log, hosts, caplog):
+    warehouse.initial_load(store, log, hosts, as_of=date(2025, 4, 22))
+    warehouse.load_then_refresh(store, log, hosts, APRIL_28)
+    assert "as of 2025-04-22" in caplog.text
+
+
 def test_a_catch_up_needs_a_date_to_start_from(store, log, hosts):
     with pytest.raises(LookupError):
         warehouse.catch_up(store, log, hosts, MAY_1)
