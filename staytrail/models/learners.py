@@ -1,5 +1,6 @@
 """What all learners have in common, and boosted trees, which MLlib provides just as they are needed."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any
@@ -41,15 +42,25 @@ def positive_probability() -> Column:
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Gradient-boosted trees with logistic loss."""
+    """Gradient-boosted trees with logistic loss.
+
+    MLlib does not shrink the values of small leaves, so ``min_leaf_rows`` keeps it from memorising single visitors.
+    """
 
     trees: int = 100
     depth: int = 6
     learning_rate: float = 0.3
+    min_leaf_rows: int = 20
 
     def learn(self, examples: Examples, visitors: DataFrame) -> tuple[Any, DataFrame]:
         """What is learned is MLlib's tree ensemble."""
         model = GBTClassifier(
-            weightCol="weight", maxIter=self.trees, maxDepth=self.depth, stepSize=self.learning_rate, seed=SEED
+            weightCol="weight",
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            # Very few examples get smaller leaves, or no tree could split them at all.
+            minInstancesPerNode=min(self.min_leaf_rows, math.isqrt(examples.count)),
+            seed=SEED,
         ).fit(examples.rows)
         return model, model.transform(visitors).select(*visitors.columns, positive_probability())

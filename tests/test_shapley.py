@@ -17,7 +17,7 @@ from tests.builders import from_pandas, labelled_visitors
 from tests.checks import to_pandas
 
 FEATURES = FeatureSet(("device_category",), ("refund", "num_views", "num_events", "num_scrolls"), True, False)
-RECIPE = replace(recipes.BOOSTED_WEIGHTED, features=FEATURES, learner=BoostedTrees(trees=3, depth=6))
+RECIPE = replace(recipes.BOOSTED_WEIGHTED, features=FEATURES, learner=BoostedTrees(trees=3, depth=6, min_leaf_rows=1))
 
 
 def fit(spark, visitors, folder):
