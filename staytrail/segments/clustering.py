@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
@@ -26,7 +27,7 @@ NAMED_VALUES = 10
 CANDIDATE_COUNTS = range(2, 11)
 
 _FEATURES = FeatureSet(tuple(SEGMENT_TRAITS.values()), ACTIVITY_METRICS, drop_first=True)
-_ATTEMPTS = 10
+_MOST_STARTS = 10
 
 
 @dataclass(frozen=True)
@@ -70,19 +71,36 @@ class Audience:
     def clustered(self, counts: Sequence[int]) -> DataFrame:
         """The rows with ``clusters``: a map from each of the possible ``counts`` to the visitor's cluster for it."""
         rows = self.rows
-        for model in run_each(rows.sparkSession, self._fit, counts):
+        for model in self._best_models(counts):
             rows = model.transform(rows)
         clusters = F.create_map(*[part for count in counts for part in (F.lit(count), f"cluster_of_{count}")])
         return rows.select(*self.rows.columns, clusters.cast("map<int,int>").alias("clusters"))
 
-    def _fit(self, count: int) -> KMeansModel:
-        # With few different visitors a start can leave a cluster empty. A longer, different start then finds them all.
-        for attempt in range(_ATTEMPTS):
-            start = {"seed": SEED + attempt, "initSteps": 2 + 2 * attempt}
-            model = KMeans(k=count, predictionCol=f"cluster_of_{count}", maxIter=300, **start).fit(self.rows)
-            if sum(size > 0 for size in model.summary.clusterSizes) == count:
-                return model
-        raise RuntimeError(f"None of {_ATTEMPTS} starts gave {count} clusters that all have visitors.")
+    def _best_models(self, counts: Sequence[int]) -> list[KMeansModel]:
+        """One model per count. A start that is plainly poor is followed by a different one, and the better is kept.
+
+        A start is poor if it leaves a cluster empty, or fits no better than fewer clusters did.
+        """
+        models, costs = {}, dict.fromkeys(counts, math.inf)
+        for attempt in range(_MOST_STARTS):
+            poor = [
+                count
+                for count in counts
+                if count not in models or any(costs[fewer] <= costs[count] for fewer in counts if fewer < count)
+            ]
+            fitted = run_each(self.rows.sparkSession, partial(self._fit, attempt=attempt), poor, at_once=10)
+            for count, model in zip(poor, fitted, strict=True):
+                cost, sizes = model.summary.trainingCost, model.summary.clusterSizes
+                if cost < costs[count] and sum(size > 0 for size in sizes) == count:
+                    models[count], costs[count] = model, cost
+        if len(models) < len(counts):
+            raise RuntimeError(f"No start filled all clusters for k in {sorted(set(counts) - set(models))}.")
+        return list(models.values())
+
+    def _fit(self, count: int, attempt: int) -> KMeansModel:
+        # Later starts search longer, because few different visitors can hide among many equal ones.
+        start = {"seed": SEED + attempt, "initSteps": 2 + attempt}
+        return KMeans(k=count, predictionCol=f"cluster_of_{count}", maxIter=300, **start).fit(self.rows)
 
 
 def assign_segments(audience: Audience, count: int = 2) -> DataFrame:

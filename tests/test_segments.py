@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from staytrail.features.encoding import FeatureSet
 from staytrail.names import ACTIVITY_METRICS
@@ -47,6 +48,21 @@ def test_visitors_are_nearest_to_their_own_mean_and_the_elbow_agrees(audience):
     assert six.inertia < two.inertia < two.total_sum_squares
 
 
+def test_a_start_that_fits_worse_than_fewer_clusters_is_replaced(audience, monkeypatch):
+    fit, starts = Audience._fit, []
+
+    def poor_at_first(self, count, attempt):
+        starts.append((count, attempt))
+        if (count, attempt) == (3, 0):
+            return KMeans(k=3, predictionCol="cluster_of_3", initMode="random", maxIter=1, seed=1).fit(self.rows)
+        return fit(self, count, attempt)
+
+    monkeypatch.setattr(Audience, "_fit", poor_at_first)
+    inertia = dict(rows_of(elbow(audience, [2, 3]), "k", "inertia"))
+    assert inertia[3] < inertia[2]
+    assert (3, 1) in starts and (2, 1) not in starts
+
+
 def test_the_silhouette_is_exact_with_all_probes_and_close_with_fewer(audience):
     exact = {count: exact_silhouette(to_pandas(assign_segments(audience, count).drop("features"))) for count in (2, 5)}
     assert dict(rows_of(silhouettes(audience, [2, 5]), "k", "silhouette")) == pytest.approx(exact, abs=1e-5)
