@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from staytrail.functions.literals import constant
+from staytrail.functions.naming import columns_of, unused_name
+from staytrail.operators.sieve import Sieve
 
 BROADCAST_BYTES = 64 * 2**20
 
 # A key with more than this share of the rows is spread over many tasks. At most 1 / share keys can qualify.
 HOT_KEY_SHARE = 0.001
 
+# Over how many tasks each key of a stream is spread.
+STREAM_SALTS = 32
+
 # A dictionary of up to this many entries is written into the plan and needs no join at all.
 INLINE_ENTRIES = 128
 
@@ -22,8 +27,9 @@ class KeyedTable:
     """A table with one row per key, ready to be joined to rows of any size and skew.
 
     The table is measured once. If it fits ``broadcast_bytes`` it is broadcast and the rows are not shuffled at all.
-    Otherwise both sides are shuffled, with the rows of each hot key salted over all tasks. The table is read more than
-    once, so pass one that is stored or materialized.
+    Otherwise both sides are shuffled, with the rows of each hot key salted over all tasks; ``match``, ``keep`` and
+    ``remove`` then shuffle only the rows that pass a sieve of the keys. The table is read more than once, so pass one
+    that is stored or materialized.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
@@ -33,15 +39,24 @@ class KeyedTable:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Every row, with the table's other columns added; they are null where the key is not in the table."""
-        return self._join(rows, "left").select(*rows.columns, *self.table.drop(*self.keys).columns)
+        return self._join(rows, "left").select(*columns_of(rows), *columns_of(self.table.drop(*self.keys)))
+
+    def match(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, with the table's other columns added."""
+        matched = self._join(self._sieve.passing(rows) if self._sifts(rows) else rows, "inner")
+        return matched.select(*columns_of(rows), *columns_of(self.table.drop(*self.keys)))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return self._join(rows, "left_semi").select(*rows.columns)
+        kept = self._join(self._sieve.passing(rows) if self._sifts(rows) else rows, "left_semi")
+        return kept.select(*columns_of(rows))
 
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        return self._join(rows, "left_anti").select(*rows.columns)
+        if not self._sifts(rows):
+            return self._join(rows, "left_anti").select(*columns_of(rows))
+        in_doubt = self._sieve.passing(rows)
+        return self._sieve.failing(rows).union(self._join(in_doubt, "left_anti").select(*columns_of(rows)))
 
     @property
     def is_empty(self) -> bool:
@@ -49,25 +64,39 @@ class KeyedTable:
 
     @cached_property
     def _bytes(self) -> int:
-        return self.table.agg(F.sum(_size(F.struct("*"), self.table.schema))).first()[0] or 0
+        return self.table.agg(F.sum(size_in_bytes(F.struct("*"), self.table.schema))).first()[0] or 0
+
+    @property
+    def _fits(self) -> bool:
+        allowed = not self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        return allowed and self._bytes <= self.broadcast_bytes
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self.table, self.keys)
+
+    def _sifts(self, rows: DataFrame) -> bool:
+        # Equal keys of different types join, but do not hash alike.
+        return not self._fits and rows.select(*self.keys).dtypes == self.table.select(*self.keys).dtypes
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        settings = rows.sparkSession.conf
-        broadcasts_allowed = not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if broadcasts_allowed and self._bytes <= self.broadcast_bytes:
+        if self._fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if rows.isStreaming:
-            # A stream's hot keys cannot be counted in advance. Its batch size bounds what one task receives.
-            return rows.join(self.table, self.keys, how)
-
-        # Hashing gives composite and null keys one value each. A key that is wrongly taken for hot does no harm.
-        key = F.xxhash64(*self.keys)
-        hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        salts = F.when(key.isin(hot_keys), int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
+            # A stream's hot keys cannot be counted in advance, so every key is spread.
+            salts = F.lit(min(tasks, STREAM_SALTS))
+        else:
+            # Hashing gives composite and null keys one value each. A key that is wrongly taken for hot does no harm.
+            key = F.xxhash64(*self.keys)
+            hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+            as_in_rows = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in rows.select(*self.keys).dtypes])
+            salts = F.when(as_in_rows.isin(hot_keys), tasks).otherwise(1)
         # The input partition is a salt that also splits identical rows, and that a retried task draws again.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*self.keys, "_salt"], how)
+        salt = unused_name("_salt", rows, self.table)
+        salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*self.keys, salt], how)
 
 
 class Dictionary:
@@ -90,15 +119,15 @@ class Dictionary:
         return constant(dict(entries), "map<string,string>") if len(entries) <= self.inline_entries else None
 
 
-def _size(value: Column, kind: DataType) -> Column:
+def size_in_bytes(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in a row."""
     if isinstance(kind, StructType):
-        content = sum((_size(value[field.name], field.dataType) for field in kind), F.lit(8))
+        content = sum((size_in_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
     elif isinstance(kind, MapType):
-        keys = _size(F.map_keys(value), ArrayType(kind.keyType))
-        content = keys + _size(F.map_values(value), ArrayType(kind.valueType))
+        keys = size_in_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + size_in_bytes(F.map_values(value), ArrayType(kind.valueType))
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(8), lambda total, element: total + _size(element, kind.elementType))
+        content = F.aggregate(value, F.lit(8), lambda total, element: total + size_in_bytes(element, kind.elementType))
     elif isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     else:
