@@ -1,7 +1,6 @@
 """Intermediate results that survive the loss of an executor."""
 
 import re
-import tempfile
 import threading
 import uuid
 
@@ -12,14 +11,19 @@ _SETUP = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``. Only a local session may leave the setting unset."""
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    A session without that setting uses its warehouse instead, unless that is a local disk of a cluster's machine.
+    """
     context = spark.sparkContext
     with _SETUP:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staytrail-"))
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder:
+                folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+                if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+                    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

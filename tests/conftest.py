@@ -14,11 +14,12 @@ from tests.builders import awkward_tables, from_pandas, labelled_visitors, write
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tasks get a second attempt, as on a cluster, and a time zone far from UTC shows up any result that depends on it.
     # Runs this short are quicker without the full JIT.
     settings = {
         "spark.master": "local[8,2]",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
