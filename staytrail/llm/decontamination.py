@@ -172,7 +172,7 @@ def _suspect_stretches(texts: DataFrame, items: DataFrame, needed: dict[int, int
     stretch = F.struct(
         F.greatest(F.min(at) - reach, part * span).cast("int").alias("first"),
         F.least(F.max(at), (part + 1) * span - 1).cast("int").alias("last"),
-        F.map_from_entries(F.collect_list(F.struct("at", "weight"))).alias("known"),
+        F.map_from_entries(F.collect_set(F.struct("at", "weight"))).alias("known"),
     )
     suspects = (
         known.withColumn("part", F.explode(parts))
