@@ -14,7 +14,7 @@ from staytrail.llm.sampling import SampleSize
 
 SYMBOLS = b"#*$%&|<>"
 
-# One in this many sampled texts is kept out of the fit, to calibrate it.
+# One in this many sampled texts is kept out of the trial fit, to calibrate the model.
 _CALIBRATION_FOLDS = 5
 
 
@@ -28,7 +28,7 @@ class Thresholds:
 def fit_quality_model(labelled: DataFrame, sample: SampleSize = SampleSize(), penalty: float = 1e-4) -> LinearModel:
     """A logistic regression of whether ``label`` is 1 on the n-grams of ``text``, with calibrated probabilities.
 
-    It is fitted on one bounded ``sample`` of each class. Platt scaling on texts kept out of that fit, weighted to the
+    It is fitted on one bounded ``sample`` of each class. Platt scaling on texts kept out of a trial fit, weighted to the
     class shares of all rows, then turns margins into probabilities. With too few texts of either class to do so, the
     model tells nothing apart and gives every text 0.5. Rows with a null label are ignored.
     """
@@ -36,23 +36,24 @@ def fit_quality_model(labelled: DataFrame, sample: SampleSize = SampleSize(), pe
     (good_held, good_fitted), (bad_held, bad_fitted) = good.split(_CALIBRATION_FOLDS), bad.split(_CALIBRATION_FOLDS)
     if not (good_fitted and bad_fitted):
         return LinearModel.constant(0.5)
-    model = descend(good_fitted, bad_fitted, logistic_slopes, penalty)
-    margins = [np.array([model.margin(vector) for vector in held]) for held in (good_held, bad_held)]
+    trial = descend(good_fitted, bad_fitted, logistic_slopes, penalty)
+    margins = [np.array([trial.margin(vector) for vector in held]) for held in (good_held, bad_held)]
     slope, shift = platt_scaling(*margins, good.population / (good.population + bad.population))
+    model = descend(good.vectors, bad.vectors, logistic_slopes, penalty)
     return LinearModel(model.weights * np.float32(slope), model.bias * slope + shift)
 
 
 def platt_scaling(good: np.ndarray, bad: np.ndarray, good_share: float) -> tuple[float, float]:
     """The slope and shift that make log-odds of the margins of a class-balanced model (Platt 1999).
 
-    A weak prior holds them at slope 1 and the classes' log-odds, which is the answer if a class has no margins.
+    A weak prior holds them at slope 1 and the classes' log-odds, which keeps them finite if the margins separate the classes.
     """
     start = np.array([1.0, np.log(good_share / (1 - good_share))])
     if not (len(good) and len(bad)):
         return float(start[0]), float(start[1])
     counts = np.array([len(good), len(bad)])
     inputs = np.stack([np.concatenate([good, bad]), np.ones(counts.sum())], axis=1)
-    targets = np.repeat([(len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2)], counts)
+    targets = np.repeat([1.0, 0.0], counts)
     weights = np.repeat(counts.sum() * np.array([good_share, 1 - good_share]) / counts, counts)
     fitted = np.zeros(2)
     for _ in range(50):
