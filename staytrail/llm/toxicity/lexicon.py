@@ -22,8 +22,8 @@ _CLASSES = {
     grammar.INTENT: "will ll shall gonna going should must go werde werden vais allons voy vamos",
     grammar.HARM: "kill hurt shoot stab strangle murder punch beat töten umbringen tuer frapper matar golpear",
     grammar.QUOTE: '" “ ” „ « »',
-    grammar.PAUSE: ", :",
-    grammar.END: ". ! ? ; but aber sondern mais pero sino",
+    grammar.PAUSE: ", : but aber sondern mais pero sino",
+    grammar.END: ". ! ? ;",
 }
 
 # Common English insults, with the chance that one alone makes a text toxic. The last have harmless senses too.
