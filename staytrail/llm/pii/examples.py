@@ -46,6 +46,7 @@ _CASES = [
     ("national_id", ["#########", "### ## ####"], _IDENTITY),
     ("iban", ["DE## #### #### #### #### ##", "GB##^^^^##############", "NL## ^^^^ #### #### ##"], ["IBAN ", *_NEUTRAL]),
     ("ipv6", ["2001:%%%:%%%%::%%%%", "2%%%" + ":%%%%" * 7, "fe80::%%%:%%%%"], ["client ", *_NEUTRAL]),
+    ("ipv6", ["2%%%:%%%::%%", "2%%%:%%:%::%%%", "fd%%:%%%%:%%::%:%%"], ["host ", *_NEUTRAL]),
     ("spelled_email", ["~~~~ [at] ~~~~~ [dot] com", "~.~~~~~(at)~~~~~~.org", "~~~## (at) ~~~ dot net"], _NEUTRAL),
     ("key", ["AKIA#" + "$" * 15, "ghp_#" + "*" * 35, "sk_live_#" + "*" * 23, "AIza#" + "*" * 34], ["key ", *_NEUTRAL]),
     ("key", ["#a" + "%" * 30, "#a" + "%" * 38, "#a" + "*" * 26], ["Bearer ", "the API key is ", "use token "]),
