@@ -1,7 +1,8 @@
 """Readers for the positional JSON in which the log nests records and lists.
 
 A record is ``{"v":{"f":[{"v":x0},{"v":x1}]}}`` and a list is ``{"v":[record,record]}``. Text that is null, not valid
-JSON or of another shape is *unreadable*, and every reader gives null for it instead of failing the job.
+JSON or of another shape is *unreadable*, and every reader gives null for it instead of failing the job. A field that is
+read must be text or null.
 
 Parsing is the main cost of a pass over the log. Most values are *plain*: written without spaces or escapes. A pattern
 recognises those, and their fields are cut straight out of the text. All others go through ``from_json``.
@@ -12,14 +13,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELDS = "struct<f:array<struct<v:string>>>"
-_RECORD = f"struct<v:{_FIELDS}>"
-_RECORD_LIST = f"struct<v:array<{_RECORD}>>"
+# What stands under the outermost "v" of a record and of a list.
+_RECORD = "struct<f:array<struct<v:string>>>"
+_RECORD_LIST = f"array<struct<v:{_RECORD}>>"
 
 # A parameter holds text in one field and a record in the next, which no single Spark type describes. Renaming the
 # "v" in front of each record to "r" gives the two their own members, so that one parse reads the whole list.
 _RECORD_TAG = r'"v"(?=\s*:\s*\{)'
-_PARAMETER_LIST = f"struct<v:array<struct<r:struct<f:array<struct<v:string,r:{_FIELDS}>>>>>>"
+_SLOTS = "struct<f:array<struct<v:string,r:string>>>"
+_PARAMETER_LIST = f"array<struct<r:struct<f:array<struct<v:string,r:{_SLOTS}>>>>>"
+
+# Spark reads numbers and nested values into a text field too. A mark at the start of all real text tells them apart.
+_TEXT_START, _TEXT_MARK = r'"(?:v|\\u0076)"\s*:\s*"', "="
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -36,14 +41,12 @@ def leading_fields(text: Column, count: int) -> Column:
     is_plain = text.rlike(rf"\A{_OPEN}{','.join([_TEXT] * count)}(?:,{_TEXT}|,{_NULL})*+{_CLOSE}\z")
     # The first field ends at the eighth quotation mark, and each further one four marks later.
     cut_out = [F.substring_index(F.substring_index(text, '"', 8 + 4 * at), '"', -1) for at in range(count)]
-    parsed = _keep_if(_parse(text, _RECORD)["v"]["f"]["v"], lambda fields: F.size(fields) >= count)
-    return F.when(is_plain, F.array(*cut_out)).otherwise(F.slice(parsed, 1, count))
+    return F.when(is_plain, F.array(*cut_out)).otherwise(_leading_texts(_parse(text, _RECORD)["f"]["v"], count))
 
 
-def first_record_fields(text: Column, at_least: int) -> Column:
-    """The fields of a list's first record; null if the list is unreadable or empty, or the record has too few."""
-    first = F.get(_parse(text, _RECORD_LIST)["v"], 0)
-    return _keep_if(first["v"]["f"]["v"], lambda fields: F.size(fields) >= at_least)
+def first_record_fields(text: Column, count: int) -> Column:
+    """The first ``count`` fields of a list's first record; null if the list is unreadable or empty, or it has fewer."""
+    return _leading_texts(F.get(_parse(text, _RECORD_LIST), 0)["v"]["f"]["v"], count)
 
 
 def parameter_map(text: Column) -> Column:
@@ -60,14 +63,19 @@ def _map_of_alternating(texts: Column) -> Column:
 
 
 def _parsed_parameters(text: Column) -> Column:
-    entries = _parse(F.regexp_replace(text, _RECORD_TAG, '"r"'), _PARAMETER_LIST)["v"]
+    entries = _parse(F.regexp_replace(text, _RECORD_TAG, '"r"'), _PARAMETER_LIST)
     pairs = F.transform(entries, lambda entry: _key_and_slots(entry["r"]["f"]))
     return _using(pairs, lambda found: F.when(F.forall(found, _has_slots), F.map_from_entries(_last_per_key(found))))
 
 
 def _key_and_slots(fields: Column) -> Column:
-    slots = F.array_compact(F.get(fields, 1)["r"]["f"]["v"])
-    return F.struct(F.get(fields, 0)["v"].alias("key"), slots.alias("slots"))
+    key, slots = F.get(fields, 0), F.get(fields, 1)["r"]["f"]
+
+    def is_leaf(field: Column) -> Column:
+        return field["r"].isNull() & _is_text_or_null(field["v"])
+
+    texts = F.when(is_leaf(key) & F.forall(slots, is_leaf), F.transform(F.array_compact(slots["v"]), _unmarked))
+    return F.struct(_unmarked(key["v"]).alias("key"), texts.alias("slots"))
 
 
 def _has_slots(pair: Column) -> Column:
@@ -79,11 +87,34 @@ def _last_per_key(pairs: Column) -> Column:
     return F.filter(pairs, lambda pair, at: F.array_position(keys_from_end, pair["key"]) == F.size(pairs) - at)
 
 
+def _leading_texts(leaves: Column, count: int) -> Column:
+    first = _keep_if(F.slice(leaves, 1, count), lambda read: (F.size(read) == count) & F.forall(read, _is_text_or_null))
+    return F.transform(first, _unmarked)
+
+
+def _is_text_or_null(leaf: Column) -> Column:
+    return leaf.isNull() | leaf.startswith(_TEXT_MARK)
+
+
+def _unmarked(leaf: Column) -> Column:
+    return F.substr(leaf, F.lit(len(_TEXT_MARK) + 1))
+
+
 def _parse(text: Column, shape: str) -> Column:
-    # Spark stops reading after the first complete value. The frame makes it notice whatever follows that value.
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(framed, f"value {shape}, closed boolean, broken string", _STRICT_JSON)
-    return _keep_if(parsed, lambda frame: frame["closed"] & frame["broken"].isNull())["value"]
+    """What stands under the text's outermost "v", with its texts marked; null unless it is exactly one JSON value."""
+
+    # Spark stops reading after the first complete value, so the text is put between two seals that must both be found.
+    # A seal is the text's own hash, which the text cannot imitate.
+    def between(marked: Column, seal: Column) -> Column:
+        sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+        framed = F.concat(F.lit('{"parts":['), sealed, F.lit(","), marked, F.lit(","), sealed, F.lit("]}"))
+        parsed = F.from_json(framed, f"parts array<struct<seal:bigint,v:{shape}>>, broken string", _STRICT_JSON)
+        seals = F.array(seal, F.lit(None), seal)
+        whole = _keep_if(parsed, lambda frame: frame["broken"].isNull() & (frame["parts"]["seal"] == seals))
+        return F.get(whole["parts"], 1)["v"]
+
+    marked = F.regexp_replace(text, _TEXT_START, f"$0{_TEXT_MARK}")
+    return _using(marked, lambda bound: _using(F.xxhash64(bound), lambda seal: between(bound, seal)))
 
 
 def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:

@@ -35,7 +35,7 @@ FACT_COLUMNS = ("fact", *[name for name in schemas.PURCHASES.names if name != "e
 @built_once
 def first_room() -> Column:
     """The fields of the first room that the event lists; null unless it has all ``ROOM_FIELDS``."""
-    return first_record_fields(F.col("items"), at_least=max(ROOM_FIELDS.values()) + 1)
+    return first_record_fields(F.col("items"), count=max(ROOM_FIELDS.values()) + 1)
 
 
 def room_field(name: str) -> Column:

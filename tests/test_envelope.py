@@ -63,6 +63,25 @@ def test_unreadable_text_gives_null(spark, reader, whole, other_shape):
     assert all(value is None for value in read(spark, reader, [*cut_off, *garbled, *other]))
 
 
+def test_text_that_a_frame_around_it_would_complete_is_unreadable(spark):
+    # Text that is deliberately corrupted for the test.
+    whole = record("A", "B")
+    endings = [',"x":1', ",1", '],"x":[1', ',{"seal":0}]} junk', ',"closed":true} junk']
+    texts = [*[whole + ending for ending in endings], '1],"parts":[{"seal":0},' + whole]
+    assert read(spark, lambda text: leading_fields(text, 2), texts) == [None] * len(texts)
+
+
+@pytest.mark.parametrize("leaf", ["1", "true", '{"f":[{"v":"A"}]}', '["A"]'])
+def test_a_field_that_is_read_must_be_text_or_null(spark, leaf):
+    def with_leaf(*texts):
+        return [text.replace('"?"', leaf) for text in texts]
+
+    records = with_leaf(record("?", "B"), record("A", "?"), record("=A", None, "?"))
+    assert read(spark, lambda text: leading_fields(text, 2), records) == [None, None, ["=A", None]]
+    assert read(spark, lambda text: first_record_fields(text, 10), with_leaf(items(room(value="?")))) == [None]
+    assert read(spark, parameter_map, with_leaf(params(("?", ["x"])), params(("a", ["x", "?"])))) == [None, None]
+
+
 def test_very_long_values_and_lists_are_read_whole(spark):
     values = {"long": "x" * 200_000, **{f"key {number}": "value" for number in range(2000)}}
     expected = {key: [value] for key, value in values.items()}
