@@ -1,19 +1,23 @@
-"""Rows as numbers: an indicator per category value, followed by the numeric columns."""
+"""Rows as sparse vectors: an indicator per category value, followed by the numeric columns."""
 
 import json
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staytrail.functions.literals import constant
 from staytrail.names import USER
+from staytrail.operators.joins import INLINE_ENTRIES, Dictionary
 from staytrail.operators.lineage import with_columns_once
-from staytrail.operators.summaries import collect_bounded
+from staytrail.operators.ordering import number_rows
+from staytrail.operators.summaries import summary_frame
+from staytrail.sources.files import Files
 
-# Every category value becomes a model input. Beyond this many, a column is an identifier and needs folding first.
-MAX_INDICATORS = 20_000
+_VOCABULARY = "category int, value string, rows bigint, index int"
 
 
 @dataclass(frozen=True)
@@ -40,110 +44,151 @@ class Scaling:
         return (F.coalesce(value.cast("double"), F.lit(self.missing)) - self.centre) / self.spread
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Encoding:
-    """A fitted feature set. A category value that is null or was not seen in fitting sets no indicator."""
+    """A fitted feature set. A category value that is null or was not seen in fitting sets no indicator.
+
+    Category values are free text from the log, so their ``vocabulary`` is a table of any size. It has a row for each
+    indicator: the number of its ``category``, its ``value``, the fitted ``rows`` that have it, and its ``index``.
+    """
 
-    categories: dict[str, list[str]]
+    categories: tuple[str, ...]
+    vocabulary: DataFrame
+    indicator_count: int
     numbers: dict[str, Scaling]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> "Encoding":
-        seen = rows.unpivot([], list(features.categories), "column", "value").dropna().distinct()
-        pairs = collect_bounded(seen, MAX_INDICATORS, "category values")
-        first = int(features.drop_first)
-        categories = {
-            name: sorted(value for column, value in pairs if column == name)[first:] for name in features.categories
-        }
-        moments = rows.agg(*[_moments(name) for name in features.numbers]).first()
-        return cls(categories, {name: _scaling(moments[name], features.standardize) for name in features.numbers})
+        # One more group, of all rows, lets the aggregation that finds the values also give the moments of the numbers.
+        labels = F.posexplode(F.array(F.lit(""), *features.categories)).alias("category", "value")
+        numbers = F.array(*[F.col(name).cast("double") for name in features.numbers]).alias("numbers")
+        moments = F.array(*[_moments(F.col("numbers")[at]) for at in range(len(features.numbers))]).alias("moments")
+        groups = (
+            rows.select(labels, numbers)
+            .filter(F.isnotnull("value"))
+            .groupBy((F.col("category") - 1).alias("category"), "value")
+            .agg(F.count("*").alias("rows"), moments)
+        )
+        inline = INLINE_ENTRIES * len(features.categories)
+        head = groups.orderBy("category", "value").limit(inline + 2).collect()
+        overall = head[0].moments if head else [Row(0, 0, 0, 0)] * len(features.numbers)
+        scalings = {name: _scaling(of, features.standardize) for name, of in zip(features.numbers, overall)}
+        if len(head[1:]) <= inline:
+            seen = zip(head, head[1:])
+            kept = [row[:3] for before, row in seen if before.category == row.category or not features.drop_first]
+            listed = summary_frame(rows.sparkSession, [(*row, index) for index, row in enumerate(kept)], _VOCABULARY)
+            return cls(features.categories, listed, len(kept), scalings)
+        vocabulary = _indexed(groups.filter(F.col("category") >= 0).drop("moments"), features.drop_first)
+        return cls(features.categories, vocabulary, vocabulary.count(), scalings)
 
     @classmethod
-    def from_json(cls, text: str) -> "Encoding":
-        stored = json.loads(text)
-        return cls(stored["categories"], {name: Scaling(**fields) for name, fields in stored["numbers"].items()})
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+    def load(cls, spark: SparkSession, folder: str) -> "Encoding":
+        stored = json.loads(Files(spark).read(f"{folder}/encoding.json"))
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{folder}/vocabulary")
+        numbers = {name: Scaling(**fields) for name, fields in stored["numbers"].items()}
+        return cls(tuple(stored["categories"]), vocabulary, stored["indicator_count"], numbers)
+
+    def save(self, folder: str) -> None:
+        self.vocabulary.hint("rebalance").write.parquet(f"{folder}/vocabulary")
+        numbers = {name: asdict(scaling) for name, scaling in self.numbers.items()}
+        stored = {"categories": self.categories, "indicator_count": self.indicator_count, "numbers": numbers}
+        Files(self.vocabulary.sparkSession).create(f"{folder}/encoding.json", json.dumps(stored))
 
     @property
+    def width(self) -> int:
+        return self.indicator_count + len(self.numbers)
+
+    @cached_property
     def names(self) -> list[str]:
-        """The name of every feature, in the order of the vector."""
-        return [*[f"{column}_{value}" for column, values in self.categories.items() for value in values], *self.numbers]
-
-    def name_of(self, index: Column) -> Column:
-        return constant(self.names, "array<string>")[index]
-
-    def indicators(self) -> Column:
-        """Per category, the index of the indicator that the row sets, or -1."""
-        indices, offset = [], 0
-        for column, values in self.categories.items():
-            index_of = constant({value: index for index, value in enumerate(values, offset)}, "map<string,int>")
-            indices.append(F.coalesce(F.try_element_at(index_of, column), F.lit(-1)))
-            offset += len(values)
-        return F.array(*indices)
-
-    def values(self) -> Column:
-        """The row's encoded numbers."""
-        return F.array(*[scaling.apply(F.col(name)) for name, scaling in self.numbers.items()])
-
-    def entries(self) -> Column:
-        """The row as a map from feature index to value, without the indicators that are not set."""
-        width = len(self.names)
-        ones = F.array_remove(self.indicators(), -1)
-        indices = F.concat(ones, constant(list(range(width - len(self.numbers), width)), "array<int>"))
-        return F.map_from_arrays(indices, F.concat(F.array_repeat(F.lit(1.0), F.size(ones)), self.values()))
-
-    def dense(self, entries: Column) -> Column:
-        """A column of ``entries`` as an array with a place for every feature."""
-        indices = constant(list(range(len(self.names))), "array<int>")
-        return F.transform(indices, lambda index: F.coalesce(F.try_element_at(entries, index), F.lit(0.0)))
-
-    def vector(self, entries: Column) -> Column:
-        """A column of ``entries`` as the ``features`` of MLlib."""
-        return as_features(self.dense(entries), len(self.names))
+        """The name of every feature, in the order of the vector. To name the features of rows, use ``with_name``."""
+        return [name for _, name in sorted(self._names.table.collect(), key=lambda row: int(row[0]))]
+
+    def with_name(self, rows: DataFrame, index: str, name: str = "feature") -> DataFrame:
+        """Add the name of the feature that the column ``index`` stands for."""
+        return self._names.translate(rows, F.col(index).cast("string"), name)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add ``indicators``, per category the index that is set or -1, the encoded ``values``, and ``entries``.
+
+        ``entries`` is the whole row as a map from rising feature index to value, without the unset indicators.
+        """
+        found, indexed = [f"_index_of_{name}" for name in self.categories], rows
+        for name, index, dictionary in zip(self.categories, found, self._indexes, strict=True):
+            indexed = dictionary.translate(indexed, F.col(name), index)
+        encoded = with_columns_once(
+            indexed,
+            indicators=F.array(*[F.coalesce(F.col(index).cast("int"), F.lit(-1)) for index in found]),
+            values=F.array(*[scaling.apply(F.col(name)) for name, scaling in self.numbers.items()]),
+        )
+        ones = F.array_remove(F.col("indicators").cast("array<int>"), -1)
+        indices = F.concat(ones, constant(list(range(self.indicator_count, self.width)), "array<int>"))
+        entries = F.map_from_arrays(indices, F.concat(F.array_repeat(F.lit(1.0), F.size(ones)), "values"))
+        return encoded.withColumn("entries", entries).drop(*found)
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``features``."""
-        return with_columns_once(rows, entries=self.entries()).select(*rows.columns, self.vector(F.col("entries")))
+        return self.encode(rows).select(*rows.columns, sparse_features(F.col("entries"), self.width))
+
+    @cached_property
+    def _indexes(self) -> list[Dictionary]:
+        of_each = [self.vocabulary.filter(F.col("category") == number) for number in range(len(self.categories))]
+        return [Dictionary(values.select("value", F.col("index").cast("string"))) for values in of_each]
 
+    @cached_property
+    def _names(self) -> Dictionary:
+        column = constant(self.categories, "array<string>")[F.col("category")]
+        indicators = self.vocabulary.select(F.col("index").cast("string"), F.concat_ws("_", column, "value"))
+        numbers = [(str(index), name) for index, name in enumerate(self.numbers, self.indicator_count)]
+        return Dictionary(summary_frame(indicators.sparkSession, numbers, "at string, name string").union(indicators))
 
-def as_features(inputs: Column, width: int) -> Column:
-    """An array as the ``features`` of MLlib, which is told the width so that it runs no job to find it."""
-    return array_to_vector(inputs).alias("features", metadata={"ml_attr": {"num_attrs": width}})
+
+def sparse_features(entries: Column, width: int) -> Column:
+    """A map from index to value as the ``features`` of MLlib. The cost follows the entries, not the width."""
+    ordered = F.sort_array(F.map_entries(entries))
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": ordered["key"], "values": ordered["value"]}
+    # Reading its stored form is the one way to make a sparse vector in the JVM.
+    stored = F.to_json(F.struct(F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")))
+    return as_features(F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"], width)
+
+
+def as_features(vector: Column, width: int) -> Column:
+    """A vector as the ``features`` of MLlib, which is told the width so that it runs no job to find it."""
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": width}})
 
 
 def feature_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """One row per visitor and feature, without the indicators that are not set."""
-    entries = rows.select(USER, F.explode(encoding.entries()).alias("feature_index", "value"))
-    return entries.select(USER, "feature_index", encoding.name_of(F.col("feature_index")).alias("feature"), "value")
+    entries = encoding.encode(rows).select(USER, F.explode("entries").alias("feature_index", "value"))
+    return encoding.with_name(entries, "feature_index").select(USER, "feature_index", "feature", "value")
 
 
 def quadratic_term_rows(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """One row per visitor and term of degree one or two. A linear term has an empty ``right_feature``."""
-
-    def factor(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), value.alias("value"))
-
-    entries = F.map_entries(encoding.entries())
-    factors = F.transform(entries, lambda entry: factor(encoding.name_of(entry["key"]), entry["value"]))
-    partners = F.array_prepend(F.slice("factors", F.col("at") + 1, F.size("factors")), factor(F.lit(""), F.lit(1.0)))
-    return (
-        with_columns_once(rows, factors=factors)
-        .select(USER, "factors", F.posexplode("factors").alias("at", "left"))
-        .select(USER, "left", F.explode(partners).alias("right"))
-        .select(
-            USER,
-            F.col("left.name").alias("left_feature"),
-            F.col("right.name").alias("right_feature"),
-            (F.col("left.value") * F.col("right.value")).alias("value"),
-        )
+    one = F.struct(F.lit(-1).alias("key"), F.lit(1.0).alias("value"))
+    partners = F.array_prepend(F.slice("factors", F.col("at") + 1, F.size("factors")), one)
+    lefts = (
+        encoding.encode(rows)
+        .select(USER, F.map_entries("entries").alias("factors"))
+        .select("*", F.posexplode("factors").alias("at", "left"))
+    )
+    pairs = encoding.with_name(lefts, "left.key", "left_feature").withColumn("right", F.explode(partners))
+    return encoding.with_name(pairs, "right.key", "right_feature").select(
+        USER,
+        "left_feature",
+        F.coalesce("right_feature", F.lit("")).alias("right_feature"),
+        (F.col("left.value") * F.col("right.value")).alias("value"),
     )
 
 
-def _moments(name: str) -> Column:
-    value = F.col(name).cast("double")
-    return F.struct(F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)).alias(name)
+def _indexed(values: DataFrame, drop_first: bool) -> DataFrame:
+    if drop_first:
+        firsts = values.groupBy("category").agg(F.min("value").alias("value"))
+        values = values.join(firsts, ["category", "value"], "left_anti")
+    return number_rows(values, ["category", "value"], "index").withColumn("index", (F.col("index") - 1).cast("int"))
+
+
+def _moments(value: Column) -> Column:
+    return F.struct(F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
 
 
 def _scaling(moments: Row, standardize: bool) -> Scaling:

@@ -27,11 +27,11 @@ _BITS_IN_CELL = 24
 
 
 def nearest_neighbours(
-    rows: DataFrame, encoding: Encoding, count: int = NEIGHBOURS, block_size: int = BLOCK_SIZE
+    rows: DataFrame, encoding: Encoding, count: int = NEIGHBOURS, block_size: int = BLOCK_SIZE, size: int | None = None
 ) -> DataFrame:
     """The ``count`` nearest other visitors of each, or all others if there are fewer, with their true distance.
 
-    ``rows`` are read several times, so pass them stored or materialized.
+    ``rows`` are read several times, so pass them stored or materialized, and their ``size`` if it is known.
     """
     # Each category leads on one curve, and a last curve ignores them all, for visitors with a rare combination.
     curves = len(encoding.categories) + 1
@@ -41,11 +41,11 @@ def nearest_neighbours(
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block.sort_by("position"), count)
 
-    points = rows.select(USER, encoding.indicators().alias("indicators"), encoding.values().alias("values"))
+    points = encoding.encode(rows).select(USER, "indicators", "values")
     # A visitor is in one block per curve, so this set never holds more than ``curves * count`` candidates.
     candidates = F.collect_set(F.struct("distance", "neighbour_user_id"))
     return (
-        _in_blocks(points, curves, block_size)
+        _in_blocks(points, rows.count() if size is None else size, curves, block_size)
         .groupBy("curve", "block")
         .applyInArrow(search, f"{USER} string, neighbour_user_id string, distance double")
         .groupBy(USER)
@@ -55,7 +55,7 @@ def nearest_neighbours(
     )
 
 
-def _in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
+def _in_blocks(points: DataFrame, size: int, curves: int, block_size: int) -> DataFrame:
     """Each point once per ``curve``, with its ``position`` and ``block`` there."""
 
     @F.arrow_udf("array<binary>")
@@ -64,7 +64,7 @@ def _in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
         return pa.array(zip(*keys, strict=True), pa.list_(pa.binary()))
 
     on_curves = points.select("*", F.posexplode_outer(curve_keys("indicators", "values")).alias("curve", "key"))
-    size, curve = points.count(), F.col("curve").cast("long")
+    curve = F.col("curve").cast("long")
     blocks = max(size // block_size, 1)
     # Curves are cut at staggered places, and the last block takes the remainder, so that no block is short of rows.
     place = F.col("position") - 1 - curve * size + curve * (block_size // curves)
@@ -72,7 +72,7 @@ def _in_blocks(points: DataFrame, curves: int, block_size: int) -> DataFrame:
     return (
         number_rows(on_curves, ["curve", "key", USER], "position")
         .select(*points.columns, "position", "curve", block.alias("block"))
-        .repartition(task_count(curves * size, rows_in_one=block_size), "curve", "block")
+        .repartition(task_count(curves * size, rows_per_task=4 * block_size), "curve", "block")
     )
 
 

@@ -31,12 +31,11 @@ def synthetic_samples(rows: DataFrame, encoding: Encoding, label: str, seed: int
         ids = f"sample_no bigint, {label} int, base_user_id string, neighbour_user_id string"
         return summary_frame(spark, [], f"{ids}, gap double, entries map<int,double>")
 
-    # Every visitor has the same number of neighbours, so a uniform pair is a uniform visitor and a uniform neighbour.
-    pair_count = sizes[smaller] * min(NEIGHBOURS, sizes[smaller] - 1)
     tasks = max(spark.sparkContext.defaultParallelism, lacking // _SAMPLES_PER_TASK)
     draws = spark.range(1, lacking + 1, numPartitions=tasks).select(
         F.col("id").alias("sample_no"),
-        (F.pmod(lot("id", "pair", seed), pair_count) + 1).alias("pair_no"),
+        (F.pmod(lot("id", "base", seed), sizes[smaller]) + 1).alias("member_no"),
+        (F.pmod(lot("id", "rank", seed), min(NEIGHBOURS, sizes[smaller] - 1)) + 1).cast("int").alias("neighbour_rank"),
         (F.pmod(lot("id", "gap", seed), _GAP_STEPS) / _GAP_STEPS).alias("gap"),
     )
 
@@ -44,8 +43,8 @@ def synthetic_samples(rows: DataFrame, encoding: Encoding, label: str, seed: int
         start, end = F.coalesce(start, F.lit(0.0)), F.coalesce(end, F.lit(0.0))
         return start + F.col("gap") * (end - start)
 
-    pairs = KeyedTable(_numbered_pairs(rows.filter(F.col(label) == smaller), encoding), ["pair_no"])
-    return pairs.attach(draws).select(
+    pairs = _neighbour_pairs(rows.filter(F.col(label) == smaller), sizes[smaller], encoding)
+    return KeyedTable(pairs, ["member_no", "neighbour_rank"]).attach(draws).select(
         "sample_no",
         F.lit(smaller).alias(label),
         "base_user_id",
@@ -58,23 +57,18 @@ def synthetic_samples(rows: DataFrame, encoding: Encoding, label: str, seed: int
 def synthetic_feature_rows(rows: DataFrame, encoding: Encoding, label: str, seed: int = SEED) -> DataFrame:
     """The ``synthetic_samples`` with one row per feature that either of the two visitors has."""
     samples = synthetic_samples(rows, encoding, label, seed)
-    return samples.select("*", F.explode_outer("entries").alias("index", "value")).select(
-        "sample_no",
-        encoding.name_of(F.col("index")).alias("feature"),
-        label,
-        "base_user_id",
-        "neighbour_user_id",
-        "gap",
-        "value",
-    )
+    entries = encoding.with_name(samples.select("*", F.explode_outer("entries").alias("index", "value")), "index")
+    return entries.select("sample_no", "feature", label, "base_user_id", "neighbour_user_id", "gap", "value")
 
 
-def _numbered_pairs(members: DataFrame, encoding: Encoding) -> DataFrame:
-    entries = members.select(USER, encoding.entries())
-    pairs = nearest_neighbours(members, encoding).select(F.col(USER).alias("base_user_id"), "neighbour_user_id")
+def _neighbour_pairs(members: DataFrame, size: int, encoding: Encoding) -> DataFrame:
+    """Each ``member_no`` and ``neighbour_rank`` with the ids and entries of the two visitors."""
+    numbered = number_rows(encoding.encode(members).select(USER, "entries"), [USER], "member_no")
     # A visitor is a neighbour only within their own search blocks, so neither join has a hot key.
     return materialize(
-        number_rows(pairs, pairs.columns, "pair_no")
-        .join(entries.toDF("base_user_id", "base"), "base_user_id")
-        .join(entries.toDF("neighbour_user_id", "neighbour"), "neighbour_user_id")
+        nearest_neighbours(members, encoding, size=size)
+        .join(numbered, USER)
+        .withColumnsRenamed({USER: "base_user_id", "entries": "base"})
+        .join(numbered.drop("member_no").toDF("neighbour_user_id", "neighbour"), "neighbour_user_id")
+        .drop("distance")
     )

@@ -40,9 +40,12 @@ class ShuffledClasses:
 
     def split(self, test_share: float) -> Column:
         """``test`` for the given share of each class, to the nearest visitor, and ``train`` for the rest."""
-        held_out = by_class(self.label, {label: round(size * test_share) for label, size in self.sizes.items()})
+        held_out = by_class(self.label, self.test_sizes(test_share))
         return F.when(self._place() < held_out, "test").otherwise("train").alias("split")
 
+    def test_sizes(self, test_share: float) -> dict[int, int]:
+        return {label: round(size * test_share) for label, size in self.sizes.items()}
+
     def fold(self, folds: int) -> Column:
         """A fold from 1 to ``folds``. Within a class, their sizes differ by at most one."""
         return (self._place() % folds + 1).cast("int").alias("fold")

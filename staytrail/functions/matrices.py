@@ -1,7 +1,45 @@
 """Between Arrow list columns and NumPy matrices, for the helpers that run inside tasks."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+class SparseRows(NamedTuple):
+    """Sparse vectors as two matrices with a row each. Short rows are filled up with the value 0."""
+
+    indices: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table | pa.RecordBatch) -> "SparseRows":
+        """From at least one row with the columns of ``sparse_parts``."""
+        lengths = np.asarray(pc.list_value_length(table["indices"]))
+        filled = np.arange(lengths.max()) < lengths[:, None]
+        indices, values = np.zeros(filled.shape, np.int32), np.zeros(filled.shape)
+        indices[filled], values[filled] = pc.list_flatten(table["indices"]), pc.list_flatten(table["values"])
+        return cls(indices, values)
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        return SparseRows(self.indices[rows], self.values[rows])
+
+    def compact(self) -> tuple[np.ndarray, np.ndarray]:
+        """The features that are not zero in every row, and the rows as a dense matrix of just those."""
+        row, place = np.nonzero(self.values)
+        present, column = np.unique(self.indices[row, place], return_inverse=True)
+        dense = np.zeros((len(self.values), len(present)))
+        dense[row, column] = self.values[row, place]
+        return present.astype(int), dense
+
+
+def sparse_parts(vectors: str) -> tuple[Column, Column]:
+    """The ``indices`` and ``values`` of a column of sparse vectors."""
+    stored = F.unwrap_udt(vectors)
+    return stored["indices"].alias("indices"), stored["values"].alias("values")
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,6 +1,5 @@
 """What all learners have in common, and boosted trees, which MLlib provides just as they are needed."""
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any
@@ -10,17 +9,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from staytrail.names import SEED
-from staytrail.operators.concurrency import task_count
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Materialized training rows of ``features``, ``label`` and ``weight``, and what is already known about them."""
+    """Materialized training rows and what is already known about them.
+
+    The rows have sparse ``features``, a ``label``, a ``weight`` and a random ``lot``. The last ``numbers`` features are
+    numeric and present in every row; the others are indicators.
+    """
 
     rows: DataFrame
     count: int
     total_weight: float
     width: int
+    numbers: int
 
 
 class Learner(ABC):
@@ -30,10 +33,6 @@ class Learner(ABC):
     def learn(self, examples: Examples, visitors: DataFrame) -> tuple[Any, DataFrame]:
         """Return what was learned from ``examples``, and ``visitors`` with a ``score`` for their ``features``."""
 
-    def partitions(self, rows: int) -> int:
-        """How many partitions to train on. Every pass pays for each of them."""
-        return max(2, task_count(rows, rows_in_one=4_000))
-
 
 def positive_probability() -> Column:
     """The ``score`` in the output of an MLlib classifier."""
@@ -59,8 +58,7 @@ class BoostedTrees(Learner):
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            # Very few examples get smaller leaves, or no tree could split them at all.
-            minInstancesPerNode=min(self.min_leaf_rows, math.isqrt(examples.count)),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=SEED,
         ).fit(examples.rows)
         return model, model.transform(visitors).select(*visitors.columns, positive_probability())

@@ -37,7 +37,7 @@ _UNSCALED_CART = replace(CART_FEATURES, drop_first=True, standardize=False)
 
 LOGISTIC = Recipe("logistic_model", CONVERSION_FEATURES, Logistic(), 0.2, balance=True)
 LOGISTIC_REDUCED = Recipe("logistic_reduced_model", _WITHOUT_COLLINEAR, Logistic(), 0.2, balance=True)
-LOGISTIC_POLYNOMIAL = Recipe("logistic_polynomial_model", CONVERSION_FEATURES, Logistic(degree=2), 0.2, balance=True)
+LOGISTIC_POLYNOMIAL = replace(LOGISTIC, name="logistic_polynomial_model", learner=Logistic(quadratic=True))
 NEURAL = Recipe("neural_model", CONVERSION_FEATURES, Network(), 0.2)
 FOREST_WEIGHTED = Recipe("forest_weighted_model", CONVERSION_FEATURES, Forest(), 0.2, balance=True)
 FOREST_OVERSAMPLED = Recipe("forest_oversampled_model", CONVERSION_FEATURES, Forest(), 0.25, oversample=True)

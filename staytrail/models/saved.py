@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staytrail.features.encoding import Encoding
 from staytrail.models.learners import positive_probability
-from staytrail.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -22,13 +21,12 @@ class SavedModel:
     def save(cls, spark: SparkSession, folder: str, encoding: Encoding, trees: GBTClassificationModel) -> "SavedModel":
         """Write a model to a new folder, and return it as loaded from there."""
         trees.save(f"{folder}/trees")
-        Files(spark).create(f"{folder}/encoding.json", encoding.to_json())
+        encoding.save(folder)
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SavedModel":
-        encoding = Encoding.from_json(Files(spark).read(f"{folder}/encoding.json"))
-        return cls(folder, encoding, GBTClassificationModel.load(f"{folder}/trees"))
+        return cls(folder, Encoding.load(spark, folder), GBTClassificationModel.load(f"{folder}/trees"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``. It depends on nothing but the row's own features, and needs no shuffle."""

@@ -22,10 +22,6 @@ from staytrail.names import USER
 from staytrail.operators.concurrency import task_count
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
-from staytrail.operators.summaries import collect_bounded
-
-# The leaves travel to every task. A hundred trees of depth 6 have at most 12,700 nodes.
-MAX_NODES = 500_000
 
 # MLlib's boosted trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
@@ -52,26 +48,19 @@ def explain(model: SavedModel, rows: DataFrame) -> DataFrame:
         return to_lists(_contributions(leaves, to_matrix(inputs)))
 
     encoding, inputs = model.encoding, vector_to_array("features")
-    indicators = F.slice(inputs, 1, len(encoding.names) - len(encoding.numbers))
+    indicators = F.slice(inputs, 1, encoding.indicator_count)
     # A row is few bytes but much work, and hold-out rows tend to lie together, so they are spread out first.
-    spread = rows.repartition(task_count(rows.count(), rows_in_one=500), USER)
+    spread = rows.repartition(task_count(rows.count(), rows_per_task=1_000), USER)
     explained = model.trees.transform(encoding.with_features(spread)).select(
         USER,
         F.concat(indicators, F.array(*[F.col(name).cast("double") for name in encoding.numbers])).alias("shown"),
         contributions(inputs).alias("contributions"),
         (vector_to_array("rawPrediction")[1] * _LOG_ODDS_PER_MARGIN).alias("log_odds"),
     )
-    return (
-        materialize(explained)
-        .select("*", F.posexplode("contributions").alias("at", "contribution"))
-        .select(
-            USER,
-            encoding.name_of(F.col("at")).alias("feature"),
-            F.col("shown")[F.col("at")].alias("feature_value"),
-            "contribution",
-            F.lit(base_value).alias("base_value"),
-            "log_odds",
-        )
+    per_feature = materialize(explained).select("*", F.posexplode("contributions").alias("at", "contribution"))
+    values = per_feature.withColumn("feature_value", F.col("shown")[F.col("at")]).drop("shown", "contributions")
+    return encoding.with_name(values, "at").select(
+        USER, "feature", "feature_value", "contribution", F.lit(base_value).alias("base_value"), "log_odds"
     )
 
 
@@ -97,7 +86,8 @@ def summarize(explained: DataFrame) -> DataFrame:
 
 def _leaves(spark: SparkSession, model: SavedModel) -> list[Leaf]:
     trees: dict[int, dict[int, Row]] = {}
-    for node in collect_bounded(model.nodes(spark), MAX_NODES, "tree nodes"):
+    # The number of trees and their depth bound the nodes: a hundred trees of depth 6 have at most 12,700.
+    for node in model.nodes(spark).collect():
         trees.setdefault(node.treeID, {})[node.id] = node
     return [
         leaf

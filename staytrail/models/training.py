@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from staytrail.evaluation.classes import MODEL, predicted_class
 from staytrail.features.datasets import balancing_weights, by_class, class_sizes
-from staytrail.features.encoding import Encoding
+from staytrail.features.encoding import Encoding, sparse_features
 from staytrail.features.oversampling import synthetic_samples
 from staytrail.features.splits import ShuffledClasses, deal, lot
 from staytrail.models.learners import Examples
 from staytrail.models.recipes import Recipe
 from staytrail.names import USER
+from staytrail.operators.concurrency import task_count
 from staytrail.operators.lineage import materialize
 
 # Tells MLlib that there are two classes, so that it runs no job to count them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+_ROWS_PER_TASK = 10_000
+
 
 class MissingClass(ValueError):
     """The training rows lack one of the two classes, so there is nothing to tell apart."""
@@ -56,10 +59,13 @@ def prediction_columns(label: str) -> list[Column]:
 
 def train(dataset: ShuffledClasses, recipe: Recipe, split: Column | None = None) -> Trained:
     """Fit a recipe on the train rows alone and score all rows. ``split`` overrides the recipe's own hold-out."""
-    split = dataset.split(recipe.test_share) if split is None else split
+    if split is None:
+        split = dataset.split(recipe.test_share)
+        sizes = {label: dataset.sizes[label] - held for label, held in dataset.test_sizes(recipe.test_share).items()}
+    else:
+        sizes = class_sizes(dataset.rows.filter(split == "train"), dataset.label)
     rows = dataset.rows.withColumn("split", split).drop("position")
     train_rows = rows.filter(F.col("split") == "train")
-    sizes = class_sizes(train_rows, dataset.label)
     if not all(sizes.values()):
         raise MissingClass(f"{recipe.name} needs both classes, but its training rows per class are {sizes}.")
     encoding = Encoding.fit(train_rows, recipe.features)
@@ -69,17 +75,18 @@ def train(dataset: ShuffledClasses, recipe: Recipe, split: Column | None = None)
 
 
 def _examples(rows: DataFrame, label: str, sizes: dict[int, int], encoding: Encoding, recipe: Recipe) -> Examples:
-    encoded = rows.select(label, encoding.entries().alias("entries"), lot(USER, "layout").alias("lot"))
+    encoded = encoding.encode(rows).select(label, "entries", lot(USER, "layout").alias("lot"))
     if recipe.oversample and min(sizes.values()) > 1:
         samples = synthetic_samples(rows, encoding, label)
         encoded = encoded.unionByName(samples.select(label, "entries", lot("sample_no", "layout").alias("lot")))
         sizes = dict.fromkeys(sizes, max(sizes.values()))
     weights = balancing_weights(sizes) if recipe.balance else {0: 1.0, 1: recipe.positive_weight}
     count = sum(sizes.values())
-    dealt = deal(encoded, "lot", recipe.learner.partitions(count)).select(
-        encoding.vector(F.col("entries")),
+    dealt = deal(encoded, "lot", task_count(count, _ROWS_PER_TASK)).select(
+        sparse_features(F.col("entries"), encoding.width),
         F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
         by_class(label, weights).alias("weight"),
+        "lot",
     )
     total_weight = sum(weights[side] * sizes[side] for side in sizes)
-    return Examples(materialize(dealt), count, total_weight, len(encoding.names))
+    return Examples(materialize(dealt), count, total_weight, encoding.width, len(encoding.numbers))

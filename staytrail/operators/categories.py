@@ -1,6 +1,8 @@
 """Counting, ranking and folding of category columns."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrail.names import OTHER
@@ -19,4 +21,17 @@ def top_or_other(counts: DataFrame, column: str, count: str, keep: int) -> Colum
     ``counts`` has one row per value. Ties go to the smaller value, and null is never kept.
     """
     top = counts.filter(F.isnotnull(column)).orderBy(F.desc(count), column).limit(keep).collect()
-    return F.when(F.col(column).isin([row[column] for row in top]), F.col(column)).otherwise(OTHER)
+    return _other_unless(column, [row[column] for row in top])
+
+
+def top_or_other_of_each(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[str, Column]:
+    """``top_or_other`` for several text columns, from one pass over the rows."""
+    counts = rows.unpivot([], list(columns), "column", "value").dropna().groupBy("column", "value").count()
+    # Spark cuts every task's values down to ``keep`` before the ranks of a column meet.
+    rank = F.row_number().over(Window.partitionBy("column").orderBy(F.desc("count"), "value"))
+    top = counts.withColumn("rank", rank).filter(F.col("rank") <= keep).collect()
+    return {name: _other_unless(name, [row["value"] for row in top if row["column"] == name]) for name in columns}
+
+
+def _other_unless(column: str, kept: Sequence[str]) -> Column:
+    return F.when(F.col(column).isin(kept), F.col(column)).otherwise(OTHER)

@@ -11,17 +11,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MOST_ROWS_PER_TASK = 1_000_000
 
-
-def task_count(rows: int, rows_in_one: int) -> int:
+def task_count(rows: int, rows_per_task: int) -> int:
     """How many tasks suit work that is heavy for its bytes, which Spark would put into too few.
 
-    One task takes up to ``rows_in_one`` rows. Each further task has a fixed cost, so from there both the number of
-    tasks and their size grow with the square root of the rows, until tasks are full. The size of the cluster plays no
-    role, because a model must see the same layout wherever it is trained.
+    Tasks have a fixed size, so their number grows with the data and fills a cluster of any size.
     """
-    return math.ceil(max(1, math.sqrt(rows / rows_in_one), rows / _MOST_ROWS_PER_TASK))
+    return max(1, math.ceil(rows / rows_per_task))
 
 
 def run_each(

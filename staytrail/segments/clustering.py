@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrail.features.encoding import Encoding, FeatureSet, as_features
 from staytrail.features.splits import deal, lot
 from staytrail.functions.literals import constant
 from staytrail.names import ACTIVITY_METRICS, SEED, USER
-from staytrail.operators.categories import top_or_other
+from staytrail.operators.categories import top_or_other_of_each
 from staytrail.operators.concurrency import run_each, task_count
 from staytrail.operators.lineage import materialize
 from staytrail.tables.users import converted
@@ -42,24 +42,25 @@ class Audience:
     @classmethod
     def of(cls, users: DataFrame) -> "Audience":
         users = materialize(users.select(USER, converted().alias("converted"), *SEGMENT_TRAITS, *ACTIVITY_METRICS))
-        for trait in ("country", "brand"):
-            bucket = top_or_other(users.groupBy(trait).count(), trait, "count", NAMED_VALUES)
-            users = users.withColumn(SEGMENT_TRAITS[trait], bucket).drop(trait)
+        buckets = top_or_other_of_each(users, ("country", "brand"), NAMED_VALUES)
+        users = users.withColumns({SEGMENT_TRAITS[trait]: bucket for trait, bucket in buckets.items()}).drop(*buckets)
         encoding = Encoding.fit(users, _FEATURES)
         # The sketch is exact for small numbers of different visitors, and only those can limit a clustering.
         profiles = F.theta_sketch_agg(F.xxhash64(*_FEATURES.categories, *_FEATURES.numbers))
         visitors, different = users.agg(F.count("*"), F.theta_sketch_estimate(profiles)).first()
 
         # The encoding standardises the numbers. An indicator's mean and deviation follow from how often it is set.
-        set_indicators = users.select(F.explode(encoding.indicators()).alias("index"))
-        times_set = dict(set_indicators.groupBy("index").count().collect())
-        means = [times_set.get(index, 0) / max(visitors, 1) for index in range(len(encoding.names))]
+        times_set = dict(encoding.vocabulary.select("index", "rows").collect())
+        means = [times_set.get(index, 0) / max(visitors, 1) for index in range(encoding.width)]
         centres = constant(means, "array<double>")
         spreads = constant([math.sqrt(mean * (1 - mean)) or 1.0 for mean in means], "array<double>")
-        scaled = F.transform(encoding.dense(F.col("entries")), lambda value, at: (value - centres[at]) / spreads[at])
 
-        encoded = users.withColumns({"entries": encoding.entries(), "lot": lot(USER, "layout")})
-        dealt = deal(encoded, "lot", max(2, task_count(visitors, rows_in_one=4_000)))
+        def standardized(centre: Column, at: Column) -> Column:
+            return (F.coalesce(F.try_element_at("entries", at), F.lit(0.0)) - centre) / spreads[at]
+
+        scaled = array_to_vector(F.transform(centres, standardized))
+        encoded = encoding.encode(users).withColumn("lot", lot(USER, "layout"))
+        dealt = deal(encoded, "lot", task_count(visitors, rows_per_task=10_000))
         rows = materialize(dealt.select(*users.columns, "lot", as_features(scaled, len(means))))
         constants = sum(not scaling.spread for scaling in encoding.numbers.values())
         return cls(rows, visitors, different, len(means) - constants)

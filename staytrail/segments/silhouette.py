@@ -1,10 +1,11 @@
 """The mean Euclidean silhouette (Rousseeuw, 1987), without comparing every visitor with every other.
 
-A fixed number of seeded random *probes* is measured against all visitors, for all clusterings in one pass. That gives
+Seeded random *probes* are measured against all visitors, for all clusterings in one pass. That gives
 each probe's exact silhouette, and their mean is an unbiased estimate whose error does not grow with the audience.
 MLlib's evaluator is no substitute: it squares the distances, which gives a different figure.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,20 +18,34 @@ from staytrail.functions.matrices import to_matrix
 from staytrail.operators.summaries import summary_frame
 from staytrail.segments.clustering import CANDIDATE_COUNTS, Audience
 
-# Silhouettes spread by about 0.3, so this many leave a standard error near 0.005. A smaller audience is exact.
-PROBES = 4096
+# The first probes, which show how widely silhouettes spread, and the standard errors that must fit into the tolerance.
+_PILOT_PROBES = 1024
+_STANDARD_ERRORS = 4
 
 _ROWS_PER_STEP = 512
 
 
-def silhouettes(audience: Audience, counts: Sequence[int] = CANDIDATE_COUNTS, probes: int = PROBES) -> DataFrame:
-    """Per number of clusters ``k``, the mean silhouette of its clustering."""
-    counts = audience.possible_counts(counts)
-    if not counts:
-        return summary_frame(audience.rows.sparkSession, [], "k int, visitors bigint, silhouette double")
-    points = audience.clustered(counts).select(
-        "lot", vector_to_array("features").alias("point"), F.map_values("clusters").alias("clusters")
-    )
+def silhouettes(audience: Audience, counts: Sequence[int] = CANDIDATE_COUNTS, tolerance: float = 0.03) -> DataFrame:
+    """Per number of clusters ``k``, the mean silhouette of its clustering, within ``tolerance`` of the exact one.
+
+    Probes are added until the tolerance is four standard errors at their measured spread, or every visitor is a probe.
+    """
+    counts, estimates = audience.possible_counts(counts), []
+    if counts:
+        points = audience.clustered(counts).select(
+            "lot", vector_to_array("features").alias("point"), F.map_values("clusters").alias("clusters")
+        )
+        probes, needed = 0, _PILOT_PROBES
+        while probes < min(needed, audience.visitors):
+            probes = min(max(needed, 2 * probes), audience.visitors)
+            estimates = _estimate(points, counts, probes).collect()
+            needed = math.ceil((_STANDARD_ERRORS * max(row.spread for row in estimates) / tolerance) ** 2)
+    rows = [(row.k, audience.visitors, row.silhouette) for row in sorted(estimates)]
+    return summary_frame(audience.rows.sparkSession, rows, "k int, visitors bigint, silhouette double")
+
+
+def _estimate(points: DataFrame, counts: Sequence[int], probes: int) -> DataFrame:
+    """Per ``k``, the mean ``silhouette`` of the probes and its ``spread`` among them."""
     chosen = points.orderBy("lot").limit(probes).toArrow()
     probe_points, probe_clusters = to_matrix(chosen["point"]), to_matrix(chosen["clusters"])
 
@@ -46,9 +61,9 @@ def silhouettes(audience: Audience, counts: Sequence[int] = CANDIDATE_COUNTS, pr
         .groupBy("k", "probe", "cluster", "own")
         .agg(F.sum(size).alias("size"), F.sum(distance).alias("distance"))
         .groupBy("k", "probe")
-        .agg(F.sum(size).alias("visitors"), silhouette.alias("silhouette"))
-        .groupBy(F.col("k").cast("int").alias("k"))
-        .agg(F.max("visitors").alias("visitors"), F.round(F.avg("silhouette"), 6).alias("silhouette"))
+        .agg(silhouette.alias("own"))
+        .groupBy("k")
+        .agg(F.round(F.avg("own"), 6).alias("silhouette"), F.round(F.stddev_pop("own"), 3).alias("spread"))
     )
 
 

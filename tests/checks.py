@@ -21,6 +21,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_total(frame, operator, metric):
+    """A metric summed over all operators of one name, in the plan of a frame that has been collected."""
+
+    def total(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return total(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        return own + sum(total(node.children().apply(at)) for at in range(node.children().size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staytrail.features import queries, statistics
 from staytrail.features.datasets import CONVERSION_FEATURES
@@ -17,16 +18,33 @@ from tests.checks import all_distances, feature_matrix, rows_of, to_pandas
 UNSCALED = replace(CONVERSION_FEATURES, drop_first=True, standardize=False)
 
 
-def test_an_encoding_handles_unseen_missing_and_constant_values(spark):
+def test_an_encoding_handles_unseen_missing_and_constant_values(spark, tmp_path):
     columns = "kind string, size int, same double"
     seen = [("\uffee", 1, 0.1), ("\U0001f600", 3, 0.1), ("", None, 0.1), (None, None, 0.1)]
     fitted_on = summary_frame(spark, seen, columns)
     encoding = Encoding.fit(fitted_on, FeatureSet(("kind",), ("size", "same"), drop_first=True))
     assert encoding.names == ["kind_\uffee", "kind_\U0001f600", "size", "same"]
-    assert Encoding.from_json(encoding.to_json()) == encoding
+    encoding.save(str(tmp_path))
+    loaded = Encoding.load(spark, str(tmp_path))
+    assert (loaded.names, loaded.numbers) == (encoding.names, encoding.numbers)
     rows = summary_frame(spark, [("\U0001f600", 1, 0.1), ("new", 3, 9.0), (None, None, None)], columns)
-    vectors = [list(row.features) for row in encoding.with_features(rows).collect()]
-    assert vectors == [[0, 1, -1, 0], [0, 0, 1, 0], [0, 0, -4, 0]]
+    for fitted in (encoding, loaded):
+        vectors = [list(row.features) for row in fitted.with_features(rows).collect()]
+        assert vectors == [[0, 1, -1, 0], [0, 0, 1, 0], [0, 0, -4, 0]]
+
+
+@pytest.mark.parametrize("drop_first", [False, True])
+def test_tens_of_thousands_of_category_values_get_an_indicator_each(spark, drop_first):
+    kinds = F.format_string("%05d", "id").alias("kind"), (F.col("id") % 2).cast("string").alias("side")
+    rows = spark.range(25_000).select(*kinds, F.col("id").alias("size"))
+    encoding = Encoding.fit(rows, FeatureSet(("kind", "side"), ("size",), drop_first, standardize=False))
+    names = [f"kind_{number:05d}" for number in range(drop_first, 25_000)] + ["side_0", "side_1", "size"][drop_first:]
+    assert encoding.names == names
+    for row in encoding.with_features(rows).collect():
+        expected = {f"kind_{row.kind}": 1, f"side_{row.side}": 1, "size": row.size}
+        if drop_first:
+            expected = {name: value for name, value in expected.items() if name not in ("kind_00000", "side_0")}
+        assert {names[index]: value for index, value in zip(row.features.indices, row.features.values)} == expected
 
 
 def test_splits_and_folds_are_exact_and_independent_of_layout(spark, many_partitions):

@@ -1,19 +1,24 @@
 """The learners on visitors with a planted signal. Ensembles have few trees here, which changes only their cost."""
 
 from dataclasses import replace
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from staytrail.features.splits import ShuffledClasses
-from staytrail.models import forest, network, recipes, study
+from staytrail.functions.matrices import SparseRows
+from staytrail.models import network, recipes, study
 from staytrail.models.forest import Forest
 from staytrail.models.learners import BoostedTrees, Learner
+from staytrail.models.logistic import Logistic
 from staytrail.models.publishing import load_model
 from staytrail.models.training import MissingClass, train
+from staytrail.models.trees import Tree, grow_tree, impurity
 from tests.builders import from_pandas, labelled_visitors
-from tests.checks import auc, feature_matrix, rows_of, to_pandas
+from tests.checks import auc, feature_matrix, physical_plan, rows_of, to_pandas
 
 FEW_BOOSTED = replace(recipes.BOOSTED_WEIGHTED, learner=BoostedTrees(trees=4, depth=4))
 FEW_TREES = replace(recipes.FOREST_WEIGHTED, learner=Forest(trees=20))
@@ -26,9 +31,17 @@ class Spy(Learner):
         return examples, visitors.withColumn("score", F.lit(0.5))
 
 
-def exact_logistic(table, is_train, features):
+@pytest.fixture(scope="module")
+def examples(learnable):
+    return train(learnable, replace(recipes.LOGISTIC, learner=Spy())).learned
+
+
+def exact_logistic(table, is_train, features, quadratic=False):
     """The coefficients and probabilities at the optimum, by Newton's method."""
     named = feature_matrix(table, table[is_train], features)
+    if quadratic:
+        pairs = combinations_with_replacement(named.columns, 2)
+        named = named.join(pd.DataFrame({f"{left}*{right}": named[left] * named[right] for left, right in pairs}))
     design, labels = named.assign(intercept=1.0).to_numpy(), table.conversion.to_numpy()
     weights = is_train.to_numpy() * is_train.sum() / (2 * np.bincount(labels[is_train])[labels])
     penalty, solution = np.diag([1.0] * named.shape[1] + [0.0]), np.zeros(design.shape[1])
@@ -66,6 +79,12 @@ def test_interactions_are_learned(spark, recipe):
     assert trained.scores.select(F.upper("user_pseudo_id"), "score").distinct().count() == len(visitors)
 
 
+def test_the_polynomial_model_reaches_the_optimum_over_all_products(learnable):
+    table = to_pandas(train(learnable, recipes.LOGISTIC_POLYNOMIAL).scores)
+    _, probabilities = exact_logistic(table, table.split == "train", recipes.LOGISTIC.features, quadratic=True)
+    assert np.abs(table.score - probabilities).mean() < 1e-3
+
+
 def test_the_gradient_of_the_network_equals_finite_differences():
     generator, sizes = np.random.default_rng(4), (3, 5, 4, 1)
     rows = generator.normal(size=(20, 3)), generator.integers(0, 2, 20), generator.random(20)
@@ -78,9 +97,62 @@ def test_the_gradient_of_the_network_equals_finite_differences():
     np.testing.assert_allclose(network.loss_and_gradient(weights, sizes, *rows)[1], numeric, atol=1e-7)
 
 
-def test_a_forest_grown_in_several_waves_finds_the_signal(learnable, monkeypatch):
-    monkeypatch.setattr(forest, "_TREE_ROWS_AT_ONCE", 16 * 1600)
+def test_the_network_does_not_depend_on_the_number_of_partitions(examples):
+    learner = network.Network(max_passes=4)
+    one, many = (learner.learn(replace(examples, rows=examples.rows.repartition(n)), examples.rows)[0] for n in (1, 5))
+    np.testing.assert_array_equal(one, many)
+
+
+def test_logistic_scoring_runs_no_python(examples):
+    assert "Python" not in physical_plan(Logistic(max_iterations=1).learn(examples, examples.rows)[1])
+
+
+def test_the_leaf_size_of_boosted_trees_does_not_follow_the_row_count(spark):
+    few = ShuffledClasses.of(from_pandas(spark, labelled_visitors(60)), "conversion")
+    assert train(few, replace(FEW_BOOSTED, learner=BoostedTrees(trees=1))).learned.getMinInstancesPerNode() == 20
+
+
+def test_a_tree_leaves_only_equal_rows_of_both_classes_together():
+    random = np.random.default_rng(1)
+    dense = random.integers(-1, 3, (3000, 6)) * (random.random((3000, 6)) < 0.5)
+    rows = SparseRows(np.tile(np.arange(6) * 50, (3000, 1)), dense.astype(float))
+    weights = np.eye(2)[random.integers(0, 2, 3000)] * [0.6, 3.1]
+    tree = grow_tree(rows, weights, width=400, depth=30, random=random)
+    leaves = tree.leaves_of(rows)
+    for leaf in np.unique(leaves):
+        inside = weights[leaves == leaf].sum(axis=0)
+        assert tree.share[leaf] == pytest.approx(inside[1] / inside.sum())
+        assert not inside.all() or len(np.unique(dense[leaves == leaf], axis=0)) == 1
+    assert len(grow_tree(rows, weights, width=400, depth=2, random=random).feature) == 7
+
+
+def test_a_split_is_the_best_of_all_thresholds():
+    random = np.random.default_rng(2)
+    values, weights = random.integers(-9, 9, 200).astype(float), np.eye(2)[random.integers(0, 2, 200)]
+    tree = grow_tree(SparseRows(np.zeros((200, 1), int), values[:, None]), weights, width=1, depth=1, random=random)
+    left_over = {
+        cut: impurity(weights[values < cut].sum(axis=0)) + impurity(weights[values > cut].sum(axis=0))
+        for cut in np.arange(-8.5, 8)
+    }
+    assert tree.threshold[0] == min(left_over, key=left_over.get)
+    assert tree.decrease[0] == pytest.approx(impurity(weights.sum(axis=0)) - min(left_over.values()))
+
+
+def test_every_leaf_of_a_forest_is_pure_or_at_the_depth_limit(examples):
+    subtrees = Forest(trees=10).grow(examples)[1].collect()
+    assert {row.tree for row in subtrees} == set(range(10))
+    for row in subtrees:
+        tree, depths = Tree(*[row[field] for field in Tree._fields]), {0: row.depth}
+        for node, (feature, left) in enumerate(zip(tree.feature, tree.left)):
+            if feature >= 0:
+                depths[left] = depths[left + 1] = depths[node] + 1
+            assert depths[node] < 30 if feature >= 0 else tree.share[node] in (0, 1) or depths[node] == 30
+
+
+def test_a_forest_finds_the_signal_whatever_the_size_of_its_tasks(learnable):
     trained = train(learnable, FEW_TREES)
+    in_small_tasks = replace(FEW_TREES, learner=replace(FEW_TREES.learner, grove_trees=3, block_rows=700))
+    assert rows_of(train(learnable, in_small_tasks).scores) == rows_of(trained.scores)
     assert holdout_auc(trained) > 0.85
     assert to_pandas(trained.scores).score.between(0, 1).all()
     assert sum(trained.learned) == pytest.approx(1)

@@ -63,10 +63,11 @@ def test_a_start_that_fits_worse_than_fewer_clusters_is_replaced(audience, monke
     assert (3, 1) in starts and (2, 1) not in starts
 
 
-def test_the_silhouette_is_exact_with_all_probes_and_close_with_fewer(audience):
+def test_the_silhouette_keeps_its_tolerance(audience):
     exact = {count: exact_silhouette(to_pandas(assign_segments(audience, count).drop("features"))) for count in (2, 5)}
-    assert dict(rows_of(silhouettes(audience, [2, 5]), "k", "silhouette")) == pytest.approx(exact, abs=1e-5)
-    assert dict(rows_of(silhouettes(audience, [2, 5], probes=600), "k", "silhouette")) == pytest.approx(exact, abs=0.03)
+    for tolerance in (1e-5, 0.03):
+        found = dict(rows_of(silhouettes(audience, [2, 5], tolerance), "k", "silhouette"))
+        assert found == pytest.approx(exact, abs=tolerance)
 
 
 def test_segments_do_not_depend_on_the_layout_of_the_users(spark, sample_folder, audience, many_partitions):
