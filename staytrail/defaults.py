@@ -5,6 +5,9 @@ from datetime import date
 # The day on which the daily jobs run. They look at the day before.
 AS_OF = date(2025, 5, 1)
 
+# The past date for which a backtest trains its model.
+BACKTEST_AS_OF = date(2025, 4, 1)
+
 # The year that the calendar report lays out.
 CALENDAR_YEAR = 2025
 

@@ -38,17 +38,23 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
 
 def classification_report(scores: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, their plain and support-weighted means, and the accuracy."""
+    return report_with_counts(scores).select(MODEL, "line", "precision", "recall", "f1", "support", "accuracy")
 
-    def line(name: str, measures: dict[str, Column], support: Column) -> Column:
-        named = [value.alias(measure) for measure, value in measures.items()]
-        return F.struct(F.lit(name).alias("line"), *named, support.alias("support"))
+
+def report_with_counts(scores: DataFrame) -> DataFrame:
+    """The ``classification_report`` with each line's rows by prediction, which for the classes is their confusion."""
+
+    def line(name: str, measures: dict[str, Column], *classes: int) -> Column:
+        said = [sum(_cell(true, prediction) for true in classes) for prediction in _CLASSES]
+        counts = {"support": said[0] + said[1], "predicted_0": said[0], "predicted_1": said[1]}
+        return F.struct(F.lit(name).alias("line"), *[value.alias(key) for key, value in (counts | measures).items()])
 
     zero, one = _class_measures(0), _class_measures(1)
     lines = F.array(
-        line("0", zero, _true(0)),
-        line("1", one, _true(1)),
-        line("macro", {name: (zero[name] + one[name]) / 2 for name in zero}, _rows()),
-        line("weighted", {name: (zero[name] * _true(0) + one[name] * _true(1)) / _rows() for name in zero}, _rows()),
+        line("0", zero, 0),
+        line("1", one, 1),
+        line("macro", {name: (zero[name] + one[name]) / 2 for name in zero}, *_CLASSES),
+        line("weighted", {name: (zero[name] * _true(0) + one[name] * _true(1)) / _rows() for name in zero}, *_CLASSES),
     )
     return _cell_counts(scores).select(MODEL, F.inline(lines), _accuracy().alias("accuracy"))
 

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def columns_of(rows: DataFrame) -> list[Column]:
-    """Every column by its exact name, which may hold dots or backticks."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return [F.col(quoted(name)) for name in rows.columns]
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,14 @@ from staytrail.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-_MODEL_FOLDER = "model_folder"
+# What a training run notes in its store.
+RECIPE, TRAINED_AS_OF, _MODEL_FOLDER = "recipe", "trained_as_of", "model_folder"
 
 
-def train_and_publish(store: TableStore, dataset: ShuffledClasses, recipe: Recipe) -> Trained:
-    """Train a recipe, and publish its ``scores`` and its ``holdout_reports``.
+def train_and_publish(
+    store: TableStore, dataset: ShuffledClasses, recipe: Recipe, as_of: date | None = None
+) -> Trained:
+    """Train a recipe, and publish its ``scores``, its ``holdout_reports`` and the date at which its data ends.
 
     Boosted trees are saved with them, and their published scores are those of the reloaded model.
     """
@@ -34,6 +38,7 @@ def train_and_publish(store: TableStore, dataset: ShuffledClasses, recipe: Recip
     with store.publication() as draft:
         scores = trained.scores
         draft.labels.pop(_MODEL_FOLDER, None)
+        draft.labels.update({RECIPE: recipe.name, TRAINED_AS_OF: as_of and as_of.isoformat()})
         if isinstance(recipe.learner, BoostedTrees):
             folder = draft.labels[_MODEL_FOLDER] = f"model/{draft.new_run()}"
             saved = SavedModel.save(store.spark, f"{store.root}/{folder}", trained.encoding, trained.learned)

@@ -1,21 +1,23 @@
 """The models as ready-made queries over a folder of input tables.
 
-A query that trains publishes to this application's shared folder. One that only uses a model loads it from there, and
-trains it first if the input, as it now stands, has none yet.
+A query that trains publishes to ``target``. One that only uses a model loads it from ``model``, and trains it first if
+there is none yet. Without a path, both use a folder of this application that belongs to the input as it now stands.
 """
 
 import hashlib
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staytrail.evaluation.classes import MODEL
+from staytrail.evaluation.classes import MODEL, report_with_counts
 from staytrail.evaluation.curves import threshold_table
 from staytrail.features.datasets import CONVERSION, label_visitors
 from staytrail.features.queries import cart_completion_dataset
 from staytrail.features.splits import ShuffledClasses
 from staytrail.models import recipes, shapley, study
-from staytrail.models.publishing import has_model, load_model, train_and_publish
+from staytrail.models.publishing import RECIPE, load_model, train_and_publish
 from staytrail.models.recipes import Recipe
 from staytrail.models.saved import SavedModel
 from staytrail.models.training import holdout_scores, train
@@ -28,49 +30,49 @@ from staytrail.sources.folder import read_events, table_path
 from staytrail.sources.store import Snapshot, TableStore
 
 
-def train_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_conversion_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Train, evaluate and save the model that the daily job uses: boosted trees on oversampled visitors."""
-    return _predictions(spark, folder, recipes.PRODUCTION)
+    return _predictions(spark, folder, recipes.PRODUCTION, target)
 
 
-def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+def logistic_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A class-balanced logistic regression of conversion on all visitor features."""
-    return _predictions(spark, folder, recipes.LOGISTIC)
+    return _predictions(spark, folder, recipes.LOGISTIC, target)
 
 
-def logistic_reduced_model(spark: SparkSession, folder: str) -> DataFrame:
+def logistic_reduced_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The logistic regression without its collinear inputs: no page views and no first category."""
-    return _predictions(spark, folder, recipes.LOGISTIC_REDUCED)
+    return _predictions(spark, folder, recipes.LOGISTIC_REDUCED, target)
 
 
-def logistic_polynomial_model(spark: SparkSession, folder: str) -> DataFrame:
+def logistic_polynomial_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A logistic regression on all squares and pairwise products of the features, to catch interactions."""
-    return _predictions(spark, folder, recipes.LOGISTIC_POLYNOMIAL)
+    return _predictions(spark, folder, recipes.LOGISTIC_POLYNOMIAL, target)
 
 
-def neural_model(spark: SparkSession, folder: str) -> DataFrame:
+def neural_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A small neural network that predicts conversion."""
-    return _predictions(spark, folder, recipes.NEURAL)
+    return _predictions(spark, folder, recipes.NEURAL, target)
 
 
-def forest_weighted_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_weighted_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A class-balanced random forest that predicts conversion."""
-    return _predictions(spark, folder, recipes.FOREST_WEIGHTED)
+    return _predictions(spark, folder, recipes.FOREST_WEIGHTED, target)
 
 
-def forest_oversampled_model(spark: SparkSession, folder: str) -> DataFrame:
+def forest_oversampled_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A random forest on oversampled visitors that predicts conversion."""
-    return _predictions(spark, folder, recipes.FOREST_OVERSAMPLED)
+    return _predictions(spark, folder, recipes.FOREST_OVERSAMPLED, target)
 
 
-def boosted_weighted_model(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_weighted_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Boosted trees with a heavy weight on converters."""
-    return _predictions(spark, folder, recipes.BOOSTED_WEIGHTED)
+    return _predictions(spark, folder, recipes.BOOSTED_WEIGHTED, target)
 
 
-def cart_completion_model(spark: SparkSession, folder: str) -> DataFrame:
+def cart_completion_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Boosted trees that predict which of the visitors who chose a room go on to buy."""
-    return _predictions(spark, folder, recipes.CART_COMPLETION)
+    return _predictions(spark, folder, recipes.CART_COMPLETION, target)
 
 
 def compare_conversion_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +96,9 @@ def forest_importances(spark: SparkSession, folder: str, keep: int = 20) -> Data
     return stack_tables({it.name: study.strongest_features(it, "importance", keep) for it in forests}, MODEL)
 
 
-def shapley_values(spark: SparkSession, folder: str) -> DataFrame:
+def shapley_values(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Every hold-out score of the saved conversion model as a sum of feature contributions."""
-    return _explained(spark, folder, recipes.PRODUCTION)
+    return _explained(spark, folder, recipes.PRODUCTION, model)
 
 
 def shapley_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,57 +108,93 @@ def shapley_summary(spark: SparkSession, folder: str) -> DataFrame:
     return shapley.summarize(stack_tables(dict(explained), MODEL))
 
 
-def cart_shapley_values(spark: SparkSession, folder: str) -> DataFrame:
+def cart_shapley_values(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Why each hold-out visitor is predicted to buy or abandon, and which features matter most overall."""
-    return shapley.with_mean_sizes(_explained(spark, folder, recipes.CART_COMPLETION))
+    return shapley.with_mean_sizes(_explained(spark, folder, recipes.CART_COMPLETION, model))
 
 
-def conversion_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_model_metrics(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The saved conversion model's hold-out AUC, average precision, agreement and probability metrics."""
-    return _published(spark, folder, recipes.PRODUCTION).read("metrics")
+    return _published(spark, folder, recipes.PRODUCTION, model).read("metrics")
 
 
-def conversion_model_curves(spark: SparkSession, folder: str) -> DataFrame:
+def conversion_model_curves(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The saved conversion model's hold-out ROC and precision-recall curves, for choosing whom to approach."""
-    scores = _published(spark, folder, recipes.PRODUCTION).read("scores")
+    scores = _published(spark, folder, recipes.PRODUCTION, model).read("scores")
     return threshold_table(holdout_scores(scores, recipes.PRODUCTION.name, CONVERSION))
 
 
-def cart_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def cart_model_metrics(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """The cart completion model's hold-out AUC, average precision, agreement and probability metrics."""
-    return _published(spark, folder, recipes.CART_COMPLETION).read("metrics")
+    return _published(spark, folder, recipes.CART_COMPLETION, model).read("metrics")
 
 
-def conversion_model(spark: SparkSession, folder: str) -> SavedModel:
+def trained_model_reports(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """The hold-out per-class report and confusion matrix of all eight conversion models and the cart model."""
+    scores = _scores(spark, folder, [*recipes.CONVERSION_MODELS, recipes.CART_COMPLETION], models)
+    visitors = scores.groupBy(MODEL).agg(F.count("*").alias("visitors"))
+    report = report_with_counts(scores.filter(F.col("split") == "test"))
+    return report.join(visitors, MODEL).select(MODEL, "line", "visitors", *report.drop(MODEL, "line").columns)
+
+
+def trained_model_curves(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
+    """The hold-out ROC and precision-recall curves of the cart model, the weighted boosted trees and the network."""
+    scores = _scores(spark, folder, [recipes.CART_COMPLETION, recipes.BOOSTED_WEIGHTED, recipes.NEURAL], models)
+    points = threshold_table(scores.filter(F.col("split") == "test")).withColumnRenamed("recall", "tpr")
+    counts = "true_positives", "false_positives"
+    return points.select(MODEL, "threshold", *counts, "tpr", "fpr", "precision", "auc", "average_precision")
+
+
+def conversion_model(spark: SparkSession, folder: str, model: str | None = None) -> SavedModel:
     """The model that ``train_conversion_model`` saves for this input."""
-    return load_model(_published(spark, folder, recipes.PRODUCTION))
+    return load_model(_published(spark, folder, recipes.PRODUCTION, model))
 
 
 def _visitors(spark: SparkSession, folder: str) -> ShuffledClasses:
     return ShuffledClasses.of(label_visitors(read_events(spark, folder)), CONVERSION)
 
 
-def _store(spark: SparkSession, folder: str, recipe: Recipe) -> TableStore:
+def _store(spark: SparkSession, folder: str, recipe: Recipe, path: str | None = None) -> TableStore:
+    if path:
+        return TableStore(spark, path)
     tables = ["web_events", "hotel_hosts", "hotel_aliases"] if recipe is recipes.CART_COMPLETION else ["web_events"]
-    state = hashlib.sha256(" ".join(Files(spark).stamp(table_path(folder, name)) for name in tables).encode())
-    return TableStore(spark, f"{shared_folder(spark)}/{recipe.name}-{state.hexdigest()[:16]}")
+    inputs = [repr(recipe), *[Files(spark).stamp(table_path(folder, name)) for name in tables]]
+    state = hashlib.sha256(" ".join(inputs).encode()).hexdigest()[:16]
+    return TableStore(spark, f"{shared_folder(spark)}/{recipe.name}-{state}")
 
 
-def _predictions(spark: SparkSession, folder: str, recipe: Recipe) -> DataFrame:
+def _dataset(spark: SparkSession, folder: str, recipe: Recipe) -> ShuffledClasses:
     if recipe is recipes.CART_COMPLETION:
-        dataset = ShuffledClasses.of(cart_completion_dataset(spark, folder), PURCHASE)
-    else:
-        dataset = _visitors(spark, folder)
-    return train_and_publish(_store(spark, folder, recipe), dataset, recipe).predictions()
+        return ShuffledClasses.of(cart_completion_dataset(spark, folder), PURCHASE)
+    return _visitors(spark, folder)
+
 
+def _predictions(spark: SparkSession, folder: str, recipe: Recipe, target: str | None) -> DataFrame:
+    store = _store(spark, folder, recipe, target)
+    return train_and_publish(store, _dataset(spark, folder, recipe), recipe).predictions()
 
-def _published(spark: SparkSession, folder: str, recipe: Recipe) -> Snapshot:
-    store = _store(spark, folder, recipe)
-    if not has_model(store.current()):
-        _predictions(spark, folder, recipe)
+
+def _published(spark: SparkSession, folder: str, recipe: Recipe, path: str | None = None) -> Snapshot:
+    store = _store(spark, folder, recipe, path)
+    held = store.current().labels.get(RECIPE)
+    if held is None:
+        train_and_publish(store, _dataset(spark, folder, recipe), recipe)
+    elif held != recipe.name:
+        raise ValueError(f"{store.root} holds {held}, not {recipe.name}.")
     return store.current()
 
 
-def _explained(spark: SparkSession, folder: str, recipe: Recipe) -> DataFrame:
-    published = _published(spark, folder, recipe)
+def _scores(spark: SparkSession, folder: str, wanted: Sequence[Recipe], models: str | None) -> DataFrame:
+    """The scores of several models, which lie below ``models`` in a folder named after each."""
+
+    def of(recipe: Recipe) -> DataFrame:
+        scores = _published(spark, folder, recipe, models and f"{models}/{recipe.name}").read("scores")
+        label = F.col(PURCHASE if recipe is recipes.CART_COMPLETION else CONVERSION)
+        return scores.select(F.lit(recipe.name).alias(MODEL), label.alias(CONVERSION), "split", "score")
+
+    return reduce(DataFrame.unionByName, run_each(spark, of, wanted, at_once=len(wanted)))
+
+
+def _explained(spark: SparkSession, folder: str, recipe: Recipe, path: str | None = None) -> DataFrame:
+    published = _published(spark, folder, recipe, path)
     return shapley.explain(load_model(published), published.read("scores").filter(F.col("split") == "test"))

@@ -1,21 +1,13 @@
-"""The two doors between DataFrames and small Python values."""
+"""Small Python values as DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a summary that has to be small. Fails, rather than cutting it off, if it is not."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"There are more than {limit:,} {what}.")
-    return found
-
-
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(columns)

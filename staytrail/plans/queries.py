@@ -1,26 +1,33 @@
 """The batch jobs as ready-made queries over a folder of input tables.
 
 Each publishes to ``target``, or else to a new folder below ``spark.checkpoint.dir``, and returns what it reads back.
+Those that score load the conversion model from ``model``, and train it first only if there is none.
 """
 
+import re
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staytrail.defaults import AS_OF, CALENDAR_YEAR, FLAGSHIP_HOTEL
+from staytrail.defaults import AS_OF, BACKTEST_AS_OF, CALENDAR_YEAR, FLAGSHIP_HOTEL
+from staytrail.models.publishing import has_model
 from staytrail.models.queries import conversion_model
 from staytrail.names import FACT_TABLES
 from staytrail.operators.lineage import scratch_folder
-from staytrail.plans import exploration, intake, scoring, warehouse
+from staytrail.plans import backtest, exploration, intake, scoring, warehouse
 from staytrail.sources.folder import read_aliases, read_events, read_hosts, read_stored_tables
 from staytrail.sources.store import TableStore
 from staytrail.tables.bookings import combine_facts
 from staytrail.tables.cohorts import touched_visitors
-from staytrail.tables.parameters import all_parameter_columns, parameter_fill
+from staytrail.tables.parameters import parameter_column_groups, parameter_fill
 from staytrail.tables.users import user_table
 from staytrail.tables.validation import rule_counts
 
+# The table with a column per parameter key. Further groups of keys are numbered from 2.
+WIDE_EVENTS = "wide_events"
+
 
 def initial_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the user and fact tables of all visitors with a key event; one row per published user."""
@@ -28,28 +35,37 @@ def initial_load(spark: SparkSession, folder: str, target: str | None = None) ->
     return warehouse.visitor_overview(published.read_all())
 
 
-def daily_refresh(spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF, model: str | None = None
+) -> DataFrame:
     """Refresh and score the folder's stored tables; one row per published user, and none if nobody was touched."""
     events, hosts, stored = read_events(spark, folder), read_hosts(spark, folder), read_stored_tables(spark, folder)
     store = _store(spark, target)
-    published = warehouse.refresh(store, events, hosts, as_of, lambda: conversion_model(spark, folder), stored)
+    published = warehouse.refresh(store, events, hosts, as_of, lambda: conversion_model(spark, folder, model), stored)
     if published is None:
         return warehouse.scored_overview(stored).filter(F.lit(False))
     return warehouse.scored_overview(published.read_all())
 
 
-def load_then_refresh(spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def load_then_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF, model: str | None = None
+) -> DataFrame:
     """Load the tables if the target has none, then refresh and score them; one row per published user."""
     events, hosts = read_events(spark, folder), read_hosts(spark, folder)
     store = _store(spark, target)
-    published = warehouse.load_then_refresh(store, events, hosts, as_of, lambda: conversion_model(spark, folder))
+    published = warehouse.load_then_refresh(store, events, hosts, as_of, lambda: conversion_model(spark, folder, model))
     return warehouse.scored_overview(published.read_all())
 
 
 def upsert_users(spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Merge yesterday's key-event visitors, rebuilt from their whole history, into the stored user table."""
     stored = read_stored_tables(spark, folder, "users")["users"]
-    return _published(spark, target, "users", warehouse.merge_users(stored, read_events(spark, folder), as_of))
+    events = read_events(spark, folder)
+    touched = touched_visitors(events, as_of)
+    with _store(spark, target).publication() as draft:
+        draft.replace("users", warehouse.replace_visitors(stored, touched, user_table(touched.keep(events))))
+        draft.withdraw(scoring.PREDICTIONS)
+    return warehouse.with_origin(draft.read("users"), stored, touched)
 
 
 def refresh_facts(spark: SparkSession, folder: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -61,18 +77,29 @@ def refresh_facts(spark: SparkSession, folder: str, target: str | None = None, a
     return combine_facts(_store(spark, target).publish(merged).read_all())
 
 
-def score_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def score_users(spark: SparkSession, folder: str, target: str | None = None, model: str | None = None) -> DataFrame:
     """Score every stored user with the saved conversion model, and publish the prediction table."""
     users = read_stored_tables(spark, folder, "users")["users"]
-    return _published(spark, target, scoring.PREDICTIONS, scoring.predict(conversion_model(spark, folder), users))
+    predictions = scoring.predict(conversion_model(spark, folder, model), users)
+    return _published(spark, target, scoring.PREDICTIONS, predictions)
 
 
-def rank_prospects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def rank_prospects(spark: SparkSession, folder: str, target: str | None = None, model: str | None = None) -> DataFrame:
     """Publish the visitors who have not converted, likeliest to convert first."""
-    prospects = scoring.ranked_prospects(conversion_model(spark, folder), user_table(read_events(spark, folder)))
+    prospects = scoring.ranked_prospects(conversion_model(spark, folder, model), user_table(read_events(spark, folder)))
     return _published(spark, target, scoring.PROSPECTS, prospects)
 
 
+def backtest_saved_model(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = BACKTEST_AS_OF, model: str | None = None
+) -> DataFrame:
+    """Rank the prospects of a past date with the model of that date, and publish who has converted since."""
+    events, models = read_events(spark, folder), _store(spark, model)
+    if not has_model(models.current()):
+        backtest.train_as_of(models, events, as_of)
+    return _published(spark, target, backtest.BACKTEST, backtest.backtest(models.current(), events, as_of))
+
+
 def land_event_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Copy the raw log into a folder per day, so that daily jobs can read single days; one row per day."""
     return intake.landed_days(intake.land_events(_store(spark, target), read_events(spark, folder, verify=True)))
@@ -86,7 +113,13 @@ def validate_events(spark: SparkSession, folder: str, target: str | None = None,
 
 def widen_all_event_params(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the log with a column for every parameter key in it; how full each of those columns is."""
-    return parameter_fill(_published(spark, target, "wide_events", all_parameter_columns(read_events(spark, folder))))
+    first, *further = parameter_column_groups(read_events(spark, folder))
+    groups = {WIDE_EVENTS: first, **{f"{WIDE_EVENTS}_{number}": group for number, group in enumerate(further, 2)}}
+    with _store(spark, target).publication() as draft:
+        for earlier in [name for name in draft.tables if re.fullmatch(rf"{WIDE_EVENTS}_\d+", name)]:
+            draft.withdraw(earlier)
+        draft.replace_all(groups)
+    return reduce(DataFrame.union, [parameter_fill(draft.read(name)) for name in groups])
 
 
 def exploration_report(

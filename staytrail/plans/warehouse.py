@@ -2,6 +2,7 @@
 
 A refresh replaces all rows of the visitors who had a key event on the day before, rebuilt from their whole history.
 Replacing instead of appending makes it repeatable, and publishing all tables in one step makes it safe to interrupt.
+Predictions describe one version of the users, so a version that replaces users without scoring them has none.
 """
 
 import logging
@@ -43,6 +44,7 @@ def initial_load(store: TableStore, events: DataFrame, hosts: Dictionary, as_of:
     users = user_table(key_event_visitors(events).keep(events))
     with store.publication() as draft:
         draft.labels["as_of"] = as_of and as_of.isoformat()
+        draft.withdraw(PREDICTIONS)
         # Every fact is a key event, so the facts need no join to keep them within the cohort.
         draft.replace_all({"users": _stamped(users, as_of) if as_of else users, **fact_tables(events, hosts)})
     return draft
@@ -70,6 +72,7 @@ def refresh(
         users = _stamped(user_table(history), as_of).select(*stored["users"].columns)
         rebuilt = {"users": users, **fact_tables(history, hosts)}
         draft.replace_all({name: replace_visitors(stored[name], touched, rows) for name, rows in rebuilt.items()})
+        draft.withdraw(PREDICTIONS)
         if model:
             draft.replace(PREDICTIONS, predict(model(), draft.read("users")))
         draft.labels["as_of"] = as_of.isoformat()
@@ -83,9 +86,9 @@ def load_then_refresh(
     published = store.current()
     if "users" not in published:
         published = initial_load(store, events, hosts)
-    last_run = _last_run(published)
-    if last_run and (as_of - last_run).days > 1:
-        log.warning("The tables are as of %s. This refresh skips the days in between; a catch-up would not", last_run)
+    previous = last_run(published)
+    if previous and (as_of - previous).days > 1:
+        log.warning("The tables are as of %s. This refresh skips the days in between; a catch-up would not", previous)
     return refresh(store, events, hosts, as_of, model) or published
 
 
@@ -96,7 +99,7 @@ def catch_up(
 
     After a failure the same call resumes at the first unfinished day.
     """
-    day = _last_run(store.current())
+    day = last_run(store.current())
     if day is None:
         raise LookupError(f"{store.root} has no dated load or refresh to continue from.")
     while day < through:
@@ -115,12 +118,11 @@ def replace_visitors(stored: DataFrame, visitors: KeyedTable, rebuilt: DataFrame
     return visitors.remove(stored).unionByName(rebuilt)
 
 
-def merge_users(stored: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
-    """The refreshed user table, with each row's ``origin``: ``kept``, ``replaced`` or ``added``."""
-    touched = touched_visitors(events, as_of)
+def with_origin(users: DataFrame, stored: DataFrame, touched: KeyedTable) -> DataFrame:
+    """The refreshed ``users`` with each row's ``origin``: ``kept`` or ``replaced`` from ``stored``, or ``added``."""
     replaced = touched.keep(stored).select(USER, F.lit("replaced").alias("origin"))
-    rebuilt = user_table(touched.keep(events)).join(replaced, USER, "left").fillna("added", ["origin"])
-    return replace_visitors(stored.withColumn("origin", F.lit("kept")), touched, rebuilt)
+    origins = materialize(touched.table.join(replaced, USER, "left").fillna("added", ["origin"]))
+    return KeyedTable(origins, [USER]).attach(users).fillna("kept", ["origin"])
 
 
 def visitor_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -148,7 +150,8 @@ def scored_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     return overview.join(tables[PREDICTIONS].select(USER, *scores), USER, "left")
 
 
-def _last_run(published: Snapshot) -> date | None:
+def last_run(published: Snapshot) -> date | None:
+    """The as-of date of the newest load or refresh, if it had one."""
     noted = published.labels.get("as_of")
     return date.fromisoformat(noted) if noted else None
 

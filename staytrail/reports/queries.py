@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staytrail.defaults import CALENDAR_YEAR, FLAGSHIP_HOTEL
-from staytrail.features.datasets import first_room_choices
-from staytrail.names import CART, CONVERSION_EVENTS, FACT_TABLES, NO_AVAILABILITY, PURCHASE
+from staytrail.features.datasets import CONVERSION, first_room_choices
+from staytrail.names import CART, CONVERSION_EVENTS, FACT_TABLES, NO_AVAILABILITY, PURCHASE, REFUND
+from staytrail.operators.profile import profile_columns
+from staytrail.operators.unions import stack_tables
 from staytrail.reports import audience, funnel, hotels, seasonality
 from staytrail.sources.folder import read_aliases, read_events, read_hosts
-from staytrail.tables.bookings import booking_facts
+from staytrail.tables.bookings import booking_facts, fact_table
+from staytrail.tables.events import identified
 from staytrail.tables.hotels import merge_aliases
-from staytrail.tables.users import user_table
+from staytrail.tables.parameters import widened_profile
+from staytrail.tables.users import converted, user_table
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +22,18 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audience.log_profile(events, user_table(events))
 
 
+def study_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, column types and non-null counts of the carts, the labelled users and the refunds with their parameters."""
+    events = read_events(spark, folder)
+    labelled = user_table(events).withColumn(CONVERSION, converted().cast("int")).drop("city", PURCHASE, CART)
+    profiles = {
+        "carts": profile_columns(fact_table(booking_facts(events, read_hosts(spark, folder), [CART]), CART)),
+        "labelled_users": profile_columns(labelled),
+        "refunds": widened_profile(identified(events, REFUND)),
+    }
+    return stack_tables(profiles, "table_name")
+
+
 def events_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Events for the ten busiest countries and all others together."""
     return audience.events_by_country(read_events(spark, folder))

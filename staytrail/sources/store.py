@@ -49,10 +49,11 @@ class Snapshot:
         """The folders that make up a table, relative to the table's own."""
         return self.tables[name]["folders"] if name in self else []
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, folders: slice = slice(None)) -> DataFrame:
+        """The table, or only some of its ``folders``, of which the oldest comes first."""
         if name not in self:
             raise LookupError(f"No table {name!r} is published in {self.store.root}.")
-        return self._read(name, self.folders(name))
+        return self._read(name, self.folders(name)[folders])
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.tables}
@@ -77,6 +78,10 @@ class Draft(Snapshot):
         """Replace several tables, writing them side by side."""
         run_each(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def withdraw(self, name: str) -> None:
+        """Leave a table out of this version, if it is there. Its files stay where they are."""
+        self.tables.pop(name, None)
+
     def append(self, name: str, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Add ``rows`` to the table. When its newest folders are due to be merged, ``condense`` may shrink them."""
         appends = self.tables[name]["appends"] + 1 if name in self else 1

@@ -12,7 +12,6 @@ from staytrail.functions.text import slot_text, url_host
 from staytrail.names import USER
 from staytrail.operators.lineage import materialize, with_columns_once
 from staytrail.operators.profile import profile_columns
-from staytrail.operators.summaries import collect_bounded
 from staytrail.tables.events import event_ts_us, seconds_since_first_touch
 
 # The parameter key behind each booking column.
@@ -27,8 +26,8 @@ BOOKING_PARAMETERS = {
 # The event's own columns. A parameter of the same name gives way to them.
 EVENT_COLUMNS = (USER, "event_name", "event_date", "items", "seconds_since_first_touch")
 
-# The widest table that is still practical to plan and store. A log with more keys needs ``parameter_rows``.
-MAX_KEY_COLUMNS = 5_000
+# How many key columns one table takes. Far wider ones are slow to plan and need much memory to write.
+KEYS_PER_GROUP = 500
 
 
 @built_once
@@ -59,27 +58,53 @@ def booking_parameter_columns(events: DataFrame) -> DataFrame:
     )
 
 
-def all_parameter_columns(events: DataFrame, max_keys: int = MAX_KEY_COLUMNS) -> DataFrame:
-    """Every event with a column of slots for each key that occurs anywhere in the log.
+def parameter_column_groups(events: DataFrame, keys_per_group: int = KEYS_PER_GROUP) -> list[DataFrame]:
+    """Every event with a column of slots for each key that occurs anywhere in the log, however many there are.
 
-    Keys may differ only in case or hold any character, so columns are numbered and each carries its key as the
-    metadata entry ``param_key``.
+    Each group of keys is a table with the event's own columns and a ``row_id`` that joins it to the others. Keys may
+    differ only in case or hold any character, so columns are numbered and each carries its key as the metadata entry
+    ``param_key``.
     """
-    own = [seconds_since_first_touch() if name == "seconds_since_first_touch" else name for name in EVENT_COLUMNS]
-    parsed = materialize(events.select(*own, parameters().alias("parameters")))
-    found = parsed.select(F.explode(F.map_keys("parameters")).alias("key")).filter(~F.col("key").isin(*EVENT_COLUMNS))
-    keys = sorted(row["key"] for row in collect_bounded(found.distinct(), max_keys, "parameter keys"))
-    return parsed.select(*EVENT_COLUMNS, *[_key_column(number, key) for number, key in enumerate(keys)])
+    found = events.select(F.explode_outer(F.map_keys(parameters())).alias("key")).distinct()
+    keys = sorted(row["key"] for row in found.filter(~F.col("key").isin(*EVENT_COLUMNS)).collect())
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    parsed = events.select(*_own_columns(), parameters().alias("parameters"), row_id)
+    parsed = materialize(parsed) if len(keys) > keys_per_group else parsed
+    firsts = range(0, max(1, len(keys)), keys_per_group)
+    return [_with_key_columns(parsed, keys[first : first + keys_per_group], first) for first in firsts]
+
+
+def widened_profile(events: DataFrame) -> DataFrame:
+    """The ``profile_columns`` of the events with a column per key, named as in the log, without building that table."""
+    own = materialize(profile_columns(events.select(*_own_columns())))
+    filled = (
+        events.select(F.explode(parameters()).alias("column_name", "slots"))
+        .filter(~F.col("column_name").isin(*EVENT_COLUMNS))
+        .groupBy("column_name")
+        .agg(F.count_if(F.size("slots") > 0).alias("non_null_count"))
+    )
+    same_for_all = {"data_type": F.lit("array<string>"), "row_count": F.lit(own.first()["row_count"])}
+    return own.unionByName(filled.withColumns(same_for_all))
+
+
+def _own_columns() -> list[Column | str]:
+    return [seconds_since_first_touch() if name == "seconds_since_first_touch" else name for name in EVENT_COLUMNS]
 
 
-def _key_column(number: int, key: str) -> Column:
-    slots = F.try_element_at("parameters", F.lit(key))
-    name = f"param_{number}_{re.sub('[^0-9A-Za-z]+', '_', key)}"
-    return F.when(F.size(slots) > 0, slots).alias(name, metadata={"param_key": key})
+def _with_key_columns(parsed: DataFrame, keys: list[str], first_number: int) -> DataFrame:
+    names = [f"param_{number}_{re.sub('[^0-9A-Za-z]+', '_', key)}" for number, key in enumerate(keys, first_number)]
+    # As SQL text a column takes one call into the JVM instead of dozens. Hexadecimal needs no escaping.
+    slots = [f"try_element_at(filled, CAST(X'{key.encode().hex()}' AS STRING))" for key in keys]
+    filled = with_columns_once(parsed, filled=F.map_filter("parameters", lambda _, values: F.size(values) > 0))
+    wide = filled.selectExpr(*EVENT_COLUMNS, "row_id", *map(" AS ".join, zip(slots, names, strict=True)))
+    schema = wide.schema
+    for name, key in zip(names, keys, strict=True):
+        schema[name].metadata = {"param_key": key}
+    return wide.to(schema)
 
 
 def parameter_fill(wide: DataFrame) -> DataFrame:
-    """How many rows of an ``all_parameter_columns`` table have a value for each key."""
+    """How many rows of one of the ``parameter_column_groups`` have a value for each key."""
     keys = {field.name: field.metadata["param_key"] for field in wide.schema if "param_key" in field.metadata}
     return (
         profile_columns(wide.select(USER, *keys))

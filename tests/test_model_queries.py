@@ -1,15 +1,18 @@
 """From raw events to scores and explanations, with ensembles of two trees."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from staytrail.models import queries, recipes
 from staytrail.models.learners import BoostedTrees
-from staytrail.plans.queries import daily_refresh, score_users
+from staytrail.plans import backtest
+from staytrail.plans.queries import backtest_saved_model, daily_refresh, load_then_refresh, rank_prospects, score_users
 from staytrail.sources.folder import read_stored_tables
-from tests.builders import event, write_folder
+from tests.builders import event, micros, write_folder
 from tests.checks import auc, rows_of, to_pandas
 
 
@@ -28,6 +31,46 @@ def test_the_model_is_trained_if_absent_and_loaded_from_then_on(spark, awkward_f
     assert (last_point.flagged, last_point.recall, last_point.auc) == pytest.approx((metrics.visitors, 1, metrics.auc))
 
 
+def test_every_job_of_a_later_session_uses_the_model_at_a_given_path(spark, awkward_folder, tmp_path, monkeypatch):
+    def by_visitor(rows):
+        return to_pandas(rows).set_index("user_pseudo_id")
+
+    trained = by_visitor(queries.train_conversion_model(spark, awkward_folder, str(tmp_path))).conversion_probability
+    monkeypatch.setattr(queries, "train_and_publish", pytest.fail)
+    monkeypatch.setattr(queries, "shared_folder", pytest.fail)
+    later = spark.newSession()
+    for job in (load_then_refresh, rank_prospects):
+        scores = by_visitor(job(later, awkward_folder, model=str(tmp_path))).conversion_probability
+        assert len(scores) > 0 and scores.equals(trained[scores.index])
+    explained = by_visitor(queries.shapley_values(later, awkward_folder, str(tmp_path))).groupby("user_pseudo_id")
+    log_odds = explained.contribution.sum() + explained.base_value.first()
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), trained[log_odds.index])
+    with pytest.raises(ValueError, match="not cart_completion_model"):
+        queries.cart_model_metrics(later, awkward_folder, str(tmp_path))
+
+
+def test_a_backtest_ranks_by_the_past_and_counts_the_future(spark, awkward_folder, tmp_path, monkeypatch):
+    model = str(tmp_path / "model")
+    found = to_pandas(backtest_saved_model(spark, awkward_folder, model=model)).set_index("user_pseudo_id").sort_index()
+    log = pd.read_parquet(f"{awkward_folder}/web_events.parquet", dtype_backend="pyarrow")
+    is_later = (log.event_timestamp >= micros("2025-04-01")).fillna(False)
+    assert set(found.index) == set(log.user_pseudo_id[~is_later].dropna())
+    converters = log.user_pseudo_id[is_later & log.event_name.isin(["purchase", "add_to_cart"])].dropna()
+    assert (found.converted_later == found.index.isin(converters)).all() and found.converted_later.any()
+    prospects = found[found.conversion == 0].sort_values("conversion_probability", ascending=False, kind="stable")
+    assert list(prospects.prospect_rank) == list(range(1, len(prospects) + 1))
+    assert list(prospects.converters_reached) == list(prospects.converted_later.cumsum())
+    assert found[found.conversion == 1][["prospect_rank", "converters_reached"]].isna().all(axis=None)
+
+    log[~is_later].to_parquet(tmp_path / "web_events.parquet", index=False)
+    unchanged = ("user_pseudo_id", "split", "conversion_probability", "prospect_rank")
+    without_future = rows_of(backtest_saved_model(spark, str(tmp_path)), *unchanged)
+    monkeypatch.setattr(backtest, "train_and_publish", pytest.fail)
+    assert rows_of(backtest_saved_model(spark, awkward_folder, model=model), *unchanged) == without_future
+    with pytest.raises(ValueError, match="not trained as of"):
+        backtest_saved_model(spark, awkward_folder, as_of=date(2025, 3, 1), model=model)
+
+
 def test_a_changed_log_does_not_get_the_earlier_model(spark, tmp_path):
     def model_folder(events):
         return queries._store(spark, write_folder(tmp_path, {"web_events": events}), recipes.PRODUCTION).root

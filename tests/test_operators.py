@@ -16,8 +16,9 @@ from staytrail.operators.lineage import shared_folder, with_columns_once
 from staytrail.operators.ordering import number_rows, running_totals
 from staytrail.operators.profile import profile_values
 from staytrail.operators.quantiles import approximate_quartiles, distribution
-from staytrail.operators.summaries import collect_bounded, summary_frame
-from tests.checks import physical_plan, rows_of
+from staytrail.operators.sieve import Sieve
+from staytrail.operators.summaries import summary_frame
+from tests.checks import physical_plan, plan_total, rows_of
 
 
 @pytest.fixture
@@ -152,29 +153,49 @@ def test_a_filter_does_not_repeat_a_costly_column(spark):
     assert physical_plan(rows.filter("digest > 'a' OR digest < '5'")).count("sha1") == 1
 
 
-def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        collect_bounded(spark.range(4), 3, "rows")
-
-
 def test_intermediate_results_go_below_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "staytrail-") in shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
 @pytest.mark.parametrize(
-    ("master", "configured", "expected"),
-    [("yarn", "hdfs:///shared", "hdfs:///shared"), ("local[2]", None, "staytrail-"), ("yarn", None, None)],
+    ("master", "configured", "warehouse", "expected"),
+    [
+        ("yarn", "hdfs:///shared", "file:/warehouse", "hdfs:///shared"),
+        ("yarn", None, "hdfs:///warehouse", "hdfs:///warehouse/_checkpoints"),
+        ("local[2]", None, "file:/warehouse", "file:/warehouse/_checkpoints"),
+        ("yarn", None, "file:/warehouse", None),
+    ],
 )
-def test_only_a_local_session_may_do_without_a_shared_folder(master, configured, expected):
-    session = Mock(**{"sparkContext.master": master, "conf.get.return_value": configured})
+def test_only_a_local_session_may_do_without_a_shared_folder(master, configured, warehouse, expected):
+    settings = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": warehouse}
+    session = Mock(**{"sparkContext.master": master, "conf": settings})
     session.sparkContext.getCheckpointDir.return_value = None
     if expected is None:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session)
     else:
         shared_folder(session)
-        assert expected in session.sparkContext.setCheckpointDir.call_args.args[0]
+        assert session.sparkContext.setCheckpointDir.call_args.args == (expected,)
+
+
+def test_a_sieve_passes_every_key_and_stays_bounded_when_it_overflows(spark):
+    keys, rows = spark.range(0, 20_000, 10), spark.range(20_000)
+    assert 2000 <= Sieve(keys, ["id"]).passing(rows).count() < 2010
+    small = Sieve(keys, ["id"], cell_bits=7)
+    assert small.passing(keys).count() == 2000
+    assert small.passing(rows).count() + small.failing(rows).count() == 20_000
+
+
+def test_without_broadcasts_rows_are_sifted_before_they_are_shuffled(spark, many_partitions):
+    rows = spark.range(100_000).select((F.col("id") % 1000).alias("key"), "id")
+    kept = KeyedTable(spark.range(5).toDF("key"), ["key"]).keep(rows)
+    assert len(kept.collect()) == 500
+    assert 500 <= plan_total(kept, "Exchange", "shuffleRecordsWritten") < 600
+
+
+def test_keys_of_different_types_still_meet_without_broadcasts(spark, many_partitions):
+    table = KeyedTable(spark.range(5).select(F.col("id").cast("int")), ["id"])
+    assert (table.keep(spark.range(9)).count(), table.remove(spark.range(9)).count()) == (5, 4)
 
 
 def test_side_by_side_actions_keep_their_order_and_raise(spark):

@@ -3,9 +3,22 @@
 from datetime import date
 
 from staytrail import schemas
+from staytrail.plans.queries import widen_all_event_params
+from staytrail.sources.store import TableStore
 from staytrail.tables import bookings, cohorts, events, parameters, queries
 from staytrail.tables.users import user_table
-from tests.builders import awkward_events, dictionary, event, event_log, items, params, record, room, search
+from tests.builders import (
+    awkward_events,
+    dictionary,
+    event,
+    event_log,
+    items,
+    params,
+    record,
+    room,
+    search,
+    write_folder,
+)
 from tests.checks import physical_plan, rows_of
 
 
@@ -87,11 +100,22 @@ def test_each_kind_of_fact_reads_its_stay_in_its_own_way(spark):
 
 def test_keys_that_differ_only_in_case_get_their_own_columns(spark):
     first = params(("a.b", ["1", None, "2"]), ("A.B", [None]), ("items", ["clash"]))
-    wide = parameters.all_parameter_columns(event_log(spark, [event(event_params=first), event(event_params=None)]))
-    assert rows_of(wide.drop(*parameters.EVENT_COLUMNS)) == [(None, None), (None, ["1", "2"])]
+    log = event_log(spark, [event(event_params=first), event(event_params=None)])
+    (wide,) = parameters.parameter_column_groups(log)
+    assert rows_of(wide.drop("row_id", *parameters.EVENT_COLUMNS)) == [(None, None), (None, ["1", "2"])]
     assert rows_of(parameters.parameter_fill(wide)) == [("A.B", 0, 2), ("a.b", 1, 2)]
 
 
+def test_thousands_of_keys_are_all_written_in_groups_that_join(spark, tmp_path):
+    keys = [f"key {number}" for number in range(6000)]
+    log = [event(event_params=params(**dict.fromkeys(keys[start::60], "x"))) for start in range(60)]
+    folder, target = write_folder(tmp_path, {"web_events": log}), str(tmp_path / "target")
+    assert rows_of(widen_all_event_params(spark, folder, target)) == sorted([(key, 1, 60) for key in keys], key=repr)
+    groups = TableStore(spark, target).current().read_all()
+    assert len(groups) == 12
+    assert groups["wide_events"].select("row_id").join(groups["wide_events_12"], "row_id").count() == 60
+
+
 def test_yesterday_includes_its_first_midnight_only(spark):
     moments = ["2025-04-29 23:59:59", "2025-04-30 00:00", "2025-05-01 00:00", None]
     log = event_log(spark, [event(str(moment), at=moment) for moment in moments])

@@ -1,10 +1,12 @@
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from staytrail.plans import scoring, warehouse
+from staytrail.plans import queries, scoring, warehouse
 from staytrail.schemas import STORED_TABLES
+from staytrail.sources.folder import read_events, read_hosts
 from staytrail.sources.store import TableStore
 from staytrail.tables.users import user_table
 from tests.builders import dictionary, event, event_log, record, search
@@ -104,3 +106,19 @@ def test_prospects_are_the_others_ranked_by_probability_then_id(spark, model):
     prospects = scoring.ranked_prospects(model, user_table(event_log(spark, log)))
     ranked = rows_of(prospects, "prospect_rank", "user_pseudo_id", "conversion_prediction")
     assert ranked == [(1, "busy", 1), (2, "a", 0), (3, "b", 0)]
+
+
+def test_predictions_do_not_outlive_the_users_that_they_describe(store, log, hosts, model):
+    for replace_users in (warehouse.initial_load, partial(warehouse.refresh, as_of=APRIL_30)):
+        assert scoring.PREDICTIONS in warehouse.load_then_refresh(store, log, hosts, MAY_1, lambda: model)
+        replace_users(store, log, hosts)
+        assert set(store.current().tables) == set(STORED_TABLES)
+
+
+def test_a_refresh_can_follow_the_separate_upserts(spark, store, awkward_folder):
+    merged = queries.upsert_users(spark, awkward_folder, store.root)
+    queries.refresh_facts(spark, awkward_folder, store.root)
+    assert store.read("users").columns == STORED_TABLES["users"].names
+    events, hosts = read_events(spark, awkward_folder), read_hosts(spark, awkward_folder)
+    refreshed = warehouse.load_then_refresh(store, events, hosts, MAY_1)
+    assert rows_of(refreshed.read("users")) == rows_of(merged.drop("origin"))
