@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staytrail.names import NO_AVAILABILITY
 from staytrail.operators.concurrency import run_each
+from staytrail.operators.intervals import count_covered_days
 from staytrail.operators.joins import Dictionary
 from staytrail.operators.lineage import materialize
 from staytrail.reports.funnel import funnel_by_day
 from staytrail.sources.store import Draft, TableStore
 from staytrail.streaming.sinks import UNTIL_CAUGHT_UP, UpsertTable, start_stream
 from staytrail.tables.bookings import booking_facts, split_facts
+from staytrail.tables.events import identified
 from staytrail.tables.hotels import merge_aliases, name_unknown_hotel
 
 DAILY_FUNNEL = UpsertTable("daily_funnel", ("event_day",))
@@ -46,13 +48,18 @@ def update_unmet_demand(
     aliases: Dictionary,
     trigger: Mapping[str, object] = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep ``UNMET_DEMAND``, the failed searches per hotel and stay day, current, so sold-out dates show at once."""
-    searches = name_unknown_hotel(merge_aliases(booking_facts(events, hosts, [NO_AVAILABILITY]), aliases))
-    counts = (
-        searches.filter(F.col("check_in") <= F.col("check_out"))
-        .withColumn("stay_day", F.explode(F.sequence("check_in", "check_out")))
-        .filter(~F.col("stay_day").eqNullSafe(F.col("event_date")))
-        .groupBy(*UNMET_DEMAND.keys)
-        .agg(F.count("*").alias("failed_searches"))
-    )
-    return start_stream(counts, store, UNMET_DEMAND.name, UNMET_DEMAND.upsert, trigger)
+    """Keep ``UNMET_DEMAND``, the failed searches per hotel and stay day, current, so sold-out dates show at once.
+
+    The stream has no state. Each batch is reduced to counts per day, which are added to the published totals.
+    """
+    hotel, day = UNMET_DEMAND.keys
+
+    def write(batch: DataFrame, draft: Draft) -> None:
+        searches = name_unknown_hotel(merge_aliases(booking_facts(batch, hosts, [NO_AVAILABILITY]), aliases))
+        counts = count_covered_days(searches, [hotel], F.col("check_in"), F.col("check_out"), F.col("event_date"))
+        counts = materialize(counts.toDF(hotel, day, "failed_searches"))
+        if UNMET_DEMAND.name in draft:
+            counts = counts.unionByName(UNMET_DEMAND.look_up(draft, counts))
+        UNMET_DEMAND.upsert(counts.groupBy(hotel, day).agg(F.sum("failed_searches").alias("failed_searches")), draft)
+
+    return start_stream(identified(events, NO_AVAILABILITY), store, UNMET_DEMAND.name, write, trigger)

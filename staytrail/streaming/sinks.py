@@ -3,10 +3,11 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staytrail.operators.joins import KeyedTable
 from staytrail.sources.store import Draft, Snapshot, TableStore
 
 # Work off what has arrived and stop. Pass a trigger such as {"processingTime": "1 minute"} to keep running.
@@ -57,7 +58,24 @@ class UpsertTable:
         draft.append(self.name, rows.withColumn("version", F.lit(draft.version)), self._newest)
 
     def read(self, published: Snapshot) -> DataFrame:
-        return self._newest(published.read(self.name)).drop("version")
+        """The current rows. The oldest folder, which holds the bulk, has one row per key and is not shuffled."""
+        oldest, later = published.read(self.name, slice(1)), published.read(self.name, slice(1, None))
+        if len(published.folders(self.name)) == 1:
+            return oldest.drop("version")
+        unchanged = self._key_set(later).remove(oldest.select("*", self._key())).drop("_key")
+        return unchanged.union(self._newest(later)).drop("version")
+
+    def look_up(self, published: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys of ``wanted``, which should be stored or materialized."""
+        versions = self._key_set(wanted).keep(published.read(self.name).select("*", self._key()))
+        return self._newest(versions).drop("_key", "version")
+
+    def _key(self) -> Column:
+        # Inside a struct, a null key equals itself.
+        return F.struct(*self.keys).alias("_key")
+
+    def _key_set(self, rows: DataFrame) -> KeyedTable:
+        return KeyedTable(rows.select(self._key()).distinct(), ["_key"])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

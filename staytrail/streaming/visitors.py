@@ -1,8 +1,8 @@
 """The user table, its scores and the daily refresh's work list from a stream of raw events.
 
 A visitor's history is kept as the tallies of ``staytrail.tables.users``. They are reduced before any shuffle and add
-up across batches, whereas per-key stream state would send all events of a busy visitor through one task. The price is
-one scan of the stored tallies per batch; only those of the batch's visitors are aggregated.
+up across batches, whereas per-key stream state would send all events of a busy visitor through one task. They are
+stored in the order of a hash of the visitor, so a batch reads only the files and pages that can hold its own visitors.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,6 +28,8 @@ LIVE_USERS = UpsertTable("live_users", (USER,))
 LIVE_PREDICTIONS = UpsertTable("live_predictions", (USER,))
 TOUCHED_USERS = "touched_users"
 
+_BUCKETS = 4096
+
 
 def update_users(
     events: DataFrame, store: TableStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
@@ -56,20 +58,43 @@ def update_scores(
 def append_touched_users(
     events: DataFrame, store: TableStore, trigger: Mapping[str, object] = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append to ``TOUCHED_USERS`` each new pair of day and key-event visitor, with the refresh that is due for it."""
-    pairs = (
-        identified(events, *KEY_EVENTS)
-        .filter(F.isnotnull("event_timestamp"))
-        .select(utc_day(F.col("event_timestamp")).alias("event_day"), USER)
-        .dropDuplicates()
-        .withColumn("as_of", F.date_add("event_day", 1))
-    )
-    return start_stream(pairs, store, TOUCHED_USERS, lambda batch, draft: draft.append(TOUCHED_USERS, batch), trigger)
+    """Append to ``TOUCHED_USERS`` each new pair of day and key-event visitor, with the refresh that is due for it.
+
+    The stream has no state. A batch is reduced to its distinct pairs and compared with the stored ones of its own days.
+    """
+
+    def write(batch: DataFrame, draft: Draft) -> None:
+        pairs = materialize(batch.distinct())
+        if TOUCHED_USERS in draft:
+            pairs = pairs.join(_part_for(draft.read(TOUCHED_USERS), pairs, "event_day"), pairs.columns, "left_anti")
+        due = pairs.withColumn("as_of", F.date_add("event_day", 1))
+        draft.append(TOUCHED_USERS, _laid_out(due, "event_day"), lambda merged: _laid_out(merged, "event_day"))
+
+    timed = identified(events, *KEY_EVENTS).filter(F.isnotnull("event_timestamp"))
+    days = timed.select(utc_day(F.col("event_timestamp")).alias("event_day"), USER)
+    return start_stream(days, store, TOUCHED_USERS, write, trigger)
 
 
 def _changed_visitors(batch: DataFrame, draft: Draft, table: str, traits: Sequence[str]) -> DataFrame:
     """Add a batch to the stored tallies, and roll up the visitors that it has events of."""
-    new = materialize(tally_events(batch, traits))
-    draft.append(table, new, merge_tallies)
-    changed = KeyedTable(new.select(USER).distinct(), [USER])
-    return roll_up(merge_tallies(changed.keep(draft.read(table))), traits)
+
+    def in_buckets(tallies: DataFrame) -> DataFrame:
+        return _laid_out(tallies.withColumn("bucket", F.pmod(F.xxhash64(USER), _BUCKETS).cast("int")), "bucket")
+
+    new = materialize(in_buckets(tally_events(batch, traits)))
+    draft.append(table, new, lambda merged: in_buckets(merge_tallies(merged.drop("bucket"))))
+    nearby = _part_for(draft.read(table), new, "bucket").drop("bucket")
+    return roll_up(merge_tallies(KeyedTable(new.select(USER).distinct(), [USER]).keep(nearby)), traits)
+
+
+def _laid_out(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in the order of a column, so that each file and page of theirs covers only a narrow range of it."""
+    return rows.repartitionByRange(column).sortWithinPartitions(column)
+
+
+def _part_for(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows with the days or buckets of the batch. As constants, these let the scan skip all other pages."""
+    values = batch.select(F.col(column).cast("string")).distinct().collect()
+    kind = batch.schema[column].dataType.simpleString()
+    listed = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in values)
+    return stored.filter(f"{column} IN ({listed})" if values else "false")

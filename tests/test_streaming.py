@@ -17,8 +17,8 @@ from staytrail.tables.bookings import booking_facts, combine_facts
 from staytrail.tables.cohorts import touched_visitors
 from staytrail.tables.hotels import merge_aliases
 from staytrail.tables.users import user_table
-from tests.builders import arrow_table, awkward_events, dictionary, event_log, search
-from tests.checks import rows_of
+from tests.builders import arrow_table, awkward_events, dictionary, event, event_log, search
+from tests.checks import plan_total, rows_of
 
 EVENTS = [*awkward_events(), *[search(hotel=hotel, event_date="20250311") for hotel in ["Old", "New", None] * 4]]
 
@@ -94,3 +94,25 @@ def test_touched_users(run, log):
     for as_of in days:
         due = pairs.filter(pairs.as_of == as_of)
         assert rows_of(due, "user_pseudo_id") == rows_of(touched_visitors(log, as_of).table)
+
+
+@pytest.mark.parametrize("start", [visitors.update_users, visitors.append_touched_users])
+def test_a_small_batch_reads_only_part_of_what_is_stored(spark, store, tmp_path, monkeypatch, many_partitions, start):
+    shares, part_for = [], visitors._part_for
+
+    def measured(stored, batch, column):
+        part = part_for(stored, batch, column)
+        part.collect()
+        shares.append(plan_total(part, "Scan", "numOutputRows") / stored.count())
+        return part
+
+    monkeypatch.setattr(visitors, "_part_for", measured)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    many = [event(f"visitor {number}", "refund", f"2025-03-{1 + number % 28:02d} 10:00") for number in range(1400)]
+    for name, events in (("many", many), ("one", many[:1])):
+        pq.write_table(arrow_table(events), inbox / f"{name}.parquet")
+        stream = start(stream_events(spark, str(inbox)), store)
+        stream.awaitTermination()
+    assert 0 < shares[-1] < 0.3
+    assert not stream.lastProgress["stateOperators"]
