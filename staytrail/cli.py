@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from importlib import import_module
 from pathlib import Path
@@ -72,7 +72,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the user and fact tables from the log as it stood on the as-of date, in place of any earlier ones."""
-    events, hosts = _events(spark, args), read_hosts(spark, args.source)
+    events, hosts = _key_event_history(spark, args), read_hosts(spark, args.source)
     warehouse.initial_load(TableStore(spark, args.target), events, hosts, args.as_of)
 
 
@@ -196,9 +196,19 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_events(spark, args.source, verify=True)
 
 
+def _key_event_history(spark: SparkSession, args: argparse.Namespace, since: date | None = None) -> DataFrame:
+    """At least the events of the visitors with a key event from ``since`` on. A database sends only those."""
+    if args.events_table:
+        return _database(spark, args).extract_cohort(args.events_table, since)
+    return _events(spark, args)
+
+
 def _refresh_with(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    store, yesterday = TableStore(spark, args.target), args.as_of - timedelta(days=1)
+    published = store.current()
+    since = min(warehouse.last_run(published) or yesterday, yesterday) if "users" in published else None
     model = partial(_model, spark, args) if args.model else None
-    job(TableStore(spark, args.target), _events(spark, args), read_hosts(spark, args.source), args.as_of, model)
+    job(store, _key_event_history(spark, args, since), read_hosts(spark, args.source), args.as_of, model)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> SavedModel:
