@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from staytrail.llm.hashing import random_bits
 from staytrail.names import SEED
-from staytrail.operators.joins import size_in_bytes
+from staytrail.operators.joins import KeyedTable, size_in_bytes
 from staytrail.operators.lineage import materialize
-from staytrail.operators.ordering import running_totals
+from staytrail.operators.ordering import number_rows, running_totals
 
 BUCKET_BYTES = 16 * 2**20
 
@@ -29,14 +29,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = SEED, bucket_b
     but not on how the input is partitioned, so a retried task repeats it. A task needs about four times
     ``bucket_bytes`` of memory.
 
-    Every row is placed, also one with a null id or a null, empty or very long text. Documents with equal texts scatter
-    like any others. Rows equal in both id and text share a bucket and take a slot each. An empty table gives no rows.
+    Every row is placed, also one with a null id or a null, empty or very long text. Copies and repeated rows scatter
+    like any others, however many there are. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     docs = docs.drop("shard", "slot")
-    records = docs.select(F.struct("*").alias("record"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    sizes = materialize(records.select("draw", size_in_bytes(F.col("record"), docs.schema).alias("bytes")))
+    records, sizes = _with_draws(docs, seed)
     rows, total_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
     buckets = max(1, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
@@ -82,6 +81,23 @@ def fisher_yates(items: list, *seed: int) -> list:
     return items
 
 
+def _with_draws(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each row as a ``record`` with a random ``draw`` of its own, and a table of the draws and their ``bytes``."""
+
+    def measured(rows: DataFrame) -> DataFrame:
+        return materialize(rows.select("draw", size_in_bytes(F.col("record"), docs.schema).alias("bytes")))
+
+    records = docs.select(F.struct("*").alias("record"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    sizes = measured(records)
+    repeated = KeyedTable(materialize(sizes.groupBy("draw").count().filter(F.col("count") > 1).drop("count")), ["draw"])
+    if repeated.is_empty:
+        return records, sizes
+    # Repeated rows would all land in one bucket, so they are numbered and draw again.
+    copies = number_rows(repeated.keep(records), ["draw"], "copy")
+    records = repeated.remove(records).union(copies.select("record", F.xxhash64("draw", "copy")))
+    return records, measured(records)
+
+
 def _cut_evenly(positions: np.ndarray, rows: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard and slot of each position in an order of ``rows`` rows. The first shards take the remainder."""
     numbers = np.arange(shards)
