@@ -28,9 +28,9 @@ class Thresholds:
 def fit_quality_model(labelled: DataFrame, sample: SampleSize = SampleSize(), penalty: float = 1e-4) -> LinearModel:
     """A logistic regression of whether ``label`` is 1 on the n-grams of ``text``, with calibrated probabilities.
 
-    It is fitted on one bounded ``sample`` of each class. Platt scaling on texts kept out of a trial fit, weighted to the
-    class shares of all rows, then turns margins into probabilities. With too few texts of either class to do so, the
-    model tells nothing apart and gives every text 0.5. Rows with a null label are ignored.
+    It is fitted on one bounded ``sample`` of each class. Platt scaling on texts kept out of a trial fit, weighted to
+    the class shares of all rows, then turns margins into probabilities. With too few texts of either class to do so,
+    the model tells nothing apart and gives every text 0.5. Rows with a null label are ignored.
     """
     good, bad = (Sample.of(labelled.filter(side), sample) for side in (F.col("label") == 1, F.col("label") != 1))
     (good_held, good_fitted), (bad_held, bad_fitted) = good.split(_CALIBRATION_FOLDS), bad.split(_CALIBRATION_FOLDS)
@@ -46,7 +46,8 @@ def fit_quality_model(labelled: DataFrame, sample: SampleSize = SampleSize(), pe
 def platt_scaling(good: np.ndarray, bad: np.ndarray, good_share: float) -> tuple[float, float]:
     """The slope and shift that make log-odds of the margins of a class-balanced model (Platt 1999).
 
-    A weak prior holds them at slope 1 and the classes' log-odds, which keeps them finite if the margins separate the classes.
+    A weak prior holds them at slope 1 and the classes' log-odds, which keeps them finite if the margins separate the
+    classes.
     """
     start = np.array([1.0, np.log(good_share / (1 - good_share))])
     if not (len(good) and len(bad)):

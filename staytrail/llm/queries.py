@@ -33,10 +33,10 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     """Each document's toxicity by the clause grammar, with insults learned from the labels that are not held out."""
     docs = _texts(spark, folder)
     insults = learn_insults(corpus.training_texts(docs, corpus.read(spark, folder, "labels"), "toxic"))
-    return score_toxicity(docs, insults).select(*_verdict(threshold), "n_clauses")
+    return score_toxicity(docs, insults).select(*_prediction(threshold), "n_clauses")
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, its calibrated quality, and whether it is kept."""
     docs = _texts(spark, folder)
     model = fit_quality_model(corpus.training_texts(docs, corpus.read(spark, folder, "labels"), "quality"))
@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
     docs = _texts(spark, folder)
     good = corpus.read(spark, folder, "labels").filter(F.col("quality") == 1)
     classifier = fit_classifier(corpus.training_texts(docs, good, "quality"), docs.filter(~corpus.held_out()))
-    return score_quality(docs, classifier).select(*_verdict(threshold), F.lit(classifier.prior).alias("class_prior"))
+    return score_quality(docs, classifier).select(*_prediction(threshold), F.lit(classifier.prior).alias("class_prior"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.read(spark, folder, "documents").select("doc_id", "text")
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", corpus.held_out().alias("held_out"), "score", predicted.alias("predicted")]
 

@@ -9,7 +9,7 @@ from staytrail.llm.warc.source import read_warc, write_warc
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
-# Smaller payloads are stored every time, because a reference would save nothing.
+# Smaller payloads are stored every time, because a revisit would save nothing.
 LEAST_REVISIT_BYTES = 100
 
 _PAGE_HEADER = "Page-ID"

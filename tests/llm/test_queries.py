@@ -5,14 +5,15 @@ import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
+from staytrail.crosscheck import statement
 from staytrail.llm import corpus, queries
 from staytrail.operators.summaries import summary_frame
-from tests.checks import auc, rows_of, to_pandas
+from tests.checks import assert_same_table, auc, rows_of, to_pandas
 from tests.llm import plain
 
 PER_DOCUMENT = (
@@ -20,7 +21,7 @@ PER_DOCUMENT = (
     queries.benchmark_leaks,
     queries.near_duplicate_groups,
     queries.quality_scores,
-    queries.quality_verdicts,
+    queries.quality_decisions,
     queries.toxicity_scores,
     queries.shuffled_shards,
     queries.source_mix,
@@ -53,6 +54,13 @@ def result(spark, sample_folder, sample):
     return of
 
 
+def stated(name, folder):
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return connection.sql(statement(name)).to_arrow_table()
+
+
 def holds_an_item(texts, folder):
     items = pd.read_parquet(f"{folder}/benchmark.parquet").text
     return texts.map(lambda text: any(item in text for item in items))
@@ -79,16 +87,17 @@ def test_quality_on_held_out_documents(result, sample):
     assert (tested.predicted == tested.quality).mean() > 0.95 and auc(tested.quality, tested.score) > 0.99
 
 
-def test_quality_verdicts(result, sample):
-    found = result(queries.quality_verdicts)
+def test_quality_decisions(result, sample):
+    found = result(queries.quality_decisions)
     assert list(found.iloc[:, :5].itertuples(index=False)) == list(sample.text.map(plain.text_counts))
     judged = found.join(sample).query("not base_failed and quality >= 0")
     assert (judged.kept == judged.quality).mean() > 0.98 and not found.kept[found.base_failed].any()
 
 
-def test_near_duplicate_groups(result, sample):
+def test_near_duplicate_groups(result, sample, sample_folder):
     found = result(queries.near_duplicate_groups)
     assert {row[0]: row[1:] for row in found.itertuples()} == plain.near_duplicate_groups(sample.text.to_dict(), 85)
+    assert found.equals(stated("near_duplicate_groups", sample_folder).to_pandas().set_index("doc_id").sort_index())
 
 
 def test_shuffled_shards(result, sample):
@@ -122,9 +131,7 @@ def test_benchmark_leaks(result, sample, sample_folder):
 
 
 def test_archived_pages(spark, sample_folder):
-    pages = corpus.read(spark, sample_folder, "pages").select("page_id", F.octet_length("html"), F.sha2("html", 256))
-    found = queries.archived_pages(spark, sample_folder)
-    assert rows_of(found, "page_id", "payload_bytes", "payload_digest") == rows_of(pages)
+    assert_same_table(queries.archived_pages(spark, sample_folder).toArrow(), stated("archived_pages", sample_folder))
 
 
 def test_each_stage_of_the_pipeline_acts_on_all_that_the_one_before_kept(spark, sample_folder, sample, tmp_path):
