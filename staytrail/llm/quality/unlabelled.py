@@ -33,8 +33,9 @@ def fit_classifier(
 ) -> Classifier:
     """Learn what sets the ``text`` of ``trusted`` rows apart from the bad part of ``unlabelled``.
 
-    The prior is estimated over all rows of both tables, and weights are fitted on one bounded ``sample`` of each. If
-    either has too few distinct texts to be cut in two, the prior is 0.5 and so is the score of every text with words.
+    The prior is estimated over all texts of both tables, and weights are fitted on one bounded ``sample`` of each.
+    Copies of a text count once in both steps, so that a large group of them shifts neither. If either has too few
+    distinct texts to be cut in two, the prior is 0.5 and so is the score of every text with words.
     """
     good, mixed = Sample.of(trusted, sample), Sample.of(unlabelled, sample)
     halves = list(zip(good.split(2), mixed.split(2)))
@@ -85,7 +86,7 @@ def non_negative_slopes(prior: float) -> Slopes:
 
 
 def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel) -> np.ndarray:
-    """Counts of all rows by score, each from the discriminator that was fitted on the other half of the draws."""
+    """Counts of all texts by score, each from the discriminator that was fitted on the other half of the draws."""
 
     def margins(text: bytes) -> tuple[float, float]:
         vector = features(text)
@@ -94,5 +95,5 @@ def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel)
     scored = measure_texts(docs.select("text"), margins, "of_even double, of_odd double")
     unseen = F.when(draw() % 2 == 0, F.col("of_odd")).otherwise(F.col("of_even"))
     score_bin = F.round((1 + F.tanh(unseen / 2)) / 2 * (_SCORE_BINS - 1)).cast("int")
-    counts = dict(scored.groupBy(score_bin).count().collect())
+    counts = dict(scored.select(draw(), score_bin.alias("bin")).distinct().groupBy("bin").count().collect())
     return np.array([counts.get(index, 0) for index in range(_SCORE_BINS)])
