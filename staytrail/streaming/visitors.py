@@ -97,4 +97,5 @@ def _part_for(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     values = batch.select(F.col(column).cast("string")).distinct().collect()
     kind = batch.schema[column].dataType.simpleString()
     listed = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in values)
-    return stored.filter(f"{column} IN ({listed})" if values else "false")
+    # Tallies that were stored without a bucket can be anyone's.
+    return stored.filter(f"{column} IN ({listed}) OR {column} IS NULL" if values else "false")
