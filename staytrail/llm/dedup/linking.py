@@ -46,27 +46,28 @@ def verified_links(banded: DataFrame, texts: DataFrame, minhash: MinHash, size:
     ``banded`` has ``doc_id``, ``n_shingles`` and ``buckets``. Only documents that share a bucket are looked up in
     ``texts`` again, so the shingle sets of all others are never stored or shuffled.
     """
-    members = _neighbourhoods(banded, size)
 
     def describe(text: bytes) -> tuple:
         shingles = minhash.shingles(text)
         return shingles, minhash.signature(shingles)
 
-    wanted = KeyedTable(materialize(members.select("doc_id").distinct()), ["doc_id"]).keep(texts)
+    wanted = KeyedTable(_neighbourhoods(banded, size), ["doc_id"]).match(texts)
     described = measure_texts(wanted, describe, "shingles array<long>, signature array<int>")
     sets = materialize(described.filter(F.size("shingles") > 0).drop("text"))
 
-    linked = materialize(_link_within_blocks(members.join(sets, "doc_id"), minhash))
+    members = sets.select("doc_id", "shingles", "signature", F.inline("neighbourhoods"))
+    linked = materialize(_link_within_blocks(members, minhash))
     links = linked.select("doc_id", "root")
     crowded = linked.filter((F.col("blocks") > 1) & (F.col("doc_id") != F.col("pivot")))
     if crowded.filter(~F.col("settled")).isEmpty():
         return links
-    crowded = materialize(crowded.distinct().join(sets, "doc_id").withColumn("n_shingles", F.size("shingles")))
+    sets = KeyedTable(crowded.select("doc_id").distinct(), ["doc_id"]).keep(sets.drop("neighbourhoods"))
+    crowded = materialize(crowded.join(sets, "doc_id").withColumn("n_shingles", F.size("shingles")))
     return links.union(_link_across_blocks(_linkable(crowded, minhash), minhash, size))
 
 
 def _neighbourhoods(banded: DataFrame, size: BlockSize) -> DataFrame:
-    """Each ``pivot`` with the ``doc_id`` of every member, itself included, and its number of ``blocks``."""
+    """Each ``doc_id`` with its ``neighbourhoods``, at most one per band: their ``pivot`` and number of ``blocks``."""
     entries = banded.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter(F.col("members") > 1)
     entries = KeyedTable(materialize(shared), ["bucket"]).match(entries)
@@ -74,7 +75,8 @@ def _neighbourhoods(banded: DataFrame, size: BlockSize) -> DataFrame:
     elected = with_group_figures(entries, "bucket", "doc_id", best=(F.max, F.struct("reach", "doc_id")))
     members = materialize(elected.select(F.col("best.doc_id").alias("pivot"), "doc_id", "n_shingles").distinct())
     loaded = with_group_figures(members, "pivot", "doc_id", load=(F.sum, size.load()))
-    return materialize(loaded.select("pivot", "doc_id", size.blocks("load").alias("blocks")))
+    neighbourhood = F.struct("pivot", size.blocks("load").alias("blocks"))
+    return materialize(loaded.groupBy("doc_id").agg(F.collect_list(neighbourhood).alias("neighbourhoods")))
 
 
 def _block_among(blocks: Column) -> Column:
