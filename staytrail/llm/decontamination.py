@@ -38,7 +38,8 @@ class Match:
 
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing do not matter. A word or shingle
     weighs as much as it has characters, which makes short, common words count little. The similarity is the weight of
-    the distinct shingles that both have, over the weight of the heavier of the two sets.
+    the distinct shingles that both have, over the weight of the heavier of the two sets. The fingerprints must also be
+    within ``radius`` bits of each other: an unchanged item is at 0, and one with every 25th word replaced at about 6.
     """
 
     shingle_words: int = 5
