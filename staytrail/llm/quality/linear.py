@@ -6,10 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from staytrail.llm.batches import measure_texts
 from staytrail.llm.hashing import random_bits
 from staytrail.llm.quality.ngrams import SLOTS, Features, features
-from staytrail.llm.sampling import SampleSize, sample_texts
+from staytrail.llm.sampling import SampleSize, measure_sample
 from staytrail.names import SEED
 
 # From the margins of a batch of each sample, the slope of the risk in each of those margins.
@@ -50,8 +49,7 @@ class Sample:
 
     @classmethod
     def of(cls, docs: DataFrame, size: SampleSize) -> "Sample":
-        chosen, population = sample_texts(docs, size)
-        table = measure_texts(chosen, features, "slots array<int>, values array<float>").drop("text").toArrow()
+        table, population = measure_sample(docs, size, features, "slots array<int>, values array<float>")
         vectors = [(slots.values.to_numpy(), values.values.to_numpy()) for slots, values in zip(*table.columns[1:])]
         return cls(vectors, table["draw"].to_pylist(), population)
 

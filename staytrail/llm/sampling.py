@@ -1,11 +1,13 @@
 """Bounded samples of texts to fit classifiers on."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staytrail.llm.batches import text_bytes
+from staytrail.llm.batches import measure_texts, text_bytes
 from staytrail.names import SEED
 
 _DRAWS = 2**62
@@ -24,12 +26,17 @@ def draw(seed: int = SEED) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), text_bytes()), F.lit(_DRAWS))
 
 
-def sample_texts(docs: DataFrame, size: SampleSize) -> tuple[DataFrame, int]:
-    """``text`` and ``draw`` of the distinct texts with the lowest draws, in that order, and the number of all rows."""
+def measure_sample(
+    docs: DataFrame, size: SampleSize, measure: Callable[[bytes], tuple], columns: str
+) -> tuple[pa.Table, int]:
+    """The ``draw`` and the measured ``columns`` of the distinct texts with the lowest draws, and the count of all rows.
+
+    The texts are measured in parallel, and only the results are collected, in the order of their draws.
+    """
     texts = docs.select("text", draw().alias("draw"))
     # A few huge texts must not shrink the sample to nothing. Their features are bounded however long they are.
     length = F.least(F.length(text_bytes()) + 1, F.lit(size.text_bytes))
     rows, distinct, mean_bytes = texts.agg(F.count("*"), F.approx_count_distinct("draw"), F.avg(length)).first()
     share = min(1.0, min(size.rows, size.text_bytes / mean_bytes) / distinct) if rows else 1.0
     chosen = texts.filter(F.col("draw") < int(share * _DRAWS)).distinct()
-    return chosen.orderBy("draw").limit(size.rows), rows
+    return measure_texts(chosen, measure, columns).drop("text").orderBy("draw").limit(size.rows).toArrow(), rows

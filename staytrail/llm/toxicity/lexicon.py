@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrail.llm.batches import measure_texts, text_bytes
-from staytrail.llm.sampling import SampleSize, sample_texts
+from staytrail.llm.batches import text_bytes
+from staytrail.llm.sampling import SampleSize, measure_sample
 from staytrail.llm.toxicity import grammar
 
 # The closed word classes in English, German, French and Spanish, and the marks that structure a sentence.
@@ -99,8 +99,8 @@ def learn_insults(
     def candidates_in(text: bytes) -> tuple:
         return (sorted(numbers[term] for term in terms(text) & numbers.keys()),)
 
-    chosen, _ = sample_texts(labelled.filter("toxic"), sample)
-    found = measure_texts(chosen, candidates_in, "terms array<int>").select("terms").toArrow()["terms"].combine_chunks()
+    sampled, _ = measure_sample(labelled.filter("toxic"), sample, candidates_in, "terms array<int>")
+    found = sampled["terms"].combine_chunks()
     chances = _fit_noisy_or(found, np.array([row.toxic for row in leaning]), np.array([row.total for row in leaning]))
     # A word and its stem split their credit in the fit, but only one of them is looked up in a text.
     doubled = {row.term: min(2 * float(chance), row.toxic / row.total) for row, chance in zip(leaning, chances)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staytrail.llm.quality import rules, unlabelled
 from staytrail.llm.quality.linear import LinearModel, sigmoid
-from staytrail.llm.sampling import SampleSize, sample_texts
+from staytrail.llm.sampling import SampleSize, measure_sample
 from staytrail.operators.summaries import summary_frame
 from tests.checks import rows_of, to_pandas
 from tests.llm import plain
@@ -62,12 +62,14 @@ def test_calibration_recovers_the_true_log_odds():
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_layout_or_copies(documents):
+    def sample(docs, size):
+        return measure_sample(docs, size, lambda text: (len(text),), "bytes long")
+
     texts = [plain.prose(20, number) for number in range(500)]
-    chosen, rows = sample_texts(documents(texts), SampleSize(rows=50))
-    again, _ = sample_texts(documents(texts[::-1] + texts[:1] * 300).repartition(5), SampleSize(rows=50))
-    assert rows == 500 and 30 < chosen.count() <= 50
-    assert chosen.collect() == again.collect()
-    assert sample_texts(documents(texts), SampleSize(text_bytes=2000))[0].count() < 30
+    chosen, rows = sample(documents(texts), SampleSize(rows=50))
+    assert rows == 500 and 30 < len(chosen) <= 50
+    assert sample(documents(texts[::-1] + texts[:1] * 300).repartition(5), SampleSize(rows=50)) == (chosen, 800)
+    assert len(sample(documents(texts), SampleSize(text_bytes=2000))[0]) < 30
 
 
 def test_awkward_rows_are_judged_and_filtered(added_to_awkward, awkward, fitted):
@@ -90,7 +92,8 @@ def test_without_examples_both_models_are_undecided(spark):
 
 def test_junk_and_its_share_are_learned_without_one_bad_label(spark, added_to_awkward):
     trusted = mixture(spark, range(2000, 2600)).filter("label = 1").drop("label")
-    classifier = unlabelled.fit_classifier(trusted, mixture(spark, range(800)).drop("label"))
+    with_copies = mixture(spark, [*range(800), *[0] * 400]).drop("label")
+    classifier = unlabelled.fit_classifier(trusted, with_copies)
     assert classifier.prior == pytest.approx(0.75, abs=0.03)
     scored = to_pandas(unlabelled.score_quality(mixture(spark, range(1000, 1200)), classifier))
     assert ((scored.score >= 0.7) == (scored.label == 1)).mean() > 0.98
