@@ -102,19 +102,15 @@ def _unmarked(leaf: Column) -> Column:
 
 def _parse(text: Column, shape: str) -> Column:
     """What stands under the text's outermost "v", with its texts marked; null unless it is exactly one JSON value."""
-
     # Spark stops reading after the first complete value, so the text is put between two seals that must both be found.
     # A seal is the text's own hash, which the text cannot imitate.
-    def between(marked: Column, seal: Column) -> Column:
-        sealed = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
-        framed = F.concat(F.lit('{"parts":['), sealed, F.lit(","), marked, F.lit(","), sealed, F.lit("]}"))
-        parsed = F.from_json(framed, f"parts array<struct<seal:bigint,v:{shape}>>, broken string", _STRICT_JSON)
-        seals = F.array(seal, F.lit(None), seal)
-        whole = _keep_if(parsed, lambda frame: frame["broken"].isNull() & (frame["parts"]["seal"] == seals))
-        return F.get(whole["parts"], 1)["v"]
-
-    marked = F.regexp_replace(text, _TEXT_START, f"$0{_TEXT_MARK}")
-    return _using(marked, lambda bound: _using(F.xxhash64(bound), lambda seal: between(bound, seal)))
+    seal, marked = F.xxhash64(text).cast("string"), F.regexp_replace(text, _TEXT_START, f"$0{_TEXT_MARK}")
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    framed = F.concat(F.lit('{"parts":['), sealed, F.lit(","), marked, F.lit(","), sealed, F.lit("]}"))
+    parsed = F.from_json(framed, f"parts array<struct<seal:string,v:{shape}>>, broken string", _STRICT_JSON)
+    seals = F.array(seal, F.lit(None), seal)
+    whole = _keep_if(parsed, lambda frame: frame["broken"].isNull() & (frame["parts"]["seal"] == seals))
+    return F.get(whole["parts"], 1)["v"]
 
 
 def _keep_if(value: Column, test: Callable[[Column], Column]) -> Column:
