@@ -32,8 +32,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _OPEN, _CLOSE = r'\{"v":\{"f":\[', r"\]\}\}"
 _NULL = r'\{"v":null\}'
 _TEXT = r'\{"v":"[^"\\\x00-\x1f]*+"\}'
+_FIELD = f"(?:{_TEXT}|{_NULL})"
 _PARAMETER = f"{_OPEN}{_TEXT},{_OPEN}(?:{_NULL},)*+{_TEXT}(?:,{_NULL})*+{_CLOSE}{_CLOSE}"
 _PLAIN_PARAMETERS = rf'\A\{{"v":\[{_PARAMETER}(?:,{_PARAMETER})*+\]\}}\z'
+_EMPTY_LIST = '{"v":[]}'
 
 
 def leading_fields(text: Column, count: int) -> Column:
@@ -46,7 +48,12 @@ def leading_fields(text: Column, count: int) -> Column:
 
 def first_record_fields(text: Column, count: int) -> Column:
     """The first ``count`` fields of a list's first record; null if the list is unreadable or empty, or it has fewer."""
-    return _leading_texts(F.get(_parse(text, _RECORD_LIST), 0)["v"]["f"]["v"], count)
+    first, further = (f"{_OPEN}{_FIELD}(?:,{_FIELD}){{{least - 1},}}+{_CLOSE}" for least in (count, 1))
+    is_plain = text.rlike(rf'\A\{{"v":\[{first}(?:,{further})*+\]\}}\z')
+    leaves = F.slice(F.regexp_extract_all(text, F.lit(r'\{"v":(null|"[^"]*+)')), 1, count)
+    cut_out = F.transform(leaves, lambda leaf: F.when(leaf != "null", F.substr(leaf, F.lit(2))))
+    parsed = _leading_texts(F.get(_parse(text, _RECORD_LIST), 0)["v"]["f"]["v"], count)
+    return F.when(is_plain, cut_out).when(text != _EMPTY_LIST, parsed)
 
 
 def parameter_map(text: Column) -> Column:

@@ -33,6 +33,14 @@ def test_records_read_the_same_in_every_spelling(spark, records):
     assert read(spark, lambda text: leading_fields(text, 2), texts) == expected
 
 
+@MANY
+@given(st.lists(st.lists(LEAVES, max_size=3), min_size=30, max_size=30))
+def test_first_records_read_the_same_in_every_spelling(spark, lists):
+    texts = [text for records in lists for text in spellings(items(*records))]
+    firsts = [records[0][:2] if records and len(records[0]) >= 2 else None for records in lists]
+    assert read(spark, lambda text: first_record_fields(text, 2), texts) == [one for one in firsts for _ in range(3)]
+
+
 @MANY
 @given(st.lists(st.lists(st.tuples(TEXTS, LEAVES | st.tuples(st.none(), TEXTS)), max_size=4), min_size=30, max_size=30))
 def test_parameters_read_the_same_in_every_spelling(spark, lists):
