@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrail.functions.literals import constant
-from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
 
@@ -42,24 +41,31 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Column, amount
     piece = [*groups, "_range"]
     whole_group = Window.partitionBy(*groups)
     earlier_pieces = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # A piece's offset travels as one more row at its head, so it needs no join, however many groups there are.
+    heads = (
         ranges.groupBy(*piece)
         .agg(*[F.sum(amount).alias(amount) for amount in amounts])
         .select(
             *piece,
+            F.lit(True).alias("_head"),
             *[F.coalesce(F.sum(amount).over(earlier_pieces), F.lit(0)).alias(f"_{amount}") for amount in amounts],
-            *[F.sum(amount).over(whole_group).alias(f"total_{amount}") for amount in amounts],
+            *[F.sum(amount).over(whole_group).alias(f"_total_{amount}") for amount in amounts],
         )
     )
-    so_far = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bodies = ranges.withColumns({"_head": F.lit(False), **{f"_{amount}": F.col(amount) for amount in amounts}})
+    in_order = Window.partitionBy(*piece).orderBy(F.desc("_head"), order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = {
+        **{f"running_{amount}": F.sum(f"_{amount}").over(so_far) for amount in amounts},
+        **{f"total_{amount}": F.max(f"_total_{amount}").over(so_far) for amount in amounts},
+    }
     # One range per task: hashing the ranges instead would hand some tasks several and others none.
-    within_pieces = ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range").withColumns(
-        {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
-    )
-    return KeyedTable(materialize(offsets), piece).attach(within_pieces).select(
-        *rows.columns,
-        *[(F.col(f"_{amount}") + F.col(f"running_{amount}")).alias(f"running_{amount}") for amount in amounts],
-        *[f"total_{amount}" for amount in amounts],
+    return (
+        bodies.unionByName(heads, allowMissingColumns=True)
+        .repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
+        .withColumns(results)
+        .filter(~F.col("_head"))
+        .select(*rows.columns, *results)
     )
 
 
