@@ -6,8 +6,9 @@ that share a bucket therefore share a neighbourhood, and a family of near copies
 A neighbourhood is cut into blocks of bounded size, each with a copy of the pivot. A task compares the signatures within
 its block, confirms on the full sets, and returns only a spanning forest. Nearly all neighbourhoods are one block. In
 the others, members that reached the pivot are settled and need no comparison with each other, so a large group of near
-copies takes linear work. The remaining members are compared with all others, block against block, unless they hold so
-many shingles of their own that no link is possible. No candidate is dropped for the size of its bucket.
+copies takes linear work. Shingles that no other member has rule out more pairs: a member with many of them can have no
+link at all, and two with half as many, such as pages filled in from one template, can have none with each other. The
+pairs that remain are compared block against block. No candidate is dropped for the size of its bucket.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,10 @@ from staytrail.llm.groups import with_group_figures
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
+# A member's kind is a set of these flags. Two members that have a flag in common need no comparison.
+_SETTLED, _PERIPHERAL = 1, 2
+_KINDS = 4
+
 
 @dataclass(frozen=True)
 class BlockSize:
@@ -102,42 +107,51 @@ def _link_within_blocks(members: DataFrame, minhash: MinHash) -> DataFrame:
 def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
     """The members that share enough shingles with the rest of their neighbourhood, taken together, to have a link.
 
-    This dissolves the crowds that form around boilerplate, whose members are otherwise all different.
+    This dissolves the crowds that form around boilerplate, whose members are otherwise all different. A member is
+    ``peripheral`` if it would miss a twin with all its shared shingles and equally many of its own. The own shingles of
+    both sides of a pair add to the union alone, so no two peripheral members are similar.
     """
     owned = (
-        members.select("pivot", "doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
+        members.select("pivot", "doc_id", F.explode("shingles").alias("shingle"))
         .groupBy("pivot", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .filter(F.col("holders") == 1)
-        .groupBy("pivot", "doc_id", "n_shingles")
+        .groupBy("pivot", "doc_id")
         .agg(F.count("*").alias("own"))
     )
-    whole = F.col("n_shingles").cast("long")
-    hopeless = owned.filter(~minhash.similar(whole - F.col("own"), whole))
-    return materialize(members.join(hopeless, ["pivot", "doc_id", "n_shingles"], "left_anti"))
+    whole, own = F.col("n_shingles").cast("long"), F.coalesce("own", F.lit(0))
+    hopeful = members.join(owned, ["pivot", "doc_id"], "left").filter(minhash.similar(whole - own, whole))
+    return materialize(hopeful.withColumn("peripheral", ~minhash.similar(whole - own, whole + own)).drop("own"))
 
 
-def _link_across_blocks(members: DataFrame, minhash: MinHash, size: BlockSize) -> DataFrame:
-    """Further links of the members that did not reach their pivot, from every pair of blocks that could hold one."""
-    settled = F.col("settled")
-    loaded = with_group_figures(
-        members,
-        "pivot",
-        "doc_id",
-        open_load=(F.sum, F.when(settled, 0).otherwise(size.load())),
-        settled_load=(F.sum, F.when(settled, size.load()).otherwise(0)),
-    )
-    # Blocks of open members are numbered first, and are the only partners of a settled block.
-    open_blocks, settled_blocks = size.blocks("open_load"), size.blocks("settled_load")
-    paired = loaded.select(
+def _in_pairs_of_blocks(members: DataFrame, size: BlockSize) -> DataFrame:
+    """Each member once for every pair of blocks, ``first`` and ``second``, in which it could find a new link.
+
+    A block holds members of one kind, which is the remainder of its number.
+    """
+    settled, kind = F.col("settled"), F.col("kind")
+    flags = settled.cast("int") * _SETTLED + F.col("peripheral").cast("int") * _PERIPHERAL
+    loads = {f"load_{one}": (F.sum, F.when(kind == one, size.load()).otherwise(0)) for one in range(_KINDS)}
+    loaded = with_group_figures(members.withColumn("kind", flags), "pivot", "doc_id", **loads)
+    blocks = F.array(*map(size.blocks, loads))
+
+    def partners(count: Column, other_kind: Column) -> Column:
+        wanted = F.when(kind.bitwiseAND(other_kind) == 0, count)
+        return F.transform(indexes(wanted), lambda number: number * _KINDS + other_kind)
+
+    return loaded.select(
         "pivot",
         "shingles",
         "signature",
         F.when(settled, F.col("pivot")).otherwise(F.col("root")).alias("root"),
-        F.when(settled, open_blocks + _block_among(settled_blocks)).otherwise(_block_among(open_blocks)).alias("block"),
-        F.explode(indexes(open_blocks + F.when(settled, 0).otherwise(settled_blocks))).alias("partner"),
+        (_block_among(blocks[kind]) * _KINDS + kind).alias("block"),
+        F.explode(F.flatten(F.transform(blocks, partners))).alias("partner"),
     ).withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
 
+
+def _link_across_blocks(members: DataFrame, minhash: MinHash, size: BlockSize) -> DataFrame:
+    """Further links of the members that did not reach their pivot, from every pair of blocks that could hold one."""
+
     def link(pair: pa.Table) -> pa.Table:
         before = pair["root"].to_numpy()
         sides = None if pair["first"][0] == pair["second"][0] else pair["block"].to_numpy()
@@ -145,7 +159,8 @@ def _link_across_blocks(members: DataFrame, minhash: MinHash, size: BlockSize) -
         moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"doc_id": moved[0], "root": moved[1]})
 
-    return paired.groupBy("pivot", "first", "second").applyInArrow(link, "doc_id long, root long")
+    paired = _in_pairs_of_blocks(members, size).groupBy("pivot", "first", "second")
+    return paired.applyInArrow(link, "doc_id long, root long")
 
 
 def _merge(members: pa.Table, roots: np.ndarray, minhash: MinHash, sides: np.ndarray | None = None) -> np.ndarray:

@@ -1,4 +1,5 @@
 import random
+from itertools import permutations
 
 import pytest
 
@@ -68,6 +69,39 @@ def test_crowds_of_close_copies_or_around_boilerplate_need_no_pairs_of_blocks(do
     assert compared == [0]
 
 
+def test_pages_from_one_template_are_compared_only_with_those_that_add_little_to_it(documents, monkeypatch):
+    placed, in_pairs_of_blocks = [], linking._in_pairs_of_blocks
+
+    def count_places(members, size):
+        paired = in_pairs_of_blocks(members, size)
+        placed.append(paired.count())
+        return paired
+
+    def filled(own_words, page):
+        return " ".join([plain.prose(200, "template"), *[f"p{page}w{word}" for word in range(own_words)]])
+
+    monkeypatch.setattr(linking, "_in_pairs_of_blocks", count_places)
+    crowd = {page: filled(18 + page % 17, page) for page in range(120)}
+    assert all(kept for _, _, kept in groups(documents(crowd), 85, BlockSize(documents=10)).values())
+    assert placed == [0]
+    texts = crowd | {page: filled(page - 190, page) for page in (200, 203, 206, 207)}
+    assert groups(documents(texts), 85, BlockSize(documents=10)) == plain.near_duplicate_groups(texts, 85)
+
+
+def test_all_members_meet_unless_both_are_settled_or_both_peripheral(spark):
+    flags = {member: (member % 2 == 0, member % 3 == 0) for member in range(40)}
+    rows = [(-1, member, member, 1, [member], [0], *own) for member, own in flags.items()]
+    columns = "pivot long, doc_id long, root long, n_shingles int, shingles array<long>, signature array<int>"
+    members = summary_frame(spark, rows, f"{columns}, settled boolean, peripheral boolean")
+    paired = linking._in_pairs_of_blocks(members, BlockSize(documents=4)).collect()
+    met = {
+        (one.shingles[0], other.shingles[0])
+        for one, other in permutations(paired, 2)
+        if (one.first, one.second) == (other.first, other.second) and one.partner == other.block
+    }
+    assert met == {(a, b) for a, b in permutations(flags, 2) if not any(map(all, zip(flags[a], flags[b])))}
+
+
 def test_signatures_estimate_the_similarity():
     minhash, base = MinHash(), plain.prose(3000, "base")
     other = plain.edited(base, 150, 1)
