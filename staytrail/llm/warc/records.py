@@ -1,5 +1,6 @@
 """The framing of WARC records in a plain or gzip-compressed file."""
 
+import math
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -38,12 +39,15 @@ class RecordReader:
 
     Other blocks are stepped over: by seeking in a plain file or a gzip member that states its length, and otherwise by
     inflating them piece by piece. In a compressed file the offset is that of the member in which the record starts.
+    Reading begins with the record at offset ``start`` and stops before the first one at or after ``end``.
     """
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, start: int = 0, end: float = math.inf):
         self._file = file
+        self._end = end
+        file.seek(start)
         self._compressed = file.read(2) == _GZIP_WITH_EXTRA[:2]
-        file.seek(0)
+        file.seek(start)
         self._buffer = bytearray()
         self._unread = 0
         self._inflater = None
@@ -52,6 +56,8 @@ class RecordReader:
     def __iter__(self) -> Iterator[tuple[int, dict[str, str]]]:
         while self._find_record():
             offset = self._member_start if self._compressed else self._file.tell() - len(self._buffer)
+            if offset >= self._end:
+                return
             headers = self._headers(offset)
             self._unread = int(headers["content-length"])
             yield offset, headers

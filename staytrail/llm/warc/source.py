@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staytrail.llm.warc.records import BLANK_LINE, DamagedArchive, RecordReader, encode_record, gzip_member
+from staytrail.llm.warc.splits import OFFSET_SPACING, OFFSETS_SUFFIX, Split, cut, pack, write_offsets
 
 # The headers that have a column of their own. All others are in the map ``headers``, by lower-case name.
 HEADER_COLUMNS = {
@@ -62,10 +63,11 @@ def read_warc(
 ) -> DataFrame:
     """The records below ``path`` that satisfy ``where``, as ``SCHEMA``, or without ``payloads`` as ``HEADERS_SCHEMA``.
 
-    Whole files are packed into partitions of about ``partition_bytes``. Conditions on ``path`` prune files. Those on
-    the other columns before ``headers`` are tested on a record's header, and the block of a record that fails is
-    skipped. An HTTP message is cut into ``http_headers`` and ``payload``, which is left as it was sent. A missing
-    header is null, a folder without archives gives no rows, and a damaged file fails the job with its name.
+    Partitions have about ``partition_bytes``. Small files share one, and large files are split if they have the list of
+    offsets that ``write_warc`` leaves beside them. Conditions on ``path`` prune files. Those on the other columns
+    before ``headers`` are tested on a record's header, and the block of a record that fails is skipped. An HTTP message
+    is cut into ``http_headers`` and ``payload``, which is left as it was sent. A missing header is null, a folder
+    without archives gives no rows, and a damaged file fails the job with its name.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADERS_SCHEMA)
@@ -105,6 +107,8 @@ class WarcSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", _PARTITION_BYTES))
+        if partition_bytes < 1:
+            raise ValueError("A partition must have at least one byte.")
         return WarcReader(self.options["path"], schema, partition_bytes, self.options.get("pushFilters") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -132,21 +136,19 @@ class WarcReader(ds.DataSourceReader):
     def partitions(self) -> list[ds.InputPartition]:
         system, root = _locate(self.location)
         top = system.get_file_info(root)
-        listed = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
-        archives = [file for file in listed if file.is_file and (file is top or file.path.endswith(_SUFFIXES))]
+        around = [root, root + OFFSETS_SUFFIX] if top.is_file else fs.FileSelector(root, recursive=True)
+        listed = [file for file in system.get_file_info(around) if file.is_file]
+        archives = [top] if top.is_file else [file for file in listed if file.path.endswith(_SUFFIXES)]
         wanted = [file for file in archives if all(test(file.path) for name, test in self.tests if name == "path")]
-        groups, room = [[]], self.partition_bytes
-        for file in sorted(wanted, key=lambda file: (-file.size, file.path)):
-            if groups[-1] and file.size > room:
-                groups.append([])
-                room = self.partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
-        return [ds.InputPartition(group) for group in groups]
+        splittable = {file.path.removesuffix(OFFSETS_SUFFIX) for file in listed if file.path.endswith(OFFSETS_SUFFIX)}
+        splits = (cut(file, self.partition_bytes if file.path in splittable else file.size) for file in wanted)
+        groups = pack(chain.from_iterable(splits), self.partition_bytes)
+        # As plain tuples, or each partition would be pickled with its own copy of the class.
+        return [ds.InputPartition(list(map(tuple, group))) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value)):
+        for row in chain.from_iterable(self._rows(Split(*fields)) for fields in partition.value):
             rows.append(row)
             size += len(row.get("payload", b""))
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -155,10 +157,11 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, split: Split) -> Iterator[dict]:
         with_block = not {"payload", "http_headers"}.isdisjoint(self.schema.names)
-        with io.BufferedReader(_locate(self.location)[0].open_input_file(path), 2**20) as file:
-            records = RecordReader(file)
+        system, path = _locate(self.location)[0], split.path
+        with io.BufferedReader(system.open_input_file(path), 2**20) as file:
+            records = RecordReader(file, *split.at_records(system))
             try:
                 for offset, headers in records:
                     row = {column: headers.pop(name.lower(), None) for column, name in HEADER_COLUMNS.items()}
@@ -188,11 +191,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         records, paths = (self._encode(row) for rows in slices for row in rows.to_pylist()), []
         for first in records:
             paths.append(f"{folder}/{uuid.uuid4().hex}.warc{'.gz' if self.compress else ''}")
-            with system.open_output_stream(f"{paths[-1]}.open", compression=None, buffer_size=2**20) as file:
-                for record in chain([first], records):
-                    file.write(record)
-                    if file.tell() >= self.file_bytes:
-                        break
+            self._fill(system, paths[-1], chain([first], records))
         return _Written(paths)
 
     def commit(self, messages: list[_Written]) -> None:
@@ -201,6 +200,19 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(f"{path}.open", path)
 
+    def _fill(self, system: fs.FileSystem, path: str, records: Iterator[bytes]) -> None:
+        """Write records to one unfinished archive until it is full, and list where it can be split."""
+        offsets, size = [0], 0
+        with system.open_output_stream(f"{path}.open", compression=None, buffer_size=2**20) as file:
+            for record in records:
+                if size >= offsets[-1] + OFFSET_SPACING:
+                    offsets.append(size)
+                size += file.write(record)
+                if size >= self.file_bytes:
+                    break
+        if len(offsets) > 1:
+            write_offsets(system, path, offsets)
+
     def _encode(self, row: dict) -> bytes:
         if missing := [column for column in ("record_type", "record_id", "date") if row.get(column) is None]:
             raise ValueError(f"A record needs {', '.join(missing)}.")
