@@ -23,6 +23,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The place that Spark takes a path to mean, with its file system and from the root."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def read(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
