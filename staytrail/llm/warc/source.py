@@ -1,10 +1,12 @@
 """The ``warc`` data source: one row per record of the ``.warc`` and ``.warc.gz`` files below a path.
 
 Files are opened through PyArrow, so a path can be on any file system that it knows: a shared disk, HDFS, S3 or GCS.
+To ``read_warc`` and ``write_warc``, a path that names no file system means what it means to Spark's own readers.
 """
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from staytrail.llm.warc.records import BLANK_LINE, DamagedArchive, RecordReader, encode_record, gzip_member
 from staytrail.llm.warc.splits import OFFSET_SPACING, OFFSETS_SUFFIX, Split, cut, pack, write_offsets
+from staytrail.sources.files import Files
 
 # The headers that have a column of their own. All others are in the map ``headers``, by lower-case name.
 HEADER_COLUMNS = {
@@ -41,6 +44,9 @@ _SUFFIXES = (".warc", ".warc.gz")
 _PARTITION_BYTES, _FILE_BYTES = 128 * 2**20, 2**30
 _BATCH_BYTES, _BATCH_ROWS = 4 * 2**20, 4096
 
+# Some web servers end their header lines with a bare line feed.
+_END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
+
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -71,10 +77,10 @@ def read_warc(
     """
     _register(spark)
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADERS_SCHEMA)
-    records = reader.options(partitionBytes=partition_bytes, pushFilters=True).load(path).filter(where)
+    records = reader.options(partitionBytes=partition_bytes, pushFilters=True).load(_qualified(spark, path))
     # Spark 4.1 applies the filters last pushed into a Python source to every scan of the same load, also in other
     # queries. The generator keeps later filters out, so that all scans of this load push the same ones.
-    return records.select(F.inline(F.array(F.struct("*"))))
+    return records.filter(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes: int = _FILE_BYTES) -> None:
@@ -87,7 +93,12 @@ def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes:
     _register(records.sparkSession)
     known = [name for name in (*HEADER_COLUMNS, "headers", "http_headers", "payload") if name in records.columns]
     writer = records.select(*known).write.format("warc").mode("append")
-    writer.options(compress=compress, fileBytes=file_bytes).save(path)
+    writer.options(compress=compress, fileBytes=file_bytes).save(_qualified(records.sparkSession, path))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    # On its own, each task would look for such a path on its machine's disk, from its own working folder.
+    return path if "://" in path else Files(spark).qualified(path)
 
 
 def _register(spark: SparkSession) -> None:
@@ -233,8 +244,8 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
 
 def _split_block(block: bytes, content_type: str | None) -> dict:
     if (content_type or "").lower().startswith("application/http"):
-        head, _, payload = block.partition(BLANK_LINE)
-        return {"http_headers": head.decode("latin-1"), "payload": payload}
+        head, *body = _END_OF_HTTP_HEADERS.split(block, maxsplit=1)
+        return {"http_headers": head.decode("latin-1"), "payload": b"".join(body)}
     return {"payload": block}
 
 
