@@ -8,6 +8,9 @@ from staytrail.llm.pii.candidates import CERTAIN, DOUBTFUL, propose
 from staytrail.llm.pii.model import SpanModel
 from staytrail.operators.lineage import with_columns_once
 
+# Spark finds a position by walking a text from its start, so texts are rewritten from pieces of this many characters.
+_PIECE = 256
+
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``spans``, an array of ``kind``, ``start``, ``end`` and ``certain``, ordered by start and longest first.
@@ -38,17 +41,28 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add the ``spans`` of ``find_personal_data`` and ``redacted``, the text with a tag in place of each.
 
     Tags look like ``<EMAIL>``. No character of any span remains, also where spans overlap. A null text stays null.
+    The time for a span does not depend on the length of its text.
     """
 
-    def rewrite(covered: Column) -> Column:
+    def rewrite(pieces: Column, covered: Column) -> Column:
         def replace(span: Column, at: Column) -> Column:
-            gap = F.substring("text", covered[at] + 1, span["start"] - covered[at])
+            gap = _between(pieces, covered[at], span["start"])
             return F.when(span["end"] > covered[at], F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
 
         rest = F.substr("text", F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform("spans", replace), ""), rest)
 
-    return find_personal_data(docs, model).withColumn("redacted", let(_covered_before(F.col("spans")), rewrite))
+    cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}+"), 0)
+    rewritten = let(cut_up, lambda pieces: let(_covered_before(F.col("spans")), lambda reach: rewrite(pieces, reach)))
+    redacted = F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text"))
+    return find_personal_data(docs, model).withColumn("redacted", redacted)
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` up to ``end``, read from the pieces that hold it; empty unless ``end`` is further."""
+    holding = F.sequence((start / _PIECE).cast("int"), (F.greatest(start, end) / _PIECE).cast("int"))
+    joined = F.array_join(F.transform(holding, lambda at: F.get(pieces, at)), "")
+    return F.substring(joined, start % _PIECE + 1, end - start)
 
 
 def _sortable(candidates: Column, doubtful: bool) -> Column:

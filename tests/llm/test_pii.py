@@ -72,6 +72,11 @@ def test_endless_runs_and_thousands_of_spans_take_no_time_or_stack(documents, sp
     assert rows[-1].redacted == "mail <EMAIL> " * 5000
 
 
+def test_a_long_text_with_gaps_of_every_length_is_rewritten_exactly(documents):
+    gaps = [(" é😀\n" * 150)[:length] + " " for length in [*range(600), *[7] * 40_000]]
+    assert redact(documents(["a@b.org".join(gaps)]), SpanModel()).first().redacted.split("<EMAIL>") == gaps
+
+
 def test_a_model_without_examples_adds_nothing_to_the_strict_formats(spark, documents):
     untrained = fit_span_model(invented_examples(spark, rows=0))
     assert untrained == SpanModel()
