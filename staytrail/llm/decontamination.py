@@ -39,12 +39,13 @@ class Match:
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing do not matter. A word or shingle
     weighs as much as it has characters, which makes short, common words count little. The similarity is the weight of
     the distinct shingles that both have, over the weight of the heavier of the two sets. The fingerprints must also be
-    within ``radius`` bits of each other: an unchanged item is at 0, and one with every 25th word replaced at about 6.
+    within ``radius`` bits of each other: an unchanged item is at 0, one with every 25th word replaced at about 6, and
+    one whose last seventh gave way to other words at about 11. Unrelated texts are about 32 bits apart.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 11
+    radius: int = 15
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
@@ -245,9 +246,10 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
         .withColumn("flip", F.explode(constant(flips, "array<bigint>")))
         .select("item", "item_fingerprint", "size", "block", F.col("bits").bitwiseXOR(F.col("flip")).alias("bits"))
     )
-    entries = index.groupBy(*keys).agg(F.collect_list(F.struct("item", "item_fingerprint")).alias("entries"))
-    # The index has hundreds of keys per item, so it is joined behind a sieve and salted rather than broadcast.
     probes = materialize(windows).select("*", _blocks("fingerprint"))
+    # An item has thousands of keys. Only those that some window may ask for are shuffled, and none is broadcast.
+    asked = Sieve(probes, keys).passing(index)
+    entries = asked.groupBy(*keys).agg(F.collect_list(F.struct("item", "item_fingerprint")).alias("entries"))
     met = KeyedTable(materialize(entries), keys, broadcast_bytes=0).match(probes).select("*", F.inline("entries"))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))).alias("distance")
     return met.select("stretch", "start", "item", distance).filter(F.col("distance") <= radius).distinct()

@@ -72,6 +72,14 @@ def test_layout_does_not_hide_an_item_and_a_fragment_is_no_leak(spark, documents
     assert rows_of(kept, "doc_id") == [(3,), (4,)]
 
 
+def test_the_radius_loses_hardly_any_item_that_is_quoted_without_its_end(spark, documents):
+    items = [prose(40, f"quoted {number}") for number in range(100)]
+    texts = [f"{prose(12, number)} {item.rsplit(' ', 6)[0]} {prose(20, item)}" for number, item in enumerate(items)]
+    similar = {(at, at) for at, item in enumerate(items) if best_window(texts[at], item, Match(radius=64))}
+    found = set(rows_of(find_leaks(documents(texts), benchmark(spark, enumerate(items))), "doc_id", "item_id"))
+    assert found <= similar and len(found) >= 0.97 * len(similar) > 60
+
+
 def test_awkward_rows_on_both_sides(spark, added_to_awkward):
     def passage(seed):
         return " ".join(prose(80, seed).split()[20:50])
