@@ -7,10 +7,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrail.llm.batches import text_bytes
+from staytrail.llm.families import with_family_weights
 from staytrail.llm.sampling import SampleSize, measure_sample
 from staytrail.llm.toxicity import grammar
 
@@ -74,19 +75,21 @@ def learn_insults(
 ) -> dict[str, float]:
     """``COMMON_INSULTS`` and the terms that explain the rows whose ``label`` is 1, each with its chance of doing so.
 
-    Terms are counted over all rows. The ``candidates`` that lean most to toxic texts then compete in a noisy-or model
-    on a bounded ``sample`` of those texts, which strips words that merely accompany a real insult. Without toxic rows,
-    or without any others to tell them from, nothing is learned. Rows with a null label are ignored.
+    Terms are counted over all rows, with each family of exact or near copies weighing as one text. The ``candidates``
+    that lean most to toxic texts then compete in a noisy-or model on a bounded ``sample`` of those texts, one per
+    family, which strips words that merely accompany a real insult. Without toxic rows, or without any others to tell
+    them from, nothing is learned. Rows with a null label are ignored.
     """
     labelled = labelled.filter(F.col("label").isNotNull()).select("text", (F.col("label") == 1).alias("toxic"))
-    texts = dict(labelled.groupBy("toxic").count().collect())
+    labelled = with_family_weights(labelled, "toxic")
+    texts = dict(labelled.groupBy("toxic").agg(_total("weight")).collect())
     if len(texts) < 2:
         return dict(COMMON_INSULTS)
     counts = (
-        labelled.select(text_bytes(), "toxic")
-        .mapInArrow(_count_terms, "term string, toxic long, total long")
+        labelled.select(text_bytes(), "toxic", "weight")
+        .mapInArrow(_count_terms, "term string, toxic double, total double")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+        .agg(_total("toxic"), _total("total"))
     )
     # The log-odds of a term's counts if nine in ten of its texts are toxic, against if it has no bearing on the label.
     usual = texts[True] / sum(texts.values())
@@ -99,7 +102,7 @@ def learn_insults(
     def candidates_in(text: bytes) -> tuple:
         return (sorted(numbers[term] for term in terms(text) & numbers.keys()),)
 
-    sampled, _ = measure_sample(labelled.filter("toxic"), sample, candidates_in, "terms array<int>")
+    sampled, _ = measure_sample(labelled.filter("toxic AND representative"), sample, candidates_in, "terms array<int>")
     found = sampled["terms"].combine_chunks()
     chances = _fit_noisy_or(found, np.array([row.toxic for row in leaning]), np.array([row.total for row in leaning]))
     # A word and its stem split their credit in the fit, but only one of them is looked up in a text.
@@ -108,10 +111,15 @@ def learn_insults(
     return {term: max(learned.get(term, 0), COMMON_INSULTS.get(term, 0)) for term in COMMON_INSULTS | learned}
 
 
+def _total(weight: str) -> Column:
+    """A sum without its last digits, which depend on the order in which tasks were added up."""
+    return F.round(F.sum(weight), 6).alias(weight)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic texts, and in how many in all, each term occurs within one task."""
+    """The weight of the toxic texts, and of all texts, in which each term occurs within one task."""
     toxic, total = Counter(), Counter()
-    schema = pa.schema({"term": pa.string(), "toxic": pa.int64(), "total": pa.int64()})
+    schema = pa.schema({"term": pa.string(), "toxic": pa.float64(), "total": pa.float64()})
 
     def drain() -> pa.RecordBatch:
         counted = {"term": list(total), "toxic": [toxic[term] for term in total], "total": list(total.values())}
@@ -120,8 +128,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch(counted, schema=schema)
 
     for batch in batches:
-        for text, is_toxic in zip(*batch.columns):
+        for text, is_toxic, weight in zip(*batch.columns):
             found = terms(text.as_py())
+            if weight.as_py() != 1:
+                found = dict.fromkeys(found, weight.as_py())
             total.update(found)
             toxic.update(found if is_toxic.as_py() else ())
             if len(total) >= _TERMS_IN_MEMORY:

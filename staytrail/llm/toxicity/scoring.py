@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from staytrail.llm.batches import measure_texts
-from staytrail.llm.toxicity import grammar, lexicon
+from staytrail.llm.toxicity import grammar
+from staytrail.llm.toxicity.lexicon import COMMON_INSULTS, stem, tokens, word_classes
 
 
-def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = lexicon.COMMON_INSULTS) -> DataFrame:
+def score_toxicity(docs: DataFrame, insults: Mapping[str, float] = COMMON_INSULTS) -> DataFrame:
     """Add ``score``, the chance that at least one clause is toxic, and ``n_clauses``, the number that matched.
 
     ``insults`` gives words, or stems ending in ``*``, with their chance of being abusive; see ``learn_insults``. The
@@ -30,16 +31,16 @@ class ClauseMatcher:
 
     def __init__(self, insults: Mapping[str, float]):
         self.arcs = grammar.compile_grammar()
-        self.classes = lexicon.word_classes(insults)
+        self.classes = word_classes(insults)
 
     def clause_odds(self, text: bytes) -> list[float]:
         """The log-odds of each clause that holds an insult or a threat, in the order of the text."""
-        tokens, known = [*lexicon.tokens(text), "\n"], self.classes.get
-        symbols = {token: known(token) or known(lexicon.stem(token), grammar.WORD) for token in set(tokens)}
+        read, known = [*tokens(text), "\n"], self.classes.get
+        symbols = {token: known(token) or known(stem(token), grammar.WORD) for token in set(read)}
         if {grammar.HARM, *grammar.INSULT_GRADES}.isdisjoint(symbols.values()):
             return []
         matched, state, odds = [], 0, 0.0
-        for token in tokens:
+        for token in read:
             state, written, weight = self.arcs[state][symbols[token]]
             odds += weight
             if written == grammar.MATCH:

@@ -83,6 +83,22 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert rows_of(score_toxicity(unseen, learned).filter("score >= 0.3"), "doc_id") == [(0,)]
 
 
+@pytest.mark.parametrize(("edits", "label"), [(0, 1), (1, 1), (1, 0)])
+def test_a_family_of_copies_with_a_third_of_the_rows_does_not_change_what_is_learned(spark, edits, label):
+    def text(seed):
+        return " ".join(f"w{number}" for number in random.Random(seed).choices(range(3000), k=150))
+
+    insults = ["grub", "snarf", "wozz"]
+    rows = [
+        *[(text(number), 0) for number in range(540)],
+        *[(f"{text(number)} {insults[number % 3]}", 1) for number in range(540, 600)],
+        *[(f"{edited(text('copied'), edits, number)} wozz", label) for number in range(300)],
+    ]
+    learned = lexicon.learn_insults(summary_frame(spark, rows, "text string, label int"))
+    assert learned.keys() - lexicon.COMMON_INSULTS.keys() == set(insults)
+    assert min(map(learned.get, insults)) > 0.8
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_nothing_is_learned_from_one_class(documents, label):
     labelled = documents(["some text"] * 20).withColumn("label", F.lit(label).cast("int"))
