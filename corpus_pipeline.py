@@ -21,6 +21,7 @@ from staytrail.llm.queries import MIX_BLOCK_ROWS, SHARDS
 from staytrail.llm.sharding import shuffle_into_shards
 from staytrail.operators.lineage import scratch_folder
 from staytrail.session import build_session
+from staytrail.sources.files import Files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,19 +68,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents`` and return the shards. ``target`` is a new folder, by default a shared one."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the shards. ``target`` is a new folder, by default a shared one.
+
+    ``resume`` is the target of an interrupted run over the same tables. Work goes on after the last stage that it
+    finished, and its folder is only read.
+    """
     target = target or scratch_folder(spark, "corpus")
-    docs = corpus.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    done = _stages_done(spark, resume) if resume else 0
+    docs = spark.read.parquet(f"{resume}/{STAGES[done - 1][0]}") if done else corpus.read(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
         stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs
 
 
+def _stages_done(spark: SparkSession, target: str) -> int:
+    """The number of the last stage below ``target`` whose write Spark marked as complete; 0 if there is none."""
+    files = Files(spark)
+    if not files.exists(target):
+        raise FileNotFoundError(f"There is no run to resume in {target}.")
+    finished = [number for number, (name, _) in enumerate(STAGES, 1) if files.exists(f"{target}/{name}/_SUCCESS")]
+    return max(finished, default=0)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source")
     parser.add_argument("target")
+    parser.add_argument("--resume", help="the target of an interrupted run, whose finished stages are not repeated")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source, arguments.target)
+    run(build_session(), arguments.source, arguments.target, arguments.resume)
