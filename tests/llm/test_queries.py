@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staytrail.crosscheck import statement
@@ -151,6 +152,30 @@ def test_each_stage_of_the_pipeline_acts_on_all_that_the_one_before_kept(spark,
     assert sharded.index.equals(mixed.index) and shards.select("shard").distinct().count() == 16
 
 
+def test_an_interrupted_pipeline_goes_on_after_its_last_finished_stage(spark, documents, tmp_path, monkeypatch):
+    started, broken = [], {"b"}
+
+    def appending(letter):
+        def stage(_spark, docs, _folder):
+            started.append(letter)
+            longer = F.concat("text", F.lit(letter))
+            return docs.withColumn("text", longer.cast("int") if letter in broken else longer)
+
+        return letter, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    documents(["-"]).write.parquet(str(tmp_path / "documents.parquet"))
+    source, first, second, third = (str(tmp_path / name) for name in ("", "first", "second", "third"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        corpus_pipeline.run(spark, source, first)
+    broken.clear()
+    assert rows_of(corpus_pipeline.run(spark, source, second, resume=first)) == [(0, "-abc")]
+    assert rows_of(corpus_pipeline.run(spark, source, third, resume=second)) == [(0, "-abc")]
+    assert started == ["a", "b", "b", "c"]
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, source, resume=third)
+
+
 @pytest.mark.parametrize("rows", [10, 0])
 def test_the_stages_pass_awkward_and_empty_tables_on(spark, awkward, tmp_path, rows):
     docs, folder = awkward.limit(rows), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
