@@ -49,9 +49,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest mix in which sources weigh as the square root of their size, which thins out the dominant ones.
 
-    Texts play no role. The null source is a source like any other, and repeated rows stay or go together.
+    Texts play no role. The null source is a source like any other, and repeated rows count once and go together.
     """
-    return select_mix(docs, tempered_weights(docs), MIX_BLOCK_ROWS)
+    return select_mix(docs, tempered_weights(docs.select("doc_id", "source").distinct()), MIX_BLOCK_ROWS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ Each source is shuffled and cut into blocks. Block k of a source with weight w i
 before slot ceil((k + 1) / w), and every slot goes to the released block with the earliest deadline. After any number of
 slots t, each source has then had less than one block more or fewer than w * t.
 
-With whole-number shares the schedule repeats after as many slots as their sum. One period is worked out, and every
+A table of weights may hold any number of sources, and all their blocks are scheduled. A few weights given as a mapping
+become whole-number shares, whose schedule repeats after as many slots as their sum: one period is worked out, and every
 block looks up its turn in it. All of this is done with DataFrame functions.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,25 @@ from pyspark.sql import functions as F
 from staytrail.functions.literals import constant
 from staytrail.functions.naming import unused_name
 from staytrail.llm.arrays import indexes, let
+from staytrail.llm.scheduling import assign_slots, divide
 from staytrail.names import SEED
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
-from staytrail.operators.ordering import number_rows
+from staytrail.operators.ordering import number_rows, running_totals
 
-# Weights whose exact ratio needs a longer period are rounded to this many parts, and to one part at least.
+# A mapping whose exact ratio needs a longer period is rounded to this many parts, and to one part at least.
 LONGEST_PERIOD = 10_000
 
+# The blocks of a large source are listed in runs of this many, so that no one task has to list them all.
+_BLOCKS_PER_RUN = 1024
+
 RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "selected")
 
 # Weights by source. The key None stands for all sources that are not named, the null source included, taken as one.
 Weights = Mapping[str | None, float]
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights | DataFrame, block_rows: int = 1, seed: int = SEED) -> DataFrame:
     """Give every row its place in a mix of the values of ``source``, in blocks of ``block_rows`` rows.
 
     Adds the source's ``target_weight``; the row's ``block`` within its source; that block's ``release``, ``deadline``
@@ -42,9 +48,15 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     All columns are shuffled, so leave out the text if the ids are enough. No source has to fit into a task. Rows of a
     source without a positive weight are not selected and have nulls in the other results. Equal deadlines go to the
     source named first. Repeated rows and null ids take a position each. An empty table gives no rows.
+
+    ``weights`` may be a table with one row per ``source`` and its ``weight``. There null is a source like any other,
+    and equal deadlines go by name, null last. A source has then run out only when its turn finds no row left: a short
+    last block closes up with the next, or any source of less than a block would end the mix at its first turn.
     """
     if block_rows < 1:
         raise ValueError("A block must hold at least one row.")
+    if isinstance(weights, DataFrame):
+        return _mix_by_table(docs, weights, block_rows, seed)
     spark, shares = docs.sparkSession, whole_shares(weights)
     schedule = _Schedule(spark, list(shares.values()), block_rows)
     lanes = {source: -1 for source in weights} | {source: lane for lane, source in enumerate(shares)}
@@ -52,10 +64,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     named = F.try_element_at(constant(lanes, "map<string,int>"), F.col("source").cast("string"))
     lane = F.coalesce(named, F.lit(others))
 
-    records = docs.drop(*RESULTS).select(
-        F.struct("*").alias("record"), lane.alias("lane"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    )
-    numbered = number_rows(records, ["lane", "draw"], "number")
+    numbered = _shuffle_lanes(docs, lane, seed)
     counts = dict(numbered.groupBy("lane").count().collect())
     sizes = [counts.get(lane, 0) for lane in range(len(shares))]
     firsts = [1 + counts.get(-1, 0) + sum(sizes[:lane]) for lane in range(len(shares))]
@@ -67,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     return schedule.place(ranked).withColumn("selected", selected).select("record.*", *RESULTS)
 
 
-def select_mix(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = SEED) -> DataFrame:
+def select_mix(docs: DataFrame, weights: Weights | DataFrame, block_rows: int = 1, seed: int = SEED) -> DataFrame:
     """The rows that ``mix_sources`` selects, with their own columns and in no particular order.
 
     Only ids and sources are scheduled. Rows that are equal in both, nulls included, count once and stay or go together.
@@ -79,21 +88,20 @@ def select_mix(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int
     return left_over.remove(docs.select("*", identity)).drop(key)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, boost: float = 1.5, parts: int = 1000) -> Weights:
-    """Weights that even out the sources: in proportion to their row counts raised to ``exponent``, in ``parts`` parts.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, boost: float = 1.5) -> DataFrame:
+    """Each ``source`` with a ``weight`` that evens them out: in proportion to its row count raised to ``exponent``.
 
-    No source is given more than ``boost`` times the parts that its rows amount to, or a small one would end the mix
-    early. Sources with less than one part of the rows are pooled with the null source, so at most ``parts`` are named.
+    No source is given more than ``boost`` times its share of the rows, or a small one would end the mix early. What
+    that holds back goes to the others, so the weights add up to 1. Every source with rows has a positive one.
     """
+    if boost < 1:
+        raise ValueError("Weights cannot add up to 1 with a boost below 1.")
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("rows")))
-    rows = sizes.agg(F.sum("rows")).first()[0] or 0
-    named = F.when(F.col("rows") * parts >= rows, F.col("source")).alias("source")
-    pooled = dict(sizes.groupBy(named).agg(F.sum("rows")).collect())
-    scale = math.fsum(size**exponent for size in pooled.values())
-    return {
-        source: round(parts * min(pooled[source] ** exponent / scale, boost * pooled[source] / rows))
-        for source in sorted(pooled, key=lambda source: (source is None, source))
-    }
+    # However many sources n rows have, they come in fewer than sqrt(2 n) sizes.
+    sources = dict(sizes.groupBy("rows").count().collect())
+    most_per_row = boost / max(1, sum(size * count for size, count in sources.items()))
+    tempered = F.pow("rows", float(exponent)) * _tempering_scale(sources, exponent, most_per_row)
+    return sizes.select("source", F.least(tempered, F.col("rows") * most_per_row).alias("weight"))
 
 
 def whole_shares(weights: Weights) -> dict[str | None, int]:
@@ -106,6 +114,73 @@ def whole_shares(weights: Weights) -> dict[str | None, int]:
     return {source: max(1, round(period * weight / whole)) for source, weight in exact.items()}
 
 
+def _tempering_scale(sources: Mapping[int, int], exponent: float, most_per_row: float) -> float:
+    """The factor of ``size ** exponent`` at which the limited weights add up to 1, given the sources of each size."""
+    sizes = sorted(sources, key=lambda size: (size ** (1 - exponent), size))
+    tails = list(accumulate(sources[size] * size**exponent for size in reversed(sizes)))
+    left = scale = 1.0
+    for size, tail in zip(sizes, reversed(tails)):
+        scale = left / tail
+        if scale * size**exponent <= most_per_row * size:
+            break
+        left -= sources[size] * size * most_per_row
+    return scale
+
+
+def _shuffle_lanes(docs: DataFrame, lane: Column, seed: int) -> DataFrame:
+    """Each row as a ``record`` with its ``lane`` and a ``number`` that runs through lane after lane in random order."""
+    records = docs.drop(*RESULTS).select(
+        F.struct("*").alias("record"), lane.alias("lane"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    )
+    return number_rows(records, ["lane", "draw"], "number")
+
+
+def _mix_by_table(docs: DataFrame, weights: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    # As a struct the null source joins like any other, and sorts last.
+    lane = F.struct(F.isnull("source").alias("unnamed"), F.col("source").cast("string").alias("name"))
+    numbered = _shuffle_lanes(docs, lane, seed)
+    sizes = materialize(numbered.groupBy("lane").agg(F.min("number").alias("first"), F.count("*").alias("rows")))
+    lanes = materialize(weights.select(lane.alias("lane"), "weight").join(sizes, "lane", "left").fillna(0, "rows"))
+    slotted = materialize(assign_slots(_blocks(lanes, block_rows), ["deadline", "lane"]))
+    end = slotted.filter(F.col("rows") == 0).agg(F.min("slot")).first()[0]
+    blocks = running_totals(slotted, [], F.col("slot"), ["rows"])
+
+    rank = F.col("number") - F.col("first")
+    rows = KeyedTable(sizes.drop("rows"), ["lane"]).attach(numbered).withColumn("block", divide(rank, block_rows))
+    results = {
+        "position": F.col("running_rows") - F.col("rows") + rank % block_rows,
+        "selected": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
+    }
+    return rows.join(blocks, ["lane", "block"], "left").withColumns(results).select("record.*", *RESULTS)
+
+
+def _blocks(lanes: DataFrame, block_rows: int) -> DataFrame:
+    """The blocks of each lane that has a positive ``weight``, and an empty one after them at which it runs out."""
+    weight = F.col("weight").cast("double")
+    least, most = lanes.agg(F.min(weight), F.max(weight)).fillna(0).first()
+    if not 0 <= least <= most < math.inf:
+        raise ValueError("Weights must be finite and not negative.")
+    # A power of two turns the weights into 62-bit whole numbers, with which releases and deadlines are exact.
+    share = F.ceil(weight * 2.0 ** (62 - math.frexp(most)[1])).cast("decimal(38,0)")
+    last = divide(F.col("rows") + block_rows - 1, block_rows)
+    lanes = lanes.filter(weight > 0).withColumns({"share": share, "last": last})
+    whole = F.lit(lanes.agg(F.sum("share")).first()[0]).cast("decimal(38,0)")
+
+    share, start, block = F.col("share"), F.col("start"), F.col("block")
+    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = lanes.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(_BLOCKS_PER_RUN))))
+    run = F.sequence(start, F.least(start + _BLOCKS_PER_RUN - 1, "last"))
+    blocks = runs.repartition(tasks, "lane", "start").withColumn("block", F.explode(run))
+    return blocks.select(
+        "lane",
+        "block",
+        F.greatest(F.lit(0), F.least(F.lit(block_rows), F.col("rows") - block * block_rows)).alias("rows"),
+        (share.cast("double") / whole.cast("double")).alias("target_weight"),
+        divide(block * whole, share).alias("release"),
+        divide((block + 1) * whole + share - 1, share).alias("deadline"),
+    )
+
+
 class _Schedule:
     """The Pfair schedule of sources with the given shares. A source's index among them is its lane."""
 
@@ -123,8 +198,8 @@ class _Schedule:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Schedule rows that have a ``lane`` and a ``rank`` in it, from 0."""
-        share, block = F.get(self.shares, F.col("lane")), _divide(F.col("rank"), F.lit(self.block_rows))
-        slot = _divide(block, share) * self.period + F.col("slot_in_period")
+        share, block = F.get(self.shares, F.col("lane")), divide(F.col("rank"), F.lit(self.block_rows))
+        slot = divide(block, share) * self.period + F.col("slot_in_period")
         # The table of turns has a row per slot of one period, whatever the size of the corpus.
         in_turn = rows.withColumn("turn", block % share).join(F.broadcast(self.turns), ["lane", "turn"], "left")
         return in_turn.withColumns(
@@ -139,10 +214,10 @@ class _Schedule:
         )
 
     def _release(self, block: Column, share: Column) -> Column:
-        return _divide(block * self.period, share)
+        return divide(block * self.period, share)
 
     def _deadline(self, block: Column, share: Column) -> Column:
-        return _divide((block + 1) * self.period + share - 1, share)
+        return divide((block + 1) * self.period + share - 1, share)
 
     def _serve(self, state: Column, slot: Column) -> Column:
         """Give one slot to the released block with the earliest deadline."""
@@ -157,7 +232,3 @@ class _Schedule:
             return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
 
         return let(F.array_min(F.transform(state["served"], offer)), advance)
-
-
-def _divide(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

@@ -6,7 +6,7 @@ import pytest
 
 from staytrail.llm.mixing import mix_sources, select_mix, tempered_weights, whole_shares
 from staytrail.operators.summaries import summary_frame
-from tests.checks import physical_plan, rows_of
+from tests.checks import physical_plan, rows_of, to_pandas
 
 
 def sources(spark, sizes):
@@ -65,10 +65,47 @@ def test_tempering_thins_the_dominant_source_and_a_tiny_one_does_not_end_the_mix
     docs = sources(spark, {"hot": 3000, "b": 1000, "c": 1000, "tiny": 20, None: 2, "rare": 1})
     weights = tempered_weights(docs)
     kept = dict(select_mix(docs, weights).groupBy("source").count().collect())
-    assert list(weights) == ["b", "c", "hot", "tiny", None]
+    assert Counter(row.source for row in weights.collect()) == Counter(["b", "c", "hot", "rare", "tiny", None])
     assert kept["b"] > 850 and kept["hot"] / kept["b"] == pytest.approx(3**0.5, abs=0.02)
 
 
+def test_a_table_of_weights_gives_the_pfair_schedule(spark, many_partitions):
+    weights, sizes = {"a": 7, "b": 11, None: 13}, {"a": 400, "b": 131, None: 132, "banned": 2, "unlisted": 2}
+    table = summary_frame(spark, [*weights.items(), ("banned", 0)], "source string, weight long")
+    placed = mix_sources(sources(spark, sizes), table, 3)
+    rows = placed.orderBy("position").collect()
+    assert [row.source for row in rows if row.selected] == earliest_deadline_first(weights, sizes, 3)
+    assert [row.position for row in rows] == [None] * 4 + list(range(663))
+    assert "Python" not in physical_plan(placed)
+
+
+def test_every_source_of_a_long_tail_keeps_to_its_own_weight(spark):
+    docs = sources(spark, {"hot": 100_000, **{f"small{number}": 100 for number in range(2000)}})
+    rows = to_pandas(mix_sources(docs, tempered_weights(docs), 4))
+    weights, mix = rows.groupby("source").target_weight.first(), rows[rows.selected]
+    assert weights["hot"] == pytest.approx(100_000**0.5 / (100_000**0.5 + 2000 * 10))
+    assert (mix.source != "hot").sum() == 200_000
+    assert (abs(mix.groupby("source").size() - weights * len(mix)) < 4).all()
+    assert ((rows.release <= rows.slot) & (rows.slot < rows.deadline)).all()
+    assert sorted(mix.position) == list(range(len(mix)))
+
+
+def test_sources_of_less_than_a_block_do_not_end_the_mix(spark):
+    docs = sources(spark, {"a": 2000, "b": 2000, **{f"small{number}": 3 for number in range(100)}})
+    mix = to_pandas(mix_sources(docs, tempered_weights(docs), 4).filter("selected"))
+    assert mix.source.nunique() == 102 and len(mix) > 4300 / 1.5
+    assert sorted(mix.position) == list(range(len(mix)))
+
+
+@pytest.mark.parametrize("rare", [60, 70])
+def test_a_rare_source_is_kept_within_the_boost_limit(spark, rare):
+    docs = sources(spark, {"rare": rare, **{f"large{number}": 10_000 for number in range(20)}})
+    mix = to_pandas(mix_sources(docs, tempered_weights(docs), 4).filter("selected"))
+    assert (mix.source == "rare").sum() == rare
+    assert mix.groupby("source").target_weight.first()["rare"] == pytest.approx(1.5 * rare / (200_000 + rare))
+    assert len(mix) > 200_000 / 1.5
+
+
 def test_weights_become_whole_shares():
     assert whole_shares({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
     assert whole_shares({"a": math.pi, "b": 1e-9}) == {"a": 10_000, "b": 1}
