@@ -33,10 +33,18 @@ def measure_sample(
 
     The texts are measured in parallel, and only the results are collected, in the order of their draws.
     """
+    chosen, rows = lowest_draws(docs, size)
+    return measure_texts(chosen, measure, columns).drop("text").orderBy("draw").limit(size.rows).toArrow(), rows
+
+
+def lowest_draws(docs: DataFrame, size: SampleSize) -> tuple[DataFrame, int]:
+    """About a sample's worth of distinct texts with their ``draw``, and the count of all rows.
+
+    The sample is the first ``size.rows`` of them by draw.
+    """
     texts = docs.select("text", draw().alias("draw"))
     # A few huge texts must not shrink the sample to nothing. Their features are bounded however long they are.
     length = F.least(F.length(text_bytes()) + 1, F.lit(size.text_bytes))
     rows, distinct, mean_bytes = texts.agg(F.count("*"), F.approx_count_distinct("draw"), F.avg(length)).first()
     share = min(1.0, min(size.rows, size.text_bytes / mean_bytes) / distinct) if rows else 1.0
-    chosen = texts.filter(F.col("draw") < int(share * _DRAWS)).distinct()
-    return measure_texts(chosen, measure, columns).drop("text").orderBy("draw").limit(size.rows).toArrow(), rows
+    return texts.filter(F.col("draw") < int(share * _DRAWS)).distinct(), rows

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staytrail.llm.batches import text_bytes
+from staytrail.llm.batches import measure_texts, text_bytes
 from staytrail.llm.families import with_family_weights
-from staytrail.llm.sampling import SampleSize, measure_sample
+from staytrail.llm.sampling import SampleSize, lowest_draws
 from staytrail.llm.toxicity import grammar
+from staytrail.operators.lineage import materialize
 
 # The closed word classes in English, German, French and Spanish, and the marks that structure a sentence.
 _CLASSES = {
@@ -70,15 +71,13 @@ def word_classes(insults: Mapping[str, float]) -> dict[str, str]:
     return {**graded, **listed, "\n": grammar.LINE}
 
 
-def learn_insults(
-    labelled: DataFrame, candidates: int = 50_000, sample: SampleSize = SampleSize(20_000, 256 * 2**20)
-) -> dict[str, float]:
+def learn_insults(labelled: DataFrame, sample: SampleSize = SampleSize(20_000, 256 * 2**20)) -> dict[str, float]:
     """``COMMON_INSULTS`` and the terms that explain the rows whose ``label`` is 1, each with its chance of doing so.
 
-    Terms are counted over all rows, with each family of exact or near copies weighing as one text. The ``candidates``
-    that lean most to toxic texts then compete in a noisy-or model on a bounded ``sample`` of those texts, one per
-    family, which strips words that merely accompany a real insult. Without toxic rows, or without any others to tell
-    them from, nothing is learned. Rows with a null label are ignored.
+    Terms are counted over all rows, with each family of exact or near copies weighing as one text. All that lean
+    clearly to toxic texts then compete in a noisy-or model on a bounded ``sample`` of those texts, one per family,
+    which strips words that merely accompany a real insult. Without toxic rows, or without any others to tell them
+    from, nothing is learned. Rows with a null label are ignored.
     """
     labelled = labelled.filter(F.col("label").isNotNull()).select("text", (F.col("label") == 1).alias("toxic"))
     labelled = with_family_weights(labelled, "toxic")
@@ -96,21 +95,26 @@ def learn_insults(
     telling = max(0.9, (1 + usual) / 2)
     toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
     evidence = toxic * math.log(telling / usual) + clean * math.log((1 - telling) / (1 - usual))
-    leaning = counts.filter(evidence > _LEAST_EVIDENCE).orderBy(evidence.desc(), "term").limit(candidates).collect()
-    numbers = {row.term: number for number, row in enumerate(leaning)}
-
-    def candidates_in(text: bytes) -> tuple:
-        return (sorted(numbers[term] for term in terms(text) & numbers.keys()),)
-
-    sampled, _ = measure_sample(labelled.filter("toxic AND representative"), sample, candidates_in, "terms array<int>")
-    found = sampled["terms"].combine_chunks()
-    chances = _fit_noisy_or(found, np.array([row.toxic for row in leaning]), np.array([row.total for row in leaning]))
+    sampled = _sample_terms(labelled.filter("toxic AND representative"), sample)
+    leaning = counts.filter(evidence > _LEAST_EVIDENCE).join(sampled, "term").toArrow().sort_by("term")
+    in_toxic, in_all = leaning["toxic"].to_numpy(), leaning["total"].to_numpy()
+    chances = _fit_noisy_or(leaning["draws"].combine_chunks(), in_toxic, in_all)
     # A word and its stem split their credit in the fit, but only one of them is looked up in a text.
-    doubled = {row.term: min(2 * float(chance), row.toxic / row.total) for row, chance in zip(leaning, chances)}
+    doubled = dict(zip(leaning["term"].to_pylist(), np.minimum(2 * chances, in_toxic / in_all).tolist()))
     learned = {term: chance for term, chance in doubled.items() if chance >= _LEAST_CHANCE}
     return {term: max(learned.get(term, 0), COMMON_INSULTS.get(term, 0)) for term in COMMON_INSULTS | learned}
 
 
+def _sample_terms(docs: DataFrame, size: SampleSize) -> DataFrame:
+    """Each ``term`` of a sample of the texts, with the ``draws`` of the sampled texts that hold it."""
+    chosen = materialize(lowest_draws(docs, size)[0])
+    last = chosen.select("draw").orderBy("draw").limit(size.rows).agg(F.max("draw")).first()[0]
+    texts = chosen.filter(F.col("draw") <= F.lit(last))
+    found = measure_texts(texts, lambda text: (list(terms(text)),), "terms array<string>")
+    pairs = found.select("draw", F.explode("terms").alias("term"))
+    return pairs.groupBy("term").agg(F.sort_array(F.collect_list("draw")).alias("draws"))
+
+
 def _total(weight: str) -> Column:
     """A sum without its last digits, which depend on the order in which tasks were added up."""
     return F.round(F.sum(weight), 6).alias(weight)
@@ -139,17 +143,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield drain()
 
 
-def _fit_noisy_or(found: pa.ListArray, toxic: np.ndarray, total: np.ndarray, steps: int = 10) -> np.ndarray:
-    """Each term's chance of making a text toxic, by expectation-maximisation over the terms ``found`` in toxic texts.
+def _fit_noisy_or(draws: pa.ListArray, toxic: np.ndarray, total: np.ndarray, steps: int = 10) -> np.ndarray:
+    """Each term's chance of making a text toxic, by expectation-maximisation over the ``draws`` of its toxic texts.
 
     Chances start near zero and grow with the texts that a term explains. The many rare words of one much-copied text
     share its credit, and so stay low.
     """
-    term, text = found.flatten().to_numpy(), found.value_parent_indices().to_numpy()
+    term, text = draws.value_parent_indices().to_numpy(), np.unique(draws.flatten().to_numpy(), return_inverse=True)[1]
     sampled = np.maximum(1, np.bincount(term, minlength=len(total)))
     ceiling = toxic / (total + 1)
     chances = ceiling / 100
     for _ in range(steps):
-        explained = 1 - 0.999 * np.exp(np.bincount(text, np.log1p(-chances[term]), len(found)))
+        explained = 1 - 0.999 * np.exp(np.bincount(text, np.log1p(-chances[term])))
         chances = ceiling * np.bincount(term, chances[term] / explained[text], len(total)) / sampled
     return chances

@@ -99,6 +99,20 @@ def test_a_family_of_copies_with_a_third_of_the_rows_does_not_change_what_is_lea
     assert min(map(learned.get, insults)) > 0.8
 
 
+def test_a_rare_insult_is_learned_however_many_terms_have_more_evidence(spark):
+    draw, texts = random.Random(0), [[] for _ in range(40)]
+    for number in range(51_000):
+        for words in draw.sample(texts, 6):
+            words.append(str(number))
+    rows = [
+        *[(f"clean {number}x", 0) for number in range(540)],
+        *[(" ".join(words), 1) for words in texts],
+        *[(f"wozz {number}x", 1) for number in range(4)],
+    ]
+    learned = lexicon.learn_insults(summary_frame(spark, rows, "text string, label int"))
+    assert learned.keys() - lexicon.COMMON_INSULTS.keys() == {"wozz"}
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_nothing_is_learned_from_one_class(documents, label):
     labelled = documents(["some text"] * 20).withColumn("label", F.lit(label).cast("int"))
