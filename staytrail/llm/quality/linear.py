@@ -1,7 +1,8 @@
-"""Linear models over hashed n-grams, fitted by stochastic gradient descent on two bounded samples."""
+"""Linear models over hashed n-grams, fitted by stochastic gradient descent on two sets of texts."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ from staytrail.names import SEED
 # From the margins of a batch of each sample, the slope of the risk in each of those margins.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+Margins = Callable[[Sequence[Features]], np.ndarray]
+
+# From a step's number, its batch of the first sample and the model so far, the gradient as vectors and their factors.
+Gradient = Callable[[int, list[Features], Margins], tuple[list[Features], np.ndarray]]
+
 _STEPS, _BATCH_ROWS, _RATE, _MOMENTUM = 200, 128, 2.0, 0.9
 
 
@@ -67,7 +73,17 @@ def logistic_slopes(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 
 
 def descend(first: Sequence[Features], second: Sequence[Features], slopes: Slopes, penalty: float) -> LinearModel:
-    """Minimise a risk over two samples, neither empty, plus ``penalty`` times half the squared weights.
+    """Minimise a risk over two samples, neither empty, plus ``penalty`` times half the squared weights."""
+
+    def gradient(step: int, of_first: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
+        of_second = _batch(second, step, 1)
+        return of_first + of_second, np.concatenate(slopes(margins(of_first), margins(of_second)))
+
+    return descend_along(first, gradient, penalty)
+
+
+def descend_along(first: Sequence[Features], gradient: Gradient, penalty: float) -> LinearModel:
+    """Minimise the risk with the given ``gradient``, plus ``penalty`` times half the squared weights.
 
     Features are centred on the first sample's mean, without being made dense, so that they do not act as a second bias.
     """
@@ -76,10 +92,8 @@ def descend(first: Sequence[Features], second: Sequence[Features], slopes: Slope
         centre[slots] += values / len(first)
     bias = bias_speed = 0.0
     for step in range(_STEPS):
-        of_first, of_second = _batch(first, step, 0), _batch(second, step, 1)
-        batch = of_first + of_second
-        margins = np.array([weights.take(slots) @ values for slots, values in batch]) + bias - (weights * centre).sum()
-        slope = np.concatenate(slopes(margins[: len(of_first)], margins[len(of_first) :]))
+        margins = partial(_margins, weights, bias, (weights * centre).sum())
+        batch, slope = gradient(step, _batch(first, step, 0), margins)
         speed *= _MOMENTUM
         speed += penalty * weights
         speed -= float(slope.sum()) * centre
@@ -92,5 +106,14 @@ def descend(first: Sequence[Features], second: Sequence[Features], slopes: Slope
     return LinearModel(weights, float(bias - (weights * centre).sum()))
 
 
+def batches_for(texts: int) -> int:
+    """Into how many batches to deal this many texts so that a descent, taking one per step, sees them all."""
+    return min(_STEPS, max(1, texts // _BATCH_ROWS))
+
+
+def _margins(weights: np.ndarray, bias: float, at_centre: float, vectors: Sequence[Features]) -> np.ndarray:
+    return np.array([weights.take(slots) @ values for slots, values in vectors]) + bias - at_centre
+
+
 def _batch(vectors: Sequence[Features], *seed: int) -> list[Features]:
     return [vectors[index] for index in np.argsort(random_bits(len(vectors), SEED, *seed))[:_BATCH_ROWS]]

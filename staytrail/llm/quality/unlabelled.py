@@ -5,22 +5,42 @@ estimated without bias as the loss on the mixture less the good share's part of
 estimate below zero by memorising, so it is held at zero or above (Kiryo et al. 2017).
 """
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrail.llm.batches import measure_texts
-from staytrail.llm.quality.linear import LinearModel, Sample, Slopes, descend, logistic_slopes, sigmoid
-from staytrail.llm.quality.ngrams import features
+from staytrail.llm.batches import measure_texts, text_bytes
+from staytrail.llm.quality.linear import (
+    Gradient,
+    LinearModel,
+    Margins,
+    Sample,
+    Slopes,
+    batches_for,
+    descend,
+    descend_along,
+    logistic_slopes,
+    sigmoid,
+)
+from staytrail.llm.quality.ngrams import SLOTS, Features, features
 from staytrail.llm.sampling import SampleSize, draw
+from staytrail.operators.joins import KeyedTable
+from staytrail.operators.lineage import materialize, scratch_folder
 
 _SCORE_BINS = 500
 
 # The estimated prior is kept this far from 0 and 1, where one class would have no say.
 _PRIOR_MARGIN = 0.01
 
+# A batch is spread over one task for each this many rows, because fewer are summed faster than a task starts.
+_ROWS_PER_TASK = 400
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -33,17 +53,35 @@ def fit_classifier(
 ) -> Classifier:
     """Learn what sets the ``text`` of ``trusted`` rows apart from the bad part of ``unlabelled``.
 
-    The prior is estimated over all texts of both tables, and weights are fitted on one bounded ``sample`` of each.
-    Copies of a text count once in both steps, so that a large group of them shifts neither. If either has too few
-    distinct texts to be cut in two, the prior is 0.5 and so is the score of every text with words.
+    Weights are fitted on a bounded ``sample`` of the trusted texts against all unlabelled ones, and the prior is
+    estimated over all texts of both tables. Unlabelled texts that outgrow a sample are written to the shared folder
+    once, and Spark sums their gradient. Copies of a text count once throughout, so that a large group of them shifts
+    nothing. If either table has too few distinct texts to be cut in two, the prior is 0.5 and so is the score of every
+    text with words.
     """
     good, mixed = Sample.of(trusted, sample), Sample.of(unlabelled, sample)
-    halves = list(zip(good.split(2), mixed.split(2)))
-    if not all(map(all, halves)):
+    sizes = dict(unlabelled.select(draw().alias("draw")).distinct().groupBy(F.col("draw") % 2).count().collect())
+    if not all(good.split(2)) or len(sizes) < 2:
         return Classifier(LinearModel.constant(0.5), 0.5)
-    discriminators = [descend(*half, logistic_slopes, 10 * penalty) for half in halves]
-    prior = estimate_prior(*[_score_histogram(docs, *discriminators) for docs in (trusted, unlabelled)])
-    return Classifier(descend(good.vectors, mixed.vectors, non_negative_slopes(prior), penalty), prior)
+
+    def prior_by(*discriminators: LinearModel) -> float:
+        return estimate_prior(*[_score_histogram(docs, *discriminators) for docs in (trusted, unlabelled)])
+
+    if len(mixed.vectors) == sum(sizes.values()):
+        halves = zip(good.split(2), mixed.split(2))
+        prior = prior_by(*[descend(*half, logistic_slopes, 10 * penalty) for half in halves])
+        return Classifier(descend(good.vectors, mixed.vectors, non_negative_slopes(prior), penalty), prior)
+
+    batches = _deal(unlabelled, mixed.population, batches_for(sum(sizes.values())))
+
+    # These need all texts too: junk that they take for good raises the prior, and the risk then keeps it good.
+    def discriminator(half: int) -> LinearModel:
+        of_half = [batch.filter(F.col("half") == half) for batch in batches]
+        return descend_along(good.split(2)[half], _logistic_gradient(of_half), 10 * penalty)
+
+    with ThreadPoolExecutor(2) as pool:
+        prior = prior_by(*pool.map(discriminator, (0, 1)))
+    return Classifier(descend_along(good.vectors, _non_negative_gradient(batches, prior), penalty), prior)
 
 
 def score_quality(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -74,17 +112,84 @@ def non_negative_slopes(prior: float) -> Slopes:
     """
 
     def slopes(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        good, mixed = sigmoid(trusted), sigmoid(unlabelled)
-        good_slope, mixed_slope = good * (1 - good) / len(good), mixed * (1 - mixed) / len(mixed)
-        bad_risk = (mixed.mean() - prior * good.mean()) / (1 - prior)
-        of_trusted, of_unlabelled = -prior * good_slope / (1 - prior), mixed_slope / (1 - prior)
-        if bad_risk < 0:
-            return -of_trusted / 2, -of_unlabelled / 2
-        return (of_trusted - good_slope) / 2, of_unlabelled / 2
+        mixed = sigmoid(unlabelled)
+        return _risk_slopes(prior, sigmoid(trusted), mixed.mean(), mixed * (1 - mixed) / len(mixed))
 
     return slopes
 
 
+def _risk_slopes(
+    prior: float, good: np.ndarray, mixed_mean: float, mixed_slope: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the risk, from the trusted scores and from the mean unlabelled score with the slopes of that."""
+    good_slope = good * (1 - good) / len(good)
+    bad_risk = (mixed_mean - prior * good.mean()) / (1 - prior)
+    of_trusted, of_unlabelled = -prior * good_slope / (1 - prior), mixed_slope / (1 - prior)
+    if bad_risk < 0:
+        return -of_trusted / 2, -of_unlabelled / 2
+    return (of_trusted - good_slope) / 2, of_unlabelled / 2
+
+
+def _deal(docs: DataFrame, rows: int, count: int) -> list[DataFrame]:
+    """All texts in ``count`` random batches that can be read alone, each with its ``half`` and its ``copies``."""
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "batches")
+    texts = docs.select(text_bytes().alias("text"), draw().alias("draw"))
+    # Counting the copies shuffles only draws, where dropping them would shuffle the texts.
+    copied = materialize(texts.groupBy("draw").agg(F.count("*").alias("copies")).filter(F.col("copies") > 1))
+    counted = KeyedTable(copied, ["draw"]).attach(texts).fillna(1, "copies")
+    dealt = counted.withColumns({"half": F.col("draw") % 2, "batch": F.shiftright("draw", 1) % count})
+    dealt.drop("draw").write.partitionBy("batch").parquet(folder)
+    tasks = min(1 + rows // (count * _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    reader = spark.read.schema("text binary, copies long, half long")
+    return [reader.parquet(f"{folder}/batch={number}").coalesce(tasks) for number in range(count)]
+
+
+def _logistic_gradient(batches: list[DataFrame]) -> Gradient:
+    """That of the log loss of trusted texts against one batch of unlabelled ones after another."""
+
+    def gradient(step: int, trusted: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
+        typical, _, slope = _batch_means(batches[step % len(batches)], margins, lambda score: score)
+        return [*trusted, typical], np.append(-sigmoid(-margins(trusted)) / len(trusted), slope) / 2
+
+    return gradient
+
+
+def _non_negative_gradient(batches: list[DataFrame], prior: float) -> Gradient:
+    """That of the non-negative risk of trusted texts against one batch of unlabelled ones after another."""
+
+    def gradient(step: int, trusted: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
+        typical, mean, slope = _batch_means(batches[step % len(batches)], margins, lambda score: score * (1 - score))
+        slopes = _risk_slopes(prior, sigmoid(margins(trusted)), mean, np.array([slope]))
+        return [*trusted, typical], np.concatenate(slopes)
+
+    return gradient
+
+
+def _batch_means(batch: DataFrame, margins: Margins, slope: Callable[[float], float]) -> tuple[Features, float, float]:
+    """The texts' mean features, each weighed by the ``slope`` at its score, then their mean score and mean slope."""
+    totals = np.zeros(SLOTS + 3)
+    for row in batch.mapInArrow(partial(_partition_sums, margins, slope), "at binary, totals binary").collect():
+        totals[np.frombuffer(row.at, np.int32)] += np.frombuffer(row.totals)
+    slots, (scores, slopes, texts) = np.flatnonzero(totals[:SLOTS]), totals[SLOTS:]
+    # Single precision hides the order in which the texts were added up.
+    return (slots, np.float32(totals[slots] / slopes)), *np.float32([scores / texts, slopes / texts]).tolist()
+
+
+def _partition_sums(
+    margins: Margins, slope: Callable[[float], float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The features times the slope, then the score, the slope and 1, each summed over a partition's texts."""
+    totals = np.zeros(SLOTS + 3)
+    for batch in batches:
+        for text, copies in zip(batch["text"], batch["copies"].to_pylist()):
+            slots, values = vector = features(text.as_py())
+            score = sigmoid(float(margins([vector])[0]))
+            totals[slots] += slope(score) / copies * values
+            totals[SLOTS:] += score / copies, slope(score) / copies, 1 / copies
+    at = np.flatnonzero(totals).astype(np.int32)
+    yield pa.record_batch({"at": [at.tobytes()], "totals": [totals[at].tobytes()]})
+
+
 def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel) -> np.ndarray:
     """Counts of all texts by score, each from the discriminator that was fitted on the other half of the draws."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staytrail.llm.quality import rules, unlabelled
 from staytrail.llm.quality.linear import LinearModel, sigmoid
-from staytrail.llm.sampling import SampleSize, measure_sample
+from staytrail.llm.sampling import SampleSize, lowest_draws, measure_sample
 from staytrail.operators.summaries import summary_frame
 from tests.checks import rows_of, to_pandas
 from tests.llm import plain
@@ -101,6 +101,23 @@ def test_junk_and_its_share_are_learned_without_one_bad_label(spark, added_to_aw
         assert row.score >= 0.7 if plain.WORD.search(row.text or "") else row.score == 0
 
 
+def test_a_kind_of_junk_that_the_sample_lacks_is_learned(spark, documents):
+    def adverts(numbers):
+        # The slogan is made up for the test.
+        return documents([plain.prose(100, number) + " buy cheap quartz watches now" * 4 for number in numbers])
+
+    size = SampleSize(rows=200)
+    trusted = mixture(spark, range(2000, 2600)).filter("label = 1").select("text")
+    unlucky = adverts(range(5000, 5200)).select("text")
+    unlucky = unlucky.subtract(lowest_draws(unlucky, SampleSize(rows=100))[0].select("text"))
+    mixed = mixture(spark, range(800)).select("text").union(unlucky)
+    assert lowest_draws(mixed, size)[0].filter("text LIKE '%watches%'").isEmpty()
+    model = unlabelled.fit_classifier(trusted, mixed, size).model
+    assert max(model.probability(row.text.encode()) for row in adverts(range(6000, 6020)).collect()) < 0.5
+    unseen = mixture(spark, range(1000, 1200)).collect()
+    assert np.mean([(model.probability(row.text.encode()) >= 0.7) == row.label for row in unseen]) > 0.98
+
+
 @pytest.mark.parametrize("shift", [0.0, -4.0])
 def test_the_slopes_follow_the_risk_or_push_its_negative_part_up(shift):
     draw, prior = random.Random(3), 0.7
