@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from staytrail.features.splits import ShuffledClasses
-from staytrail.functions.matrices import SparseRows
-from staytrail.models import network, recipes, study
+from staytrail.functions.matrices import SparseRows, sparse_parts
+from staytrail.models import forest, network, recipes, study
 from staytrail.models.forest import Forest
 from staytrail.models.learners import BoostedTrees, Learner
 from staytrail.models.logistic import Logistic
 from staytrail.models.publishing import load_model
 from staytrail.models.training import MissingClass, train
-from staytrail.models.trees import Tree, grow_tree, impurity
+from staytrail.models.trees import Tree, find_leaves, grow_tree, impurity
 from tests.builders import from_pandas, labelled_visitors
-from tests.checks import auc, feature_matrix, physical_plan, rows_of, to_pandas
+from tests.checks import auc, feature_matrix, physical_plan, plan_total, rows_of, to_pandas
 
 FEW_BOOSTED = replace(recipes.BOOSTED_WEIGHTED, learner=BoostedTrees(trees=4, depth=4))
 FEW_TREES = replace(recipes.FOREST_WEIGHTED, learner=Forest(trees=20))
@@ -149,6 +149,30 @@ def test_every_leaf_of_a_forest_is_pure_or_at_the_depth_limit(examples):
             assert depths[node] < 30 if feature >= 0 else tree.share[node] in (0, 1) or depths[node] == 30
 
 
+def test_a_forest_does_not_shuffle_a_row_per_visitor_and_tree(examples, monkeypatch):
+    monkeypatch.setattr(forest, "materialize", lambda rows: rows)
+    subtrees = Forest(trees=10).grow(examples)[1]
+    assert sum(sum(row.weights) for row in subtrees.collect()) == pytest.approx(10 * examples.total_weight, rel=0.05)
+    assert plan_total(subtrees, "Exchange", "shuffleRecordsWritten") < 2 * examples.count
+
+
+def test_the_tops_of_a_forest_predict_in_tasks_as_in_mllib(examples):
+    tops = Forest(trees=5, depth=3, top_depth=3).grow(examples)[0]
+    predicted = tops.transform(examples.rows).select("prediction", *sparse_parts("features")).toArrow()
+    trees = [top.tree for top in forest._read_tops(tops)]
+    shares = [tree.share[leaves] for tree, leaves in zip(trees, find_leaves(trees, SparseRows.of(predicted)))]
+    np.testing.assert_allclose(np.mean(shares, axis=0), predicted["prediction"])
+
+
+def test_rows_with_a_feature_each_find_their_leaves_in_a_grafted_tree():
+    def stump(feature, shares):
+        return Tree(np.array([feature, -1, -1]), np.array([0.5, 0, 0]), np.array([1, 0, 0]), np.array([0, *shares]))
+
+    rows = SparseRows(np.arange(5000)[:, None], np.ones((5000, 1)))
+    tree = stump(7, [0.1, 0.2]).grafted({1: stump(4999, [0.3, 0.4])})
+    assert list(tree.share[tree.leaves_of(rows)]) == [{7: 0.2, 4999: 0.4}.get(row, 0.3) for row in range(5000)]
+
+
 def test_a_forest_finds_the_signal_whatever_the_size_of_its_tasks(learnable):
     trained = train(learnable, FEW_TREES)
     in_small_tasks = replace(FEW_TREES, learner=replace(FEW_TREES.learner, grove_trees=3, block_rows=700))
