@@ -207,6 +207,13 @@ def test_only_train_rows_are_weighted_or_oversampled(learnable, recipe):
     assert trained.predictions().filter("conversion_prediction = 0").count() == 2000
 
 
+def test_more_examples_fill_a_dozen_tasks_before_they_get_more(spark):
+    many = ShuffledClasses.of(from_pandas(spark, labelled_visitors(160_000)), "conversion")
+    rows = train(many, replace(recipes.LOGISTIC, learner=Spy())).learned.rows
+    assert (rows.count(), rows.rdd.getNumPartitions()) == (128_000, 12)
+    assert [BoostedTrees().partitions(count) for count in (1, 32_000, 3_200_000, 19_200_000)] == [1, 4, 12, 48]
+
+
 def test_a_missing_class_is_an_error(spark):
     nobody_converts = from_pandas(spark, labelled_visitors(9).assign(conversion=0))
     with pytest.raises(MissingClass):
