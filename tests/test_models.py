@@ -107,6 +107,11 @@ def test_logistic_scoring_runs_no_python(examples):
     assert "Python" not in physical_plan(Logistic(max_iterations=1).learn(examples, examples.rows)[1])
 
 
+def test_polynomial_scoring_does_not_pass_its_terms_through_text(examples):
+    scored = Logistic(quadratic=True, max_iterations=1).learn(examples, examples.rows)[1]
+    assert "json" not in physical_plan(scored).lower()
+
+
 def test_the_leaf_size_of_boosted_trees_does_not_follow_the_row_count(spark):
     few = ShuffledClasses.of(from_pandas(spark, labelled_visitors(60)), "conversion")
     assert train(few, replace(FEW_BOOSTED, learner=BoostedTrees(trees=1))).learned.getMinInstancesPerNode() == 20
