@@ -17,8 +17,11 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 Margins = Callable[[Sequence[Features]], np.ndarray]
 
-# From a step's number, its batch of the first sample and the model so far, the gradient as vectors and their factors.
-Gradient = Callable[[int, list[Features], Margins], tuple[list[Features], np.ndarray]]
+# Vectors and the factors with which they add up to a gradient.
+Gradient = tuple[list[Features], np.ndarray]
+
+# From a step's number and, per model, its batch of the first sample and its margins so far, the gradient of each.
+Gradients = Callable[[int, list[list[Features]], list[Margins]], list[Gradient]]
 
 _STEPS, _BATCH_ROWS, _RATE, _MOMENTUM = 200, 128, 2.0, 0.9
 
@@ -75,35 +78,24 @@ def logistic_slopes(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
 def descend(first: Sequence[Features], second: Sequence[Features], slopes: Slopes, penalty: float) -> LinearModel:
     """Minimise a risk over two samples, neither empty, plus ``penalty`` times half the squared weights."""
 
-    def gradient(step: int, of_first: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
-        of_second = _batch(second, step, 1)
-        return of_first + of_second, np.concatenate(slopes(margins(of_first), margins(of_second)))
+    def gradients(step: int, of_first: list[list[Features]], models: list[Margins]) -> list[Gradient]:
+        of_second, margins = _batch(second, step, 1), models[0]
+        return [(of_first[0] + of_second, np.concatenate(slopes(margins(of_first[0]), margins(of_second))))]
 
-    return descend_along(first, gradient, penalty)
+    return descend_along([first], gradients, penalty)[0]
 
 
-def descend_along(first: Sequence[Features], gradient: Gradient, penalty: float) -> LinearModel:
-    """Minimise the risk with the given ``gradient``, plus ``penalty`` times half the squared weights.
+def descend_along(firsts: Sequence[Sequence[Features]], gradients: Gradients, penalty: float) -> list[LinearModel]:
+    """Minimise the risks with the given ``gradients``, each plus ``penalty`` times half the squared weights.
 
-    Features are centred on the first sample's mean, without being made dense, so that they do not act as a second bias.
+    There is one model per first sample. They move in step, so that one pass over a batch of texts can serve them all.
     """
-    centre, weights, speed = np.zeros((3, SLOTS), np.float32)
-    for slots, values in first:
-        centre[slots] += values / len(first)
-    bias = bias_speed = 0.0
+    descents = [_Descent(first, penalty) for first in firsts]
     for step in range(_STEPS):
-        margins = partial(_margins, weights, bias, (weights * centre).sum())
-        batch, slope = gradient(step, _batch(first, step, 0), margins)
-        speed *= _MOMENTUM
-        speed += penalty * weights
-        speed -= float(slope.sum()) * centre
-        for (slots, values), pull in zip(batch, slope.tolist()):
-            speed[slots] += pull * values
-        bias_speed = _MOMENTUM * bias_speed + slope.sum()
-        rate = _RATE * (1 - step / _STEPS)
-        weights -= rate * speed
-        bias -= rate * bias_speed
-    return LinearModel(weights, float(bias - (weights * centre).sum()))
+        batches, models = [_batch(first, step, 0) for first in firsts], [descent.margins() for descent in descents]
+        for descent, gradient in zip(descents, gradients(step, batches, models), strict=True):
+            descent.advance(*gradient, rate=_RATE * (1 - step / _STEPS))
+    return [descent.model() for descent in descents]
 
 
 def batches_for(texts: int) -> int:
@@ -111,6 +103,35 @@ def batches_for(texts: int) -> int:
     return min(_STEPS, max(1, texts // _BATCH_ROWS))
 
 
+class _Descent:
+    """A model that is being fitted.
+
+    Features are centred on the first sample's mean, without being made dense, so that they do not act as a second bias.
+    """
+
+    def __init__(self, first: Sequence[Features], penalty: float):
+        self._centre, self._weights, self._speed = np.zeros((3, SLOTS), np.float32)
+        for slots, values in first:
+            self._centre[slots] += values / len(first)
+        self._penalty, self._bias, self._bias_speed = penalty, 0.0, 0.0
+
+    def margins(self) -> Margins:
+        return partial(_margins, self._weights, self._bias, (self._weights * self._centre).sum())
+
+    def advance(self, batch: Sequence[Features], slope: np.ndarray, rate: float) -> None:
+        self._speed *= _MOMENTUM
+        self._speed += self._penalty * self._weights
+        self._speed -= float(slope.sum()) * self._centre
+        for (slots, values), pull in zip(batch, slope.tolist()):
+            self._speed[slots] += pull * values
+        self._bias_speed = _MOMENTUM * self._bias_speed + slope.sum()
+        self._weights -= rate * self._speed
+        self._bias -= rate * self._bias_speed
+
+    def model(self) -> LinearModel:
+        return LinearModel(self._weights, float(self._bias - (self._weights * self._centre).sum()))
+
+
 def _margins(weights: np.ndarray, bias: float, at_centre: float, vectors: Sequence[Features]) -> np.ndarray:
     return np.array([weights.take(slots) @ values for slots, values in vectors]) + bias - at_centre
 

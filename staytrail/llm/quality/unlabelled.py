@@ -6,18 +6,19 @@ estimate below zero by memorising, so it is held at zero or above (Kiryo et al.
 """
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staytrail.llm.batches import measure_texts, text_bytes
 from staytrail.llm.quality.linear import (
     Gradient,
+    Gradients,
     LinearModel,
     Margins,
     Sample,
@@ -41,6 +42,9 @@ _PRIOR_MARGIN = 0.01
 # A batch is spread over one task for each this many rows, because fewer are summed faster than a task starts.
 _ROWS_PER_TASK = 400
 
+# Every task that deals texts writes a file per batch, so it should have many texts to deal.
+_ROWS_PER_DEALER = 50_000
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -75,13 +79,8 @@ def fit_classifier(
     batches = _deal(unlabelled, mixed.population, batches_for(sum(sizes.values())))
 
     # These need all texts too: junk that they take for good raises the prior, and the risk then keeps it good.
-    def discriminator(half: int) -> LinearModel:
-        of_half = [batch.filter(F.col("half") == half) for batch in batches]
-        return descend_along(good.split(2)[half], _logistic_gradient(of_half), 10 * penalty)
-
-    with ThreadPoolExecutor(2) as pool:
-        prior = prior_by(*pool.map(discriminator, (0, 1)))
-    return Classifier(descend_along(good.vectors, _non_negative_gradient(batches, prior), penalty), prior)
+    prior = prior_by(*descend_along(good.split(2), _logistic_gradients(batches), 10 * penalty))
+    return Classifier(descend_along([good.vectors], _non_negative_gradients(batches, prior), penalty)[0], prior)
 
 
 def score_quality(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -138,56 +137,77 @@ def _deal(docs: DataFrame, rows: int, count: int) -> list[DataFrame]:
     copied = materialize(texts.groupBy("draw").agg(F.count("*").alias("copies")).filter(F.col("copies") > 1))
     counted = KeyedTable(copied, ["draw"]).attach(texts).fillna(1, "copies")
     dealt = counted.withColumns({"half": F.col("draw") % 2, "batch": F.shiftright("draw", 1) % count})
-    dealt.drop("draw").write.partitionBy("batch").parquet(folder)
-    tasks = min(1 + rows // (count * _ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    dealt.drop("draw").coalesce(max(cores, rows // _ROWS_PER_DEALER)).write.partitionBy("batch").parquet(folder)
+    tasks = min(1 + rows // (count * _ROWS_PER_TASK), cores)
     reader = spark.read.schema("text binary, copies long, half long")
     return [reader.parquet(f"{folder}/batch={number}").coalesce(tasks) for number in range(count)]
 
 
-def _logistic_gradient(batches: list[DataFrame]) -> Gradient:
-    """That of the log loss of trusted texts against one batch of unlabelled ones after another."""
+def _logistic_gradients(batches: list[DataFrame]) -> Gradients:
+    """Those of the log loss of trusted texts against one batch of unlabelled ones after another."""
 
-    def gradient(step: int, trusted: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
-        typical, _, slope = _batch_means(batches[step % len(batches)], margins, lambda score: score)
-        return [*trusted, typical], np.append(-sigmoid(-margins(trusted)) / len(trusted), slope) / 2
+    def gradients(step: int, trusted: list[list[Features]], models: list[Margins]) -> list[Gradient]:
+        means = _batch_means(batches[step % len(batches)], models, lambda score: score)
+        return [
+            ([*good, typical], np.append(-sigmoid(-margins(good)) / len(good), slope) / 2)
+            for good, margins, (typical, _, slope) in zip(trusted, models, means)
+        ]
 
-    return gradient
+    return gradients
 
 
-def _non_negative_gradient(batches: list[DataFrame], prior: float) -> Gradient:
-    """That of the non-negative risk of trusted texts against one batch of unlabelled ones after another."""
+def _non_negative_gradients(batches: list[DataFrame], prior: float) -> Gradients:
+    """Those of the non-negative risk of trusted texts against one batch of unlabelled ones after another."""
 
-    def gradient(step: int, trusted: list[Features], margins: Margins) -> tuple[list[Features], np.ndarray]:
-        typical, mean, slope = _batch_means(batches[step % len(batches)], margins, lambda score: score * (1 - score))
-        slopes = _risk_slopes(prior, sigmoid(margins(trusted)), mean, np.array([slope]))
-        return [*trusted, typical], np.concatenate(slopes)
+    def gradients(step: int, trusted: list[list[Features]], models: list[Margins]) -> list[Gradient]:
+        means = _batch_means(batches[step % len(batches)], models, lambda score: score * (1 - score))
+        return [
+            ([*good, typical], np.concatenate(_risk_slopes(prior, sigmoid(margins(good)), mean, np.array([slope]))))
+            for good, margins, (typical, mean, slope) in zip(trusted, models, means)
+        ]
 
-    return gradient
+    return gradients
 
 
-def _batch_means(batch: DataFrame, margins: Margins, slope: Callable[[float], float]) -> tuple[Features, float, float]:
-    """The texts' mean features, each weighed by the ``slope`` at its score, then their mean score and mean slope."""
-    totals = np.zeros(SLOTS + 3)
-    for row in batch.mapInArrow(partial(_partition_sums, margins, slope), "at binary, totals binary").collect():
+def _batch_means(
+    batch: DataFrame, models: list[Margins], slope: Callable[[float], float]
+) -> list[tuple[Features, float, float]]:
+    """The ``_means`` of all the texts under a single model, or of each half under its own of two."""
+    # Inside the function, the weights of every step would stay on the driver's disk until the application ends.
+    shared = batch.sparkSession.sparkContext.broadcast(models)
+    try:
+        sums = batch.mapInArrow(partial(_partition_sums, shared, slope), "at binary, totals binary").collect()
+    finally:
+        shared.destroy()
+    totals = np.zeros(len(models) * (SLOTS + 3))
+    for row in sums:
         totals[np.frombuffer(row.at, np.int32)] += np.frombuffer(row.totals)
+    return [_means(of_model) for of_model in np.split(totals, len(models))]
+
+
+def _means(totals: np.ndarray) -> tuple[Features, float, float]:
+    """The texts' mean features, each weighed by the slope at its score, then their mean score and mean slope."""
     slots, (scores, slopes, texts) = np.flatnonzero(totals[:SLOTS]), totals[SLOTS:]
     # Single precision hides the order in which the texts were added up.
     return (slots, np.float32(totals[slots] / slopes)), *np.float32([scores / texts, slopes / texts]).tolist()
 
 
 def _partition_sums(
-    margins: Margins, slope: Callable[[float], float], batches: Iterator[pa.RecordBatch]
+    shared: Broadcast[list[Margins]], slope: Callable[[float], float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The features times the slope, then the score, the slope and 1, each summed over a partition's texts."""
-    totals = np.zeros(SLOTS + 3)
+    """Per model, the features times the slope, then the score, the slope and 1, summed over a partition's texts."""
+    models = shared.value
+    totals = np.zeros((len(models), SLOTS + 3))
     for batch in batches:
-        for text, copies in zip(batch["text"], batch["copies"].to_pylist()):
+        for text, copies, half in zip(batch["text"], batch["copies"].to_pylist(), batch["half"].to_pylist()):
+            margins, of_model = models[half % len(models)], totals[half % len(models)]
             slots, values = vector = features(text.as_py())
             score = sigmoid(float(margins([vector])[0]))
-            totals[slots] += slope(score) / copies * values
-            totals[SLOTS:] += score / copies, slope(score) / copies, 1 / copies
+            of_model[slots] += slope(score) / copies * values
+            of_model[SLOTS:] += score / copies, slope(score) / copies, 1 / copies
     at = np.flatnonzero(totals).astype(np.int32)
-    yield pa.record_batch({"at": [at.tobytes()], "totals": [totals[at].tobytes()]})
+    yield pa.record_batch({"at": [at.tobytes()], "totals": [totals.take(at).tobytes()]})
 
 
 def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel) -> np.ndarray:

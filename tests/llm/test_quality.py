@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staytrail.llm.quality import rules, unlabelled
+from staytrail.llm.quality import linear, rules, unlabelled
 from staytrail.llm.quality.linear import LinearModel, sigmoid
 from staytrail.llm.sampling import SampleSize, lowest_draws, measure_sample
 from staytrail.operators.summaries import summary_frame
@@ -118,6 +119,15 @@ def test_a_kind_of_junk_that_the_sample_lacks_is_learned(spark, documents):
     assert np.mean([(model.probability(row.text.encode()) >= 0.7) == row.label for row in unseen]) > 0.98
 
 
+def test_the_steps_of_a_fit_leave_no_weights_on_disk(spark, monkeypatch):
+    trusted, mixed = mixture(spark, range(2000, 2040)).select("text"), mixture(spark, range(80)).select("text")
+    monkeypatch.setattr(linear, "_STEPS", 6)
+    earlier = set(os.listdir(spark.sparkContext._temp_dir))
+    unlabelled.fit_classifier(trusted, mixed, SampleSize(rows=20))
+    # Only the two passes that estimate the prior may leave their models.
+    assert len(set(os.listdir(spark.sparkContext._temp_dir)) - earlier) <= 2
+
+
 @pytest.mark.parametrize("shift", [0.0, -4.0])
 def test_the_slopes_follow_the_risk_or_push_its_negative_part_up(shift):
     draw, prior = random.Random(3), 0.7
