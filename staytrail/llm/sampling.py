@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from staytrail.llm.batches import measure_texts, text_bytes
 from staytrail.names import SEED
+from staytrail.operators.concurrency import task_count
 
 _DRAWS = 2**62
 
+# Spark holds several copies of a task's result while it collects it, so a sample arrives in small pieces.
+_TEXTS_PER_TASK = 128
+
 
 @dataclass(frozen=True)
 class SampleSize:
@@ -34,7 +38,9 @@ def measure_sample(
     The texts are measured in parallel, and only the results are collected, in the order of their draws.
     """
     chosen, rows = lowest_draws(docs, size)
-    return measure_texts(chosen, measure, columns).drop("text").orderBy("draw").limit(size.rows).toArrow(), rows
+    tasks = task_count(min(rows, size.rows), _TEXTS_PER_TASK)
+    pieces = chosen.orderBy("draw").limit(size.rows).repartitionByRange(tasks, "draw").sortWithinPartitions("draw")
+    return measure_texts(pieces, measure, columns).drop("text").toArrow(), rows
 
 
 def lowest_draws(docs: DataFrame, size: SampleSize) -> tuple[DataFrame, int]:

@@ -142,3 +142,11 @@ def test_the_slopes_follow_the_risk_or_push_its_negative_part_up(shift):
     numeric = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in np.eye(12) * 1e-6]
     found = np.concatenate(unlabelled.non_negative_slopes(prior)(margins[:5], margins[5:]))
     np.testing.assert_allclose(found, numeric, atol=1e-8)
+
+
+def test_a_sample_arrives_in_small_pieces_in_the_order_of_its_draws(documents):
+    docs = documents([plain.prose(20, number) for number in range(600)])
+    sample, _ = measure_sample(docs, SampleSize(), lambda text: (len(text),), "bytes long")
+    draws = sample["draw"].to_pylist()
+    assert len(draws) == 600 and draws == sorted(draws)
+    assert max(map(len, sample.to_batches())) < 200

@@ -202,3 +202,9 @@ def test_side_by_side_actions_keep_their_order_and_raise(spark):
     assert run_each(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_each(spark, lambda number: 1 / number, [1, 0])
+
+
+def test_a_full_sieve_is_broadcast_in_under_twenty_megabytes(spark):
+    passing = Sieve(spark.range(3_000_000), ["id"]).passing(spark.range(10))
+    assert len(passing.collect()) == 10
+    assert plan_total(passing, "BroadcastExchange", "dataSize") < 20e6
