@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 
 from staytrail.evaluation.classes import MODEL
 from staytrail.functions.matrices import to_lists, to_matrix
+from staytrail.models.learners import LOG_ODDS_PER_MARGIN
 from staytrail.models.saved import SavedModel
 from staytrail.names import USER
 from staytrail.operators.concurrency import task_count
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
-# MLlib's boosted trees add up to half the log-odds.
-_LOG_ODDS_PER_MARGIN = 2.0
-
 
 @dataclass(frozen=True)
 class Leaf:
@@ -55,7 +53,7 @@ def explain(model: SavedModel, rows: DataFrame) -> DataFrame:
         USER,
         F.concat(indicators, F.array(*[F.col(name).cast("double") for name in encoding.numbers])).alias("shown"),
         contributions(inputs).alias("contributions"),
-        (vector_to_array("rawPrediction")[1] * _LOG_ODDS_PER_MARGIN).alias("log_odds"),
+        (vector_to_array("rawPrediction")[1] * LOG_ODDS_PER_MARGIN).alias("log_odds"),
     )
     per_feature = materialize(explained).select("*", F.posexplode("contributions").alias("at", "contribution"))
     values = per_feature.withColumn("feature_value", F.col("shown")[F.col("at")]).drop("shown", "contributions")
@@ -92,7 +90,7 @@ def _leaves(spark: SparkSession, model: SavedModel) -> list[Leaf]:
     return [
         leaf
         for tree, weight in enumerate(model.trees.treeWeights)
-        for leaf in _descend(trees[tree], trees[tree][0], {}, weight * _LOG_ODDS_PER_MARGIN)
+        for leaf in _descend(trees[tree], trees[tree][0], {}, weight * LOG_ODDS_PER_MARGIN)
     ]
 
 

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from staytrail.features.splits import ShuffledClasses
@@ -259,3 +260,19 @@ def test_the_comparison_measures_each_model_on_its_own_test_rows(learnable):
     assert [sum(found[recipe.name][2:6]) for recipe in (recipes.LOGISTIC, FEW_BOOSTED)] == [400, 600]
     assert found[FEW_BOOSTED.name].visitors == 2000
     assert found[FEW_BOOSTED.name].auc == pytest.approx(holdout_auc(train(learnable, FEW_BOOSTED)))
+
+
+def test_a_saved_model_scores_as_mllib_does_without_passing_rows_through_text(learnable, model):
+    scored = model.score(learnable.rows)
+    assert "json" not in physical_plan(scored).lower()
+    by_mllib = model.trees.transform(model.encoding.with_features(scored))
+    both = to_pandas(by_mllib.select("score", vector_to_array("probability")[1].alias("expected")))
+    np.testing.assert_allclose(both.score, both.expected, rtol=1e-12)
+
+
+def test_learners_get_the_visitors_to_score_without_passing_them_through_text(learnable):
+    class PlanSpy(Spy):
+        def learn(self, examples, visitors):
+            return physical_plan(visitors), super().learn(examples, visitors)[1]
+
+    assert "json" not in train(learnable, replace(recipes.LOGISTIC, learner=PlanSpy())).learned.lower()
