@@ -20,7 +20,7 @@ from staytrail.functions.matrices import to_lists, to_matrix
 from staytrail.models.learners import LOG_ODDS_PER_MARGIN
 from staytrail.models.saved import SavedModel
 from staytrail.names import USER
-from staytrail.operators.concurrency import task_count
+from staytrail.operators.concurrency import growing_task_count
 from staytrail.operators.joins import KeyedTable
 from staytrail.operators.lineage import materialize
 
@@ -48,7 +48,8 @@ def explain(model: SavedModel, rows: DataFrame) -> DataFrame:
     encoding, inputs = model.encoding, vector_to_array("features")
     indicators = F.slice(inputs, 1, encoding.indicator_count)
     # A row is few bytes but much work, and hold-out rows tend to lie together, so they are spread out first.
-    spread = rows.repartition(task_count(rows.count(), rows_per_task=1_000), USER)
+    # Every task receives all leaves and works out their cases anew, so many rows go into larger tasks.
+    spread = rows.repartition(growing_task_count(rows.count(), least_rows=1_000, most_rows=30_000), USER)
     explained = model.trees.transform(encoding.with_features(spread)).select(
         USER,
         F.concat(indicators, F.array(*[F.col(name).cast("double") for name in encoding.numbers])).alias("shown"),

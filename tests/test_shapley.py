@@ -102,3 +102,10 @@ def test_a_model_without_splits_is_all_base_value(spark, tmp_path):
     found = to_pandas(shapley.explain(*fit(spark, from_pandas(spark, alike), tmp_path)))
     assert (found.contribution == 0).all()
     np.testing.assert_allclose(found.base_value, found.log_odds)
+
+
+def test_many_visitors_are_explained_in_larger_tasks(spark, fitted):
+    model, scores = fitted
+    many = scores.crossJoin(spark.range(30)).withColumn("user_pseudo_id", F.concat_ws("/", "user_pseudo_id", "id"))
+    explained = shapley.explain(model, many)
+    assert (explained.count(), explained.rdd.getNumPartitions()) == (18_000 * model.encoding.width, 12)
