@@ -276,3 +276,11 @@ def test_learners_get_the_visitors_to_score_without_passing_them_through_text(le
             return physical_plan(visitors), super().learn(examples, visitors)[1]
 
     assert "json" not in train(learnable, replace(recipes.LOGISTIC, learner=PlanSpy())).learned.lower()
+
+
+def test_a_forest_does_not_shuffle_a_row_per_visitor_and_grove(examples):
+    learner = Forest(trees=6, grove_trees=1)
+    visitors = examples.rows.withColumn("user_pseudo_id", F.col("lot").cast("string"))
+    scores = learner._scores(*learner.grow(examples), visitors)
+    assert len(scores.collect()) == examples.count
+    assert plan_total(scores, "Exchange", "shuffleRecordsWritten") < examples.count
