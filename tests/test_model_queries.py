@@ -92,3 +92,13 @@ def test_the_cart_model_is_measured_and_explained_on_its_test_visitors(spark, aw
     log_odds = explained.contribution.sum() + explained.base_value.first()
     assert list(log_odds.index) == list(tested.index)
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), tested.purchase_probability)
+
+
+def test_models_that_are_reported_together_label_the_visitors_once(spark, awkward_folder, tmp_path, monkeypatch):
+    labelled, label = [], queries.label_visitors
+    monkeypatch.setattr(queries, "label_visitors", lambda events: labelled.append(events) or label(events))
+    wanted = [replace(recipes.PRODUCTION, name=name, oversample=False) for name in ("one", "other")]
+    for _ in range(2):
+        scores = queries._scores(spark, awkward_folder, wanted, str(tmp_path))
+        assert rows_of(scores.select("model_name").distinct()) == [("one",), ("other",)]
+    assert len(labelled) == 1
