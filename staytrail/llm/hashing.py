@@ -25,13 +25,13 @@ def random_bits(count: int, *seed: int | str) -> np.ndarray:
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def gram_hashes(units: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive units; none if there are fewer units."""
-    count = max(0, len(units) - width + 1)
-    grams = units[:count].astype(np.uint64)
+    count, units = max(0, len(units) - width + 1), units.astype(np.uint64, copy=False)
+    grams = units[:count].copy()
     for offset in range(1, width):
         grams *= GOLDEN
         grams += units[offset : offset + count]

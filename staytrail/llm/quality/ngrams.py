@@ -8,7 +8,6 @@ from staytrail.llm.hashing import GOLDEN, gram_hashes, word_hashes
 
 # Each of the four families is hashed into a range of slots of its own.
 _FAMILY_BITS = 16
-_FAMILY_STARTS = np.arange(4, dtype=np.int32) << _FAMILY_BITS
 SLOTS = 4 << _FAMILY_BITS
 
 # The distinct slots that a text fills, and their values.
@@ -35,17 +34,32 @@ def features(text: bytes) -> Features:
         gram_hashes(_SHAPES.take(characters, mode="clip"), 4),
         gram_hashes(_repetitions(words), 2),
     )
-    sizes = np.array([len(grams) for grams in families])
-    hashed = (np.concatenate(families) * GOLDEN >> np.uint64(64 - _FAMILY_BITS)).astype(np.int32)
-    hashed += _FAMILY_STARTS.repeat(sizes)
-    slots, counts = np.unique(hashed, return_counts=True)
-    return slots, np.sqrt(counts / sizes[slots >> _FAMILY_BITS], dtype=np.float32)
+    for number, grams in enumerate(families):
+        grams *= GOLDEN
+        grams >>= 64 - _FAMILY_BITS
+        grams += number << _FAMILY_BITS
+    hashed = np.concatenate(families, dtype=np.int32)
+    hashed.sort()
+    edges = _run_edges(hashed)
+    slots, sizes = hashed.take(edges[:-1]), np.array([len(grams) for grams in families], float)
+    return slots, np.sqrt((edges[1:] - edges[:-1]) / sizes.take(slots >> _FAMILY_BITS), dtype=np.float32)
 
 
 def _repetitions(words: np.ndarray) -> np.ndarray:
     """For each word: 1 if it equals the one before, else 2 if it ends a three-word run seen earlier, else 0."""
-    kinds = np.zeros(len(words), np.uint8)
-    kinds[2:] = 2
-    kinds[2:][np.unique(gram_hashes(words, 3), return_index=True)[1]] = 0
+    kinds, runs = np.zeros(len(words), np.uint64), gram_hashes(words, 3)
+    edges = _run_edges(np.sort(runs))
+    if len(edges) <= len(runs):
+        kinds[2:] = 2
+        # A stable sort would tell the first of equal runs too, but takes several times as long.
+        kinds[2:][np.minimum.reduceat(runs.argsort(), edges[:-1])] = 0
     kinds[1:][words[1:] == words[:-1]] = 1
     return kinds
+
+
+def _run_edges(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    is_edge = np.empty(len(ordered) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
+    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
+    return is_edge.nonzero()[0]

@@ -5,9 +5,10 @@ estimated without bias as the loss on the mixture less the good share's part of
 estimate below zero by memorising, so it is held at zero or above (Kiryo et al. 2017).
 """
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ def fit_classifier(
         return Classifier(LinearModel.constant(0.5), 0.5)
 
     def prior_by(*discriminators: LinearModel) -> float:
-        return estimate_prior(*[_score_histogram(docs, *discriminators) for docs in (trusted, unlabelled)])
+        return estimate_prior(*_score_histograms(trusted, unlabelled, *discriminators))
 
     if len(mixed.vectors) == sum(sizes.values()):
         halves = zip(good.split(2), mixed.split(2))
@@ -188,7 +189,7 @@ def _batch_means(
 
 def _means(totals: np.ndarray) -> tuple[Features, float, float]:
     """The texts' mean features, each weighed by the slope at its score, then their mean score and mean slope."""
-    slots, (scores, slopes, texts) = np.flatnonzero(totals[:SLOTS]), totals[SLOTS:]
+    slots, (scores, slopes, texts) = np.flatnonzero(totals[:SLOTS] != 0), totals[SLOTS:]
     # Single precision hides the order in which the texts were added up.
     return (slots, np.float32(totals[slots] / slopes)), *np.float32([scores / texts, slopes / texts]).tolist()
 
@@ -197,6 +198,7 @@ def _partition_sums(
     shared: Broadcast[list[Margins]], slope: Callable[[float], float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per model, the features times the slope, then the score, the slope and 1, summed over a partition's texts."""
+    _settle_worker()
     models = shared.value
     totals = np.zeros((len(models), SLOTS + 3))
     for batch in batches:
@@ -204,14 +206,33 @@ def _partition_sums(
             margins, of_model = models[half % len(models)], totals[half % len(models)]
             slots, values = vector = features(text.as_py())
             score = sigmoid(float(margins([vector])[0]))
-            of_model[slots] += slope(score) / copies * values
+            np.add.at(of_model, slots, slope(score) / copies * values)
             of_model[SLOTS:] += score / copies, slope(score) / copies, 1 / copies
-    at = np.flatnonzero(totals).astype(np.int32)
+    at = np.flatnonzero(totals != 0).astype(np.int32)
     yield pa.record_batch({"at": [at.tobytes()], "totals": [totals.take(at).tobytes()]})
 
 
-def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel) -> np.ndarray:
-    """Counts of all texts by score, each from the discriminator that was fitted on the other half of the draws."""
+@cache
+def _settle_worker() -> None:
+    """Keep the imported modules out of the garbage collection that follows each of a worker's many short tasks."""
+    gc.collect()
+    gc.freeze()
+
+
+def _score_histograms(trusted: DataFrame, unlabelled: DataFrame, *discriminators: LinearModel) -> list[np.ndarray]:
+    """Counts of all distinct texts of each table by score. A text that is in both tables is scored once."""
+    mixed = materialize(_score_bins(unlabelled, *discriminators))
+    texts = trusted.select("text", draw().alias("draw"))
+    good = materialize(texts.select("draw").distinct().join(mixed.hint("merge"), "draw", "left"))
+    unscored = KeyedTable(good.filter(F.isnull("bin")).select("draw"), ["draw"])
+    if not unscored.is_empty:
+        good = good.dropna().unionByName(_score_bins(unscored.keep(texts), *discriminators))
+    counts = [dict(scored.groupBy("bin").count().collect()) for scored in (good, mixed)]
+    return [np.array([of_table.get(index, 0) for index in range(_SCORE_BINS)]) for of_table in counts]
+
+
+def _score_bins(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel) -> DataFrame:
+    """Each distinct text's ``draw`` and the ``bin`` of its score by the discriminator of the other half of draws."""
 
     def margins(text: bytes) -> tuple[float, float]:
         vector = features(text)
@@ -220,5 +241,4 @@ def _score_histogram(docs: DataFrame, of_even: LinearModel, of_odd: LinearModel)
     scored = measure_texts(docs.select("text"), margins, "of_even double, of_odd double")
     unseen = F.when(draw() % 2 == 0, F.col("of_odd")).otherwise(F.col("of_even"))
     score_bin = F.round((1 + F.tanh(unseen / 2)) / 2 * (_SCORE_BINS - 1)).cast("int")
-    counts = dict(scored.select(draw(), score_bin.alias("bin")).distinct().groupBy("bin").count().collect())
-    return np.array([counts.get(index, 0) for index in range(_SCORE_BINS)])
+    return scored.select(draw().alias("draw"), score_bin.alias("bin")).distinct()

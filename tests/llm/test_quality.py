@@ -1,13 +1,16 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from staytrail.llm.quality import linear, rules, unlabelled
+from staytrail.llm.hashing import GOLDEN
+from staytrail.llm.quality import linear, ngrams, rules, unlabelled
 from staytrail.llm.quality.linear import LinearModel, sigmoid
 from staytrail.llm.sampling import SampleSize, lowest_draws, measure_sample
 from staytrail.operators.summaries import summary_frame
@@ -150,3 +153,34 @@ def test_a_sample_arrives_in_small_pieces_in_the_order_of_its_draws(documents):
     draws = sample["draw"].to_pylist()
     assert len(draws) == 600 and draws == sorted(draws)
     assert max(map(len, sample.to_batches())) < 200
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*PIECES, "a b a ", "Z9"]), max_size=40))
+def test_features_equal_their_definition(pieces):
+    def grams(units, width):
+        runs = zip(*[units[offset:] for offset in range(width)])
+        return [sum(unit * int(GOLDEN) ** (width - at) for at, unit in enumerate(run)) % 2**64 >> 48 for run in runs]
+
+    text = "".join(pieces)
+    words = [xxhash.xxh3_64_intdigest(word) for word in text.encode().split()]
+    triples = [words[max(0, at - 2) : at + 1] for at in range(len(words))]
+    kinds = [1 if run[-2:-1] == run[-1:] else 2 * (run in triples[:at]) for at, run in enumerate(triples)]
+    codes = list(map(ord, text))
+    shapes = [int(ngrams._SHAPES.take(code, mode="clip")) for code in codes]
+    families = grams(words, 1) + grams(words, 2), grams(codes, 3), grams(shapes, 4), grams(kinds, 2)
+    counts = sorted(Counter(number << 16 | slot for number, family in enumerate(families) for slot in family).items())
+    slots, values = ngrams.features(text.encode())
+    assert slots.tolist() == [slot for slot, _ in counts]
+    np.testing.assert_allclose(values**2, [count / len(families[slot >> 16]) for slot, count in counts], rtol=1e-6)
+
+
+@pytest.mark.parametrize("only_trusted", [0, 10])
+def test_the_prior_scores_a_text_of_both_tables_once(spark, monkeypatch, only_trusted):
+    trusted, mixed = mixture(spark, [20, 20, *range(20, 40 + only_trusted)]), mixture(spark, range(40))
+    models = [LinearModel(np.random.default_rng(seed).normal(size=ngrams.SLOTS), 0.0) for seed in (1, 2)]
+    apart = [np.bincount(to_pandas(unlabelled._score_bins(it, *models)).bin, minlength=500) for it in (trusted, mixed)]
+    scored, measure = [], unlabelled.measure_texts
+    monkeypatch.setattr(unlabelled, "measure_texts", lambda it, *more: scored.append(it.count()) or measure(it, *more))
+    np.testing.assert_array_equal(unlabelled._score_histograms(trusted, mixed, *models), apart)
+    assert sum(scored) == 40 + only_trusted
