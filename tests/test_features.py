@@ -1,16 +1,19 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from staytrail.features import queries, statistics
+from staytrail.features import neighbours, queries, statistics
 from staytrail.features.datasets import CONVERSION_FEATURES
 from staytrail.features.encoding import Encoding, FeatureSet
 from staytrail.features.neighbours import nearest_neighbours
 from staytrail.features.oversampling import synthetic_feature_rows
 from staytrail.features.splits import ShuffledClasses
+from staytrail.functions.matrices import to_lists
 from staytrail.operators.summaries import summary_frame
 from tests.builders import from_pandas, labelled_visitors
 from tests.checks import all_distances, feature_matrix, rows_of, to_pandas
@@ -158,3 +161,15 @@ def test_synthetic_visitors_balance_the_classes_and_lie_between_neighbours(spark
 def test_nothing_is_synthesised_without_a_need_or_a_neighbour(spark, labels):
     rows = from_pandas(spark, labelled_visitors(4).assign(conversion=labels))
     assert synthetic_feature_rows(rows, Encoding.fit(rows, CONVERSION_FEATURES), "conversion").isEmpty()
+
+
+def test_a_block_is_searched_without_holding_all_its_distances():
+    points = np.random.default_rng(5).normal(size=(1000, 4)) * [1, 1, 1, 0]
+    kinds = np.arange(1000)[:, None] % 3 - 1
+    block = pa.table({"user_pseudo_id": range(1000), "values": to_lists(points), "indicators": to_lists(kinds)})
+    tracemalloc.start()
+    found, peak = neighbours._search_block(block, 5), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = np.sort(all_distances(np.hstack([points, kinds == [0, 1]])))[:, 1:6]
+    np.testing.assert_allclose(found["distance"], expected.ravel())
+    assert peak < 4 * 2**20
