@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staytrail.defaults import AS_OF, BACKTEST_AS_OF, CALENDAR_YEAR, FLAGSHIP_HOTEL
 from staytrail.models.publishing import has_model
-from staytrail.models.queries import conversion_model
+from staytrail.models.queries import conversion_model, conversion_model_and_users
 from staytrail.names import FACT_TABLES
 from staytrail.operators.lineage import scratch_folder
 from staytrail.plans import backtest, exploration, intake, scoring, warehouse
@@ -86,7 +86,7 @@ def score_users(spark: SparkSession, folder: str, target: str | None = None, mod
 
 def rank_prospects(spark: SparkSession, folder: str, target: str | None = None, model: str | None = None) -> DataFrame:
     """Publish the visitors who have not converted, likeliest to convert first."""
-    prospects = scoring.ranked_prospects(conversion_model(spark, folder, model), user_table(read_events(spark, folder)))
+    prospects = scoring.ranked_prospects(*conversion_model_and_users(spark, folder, model))
     return _published(spark, target, scoring.PROSPECTS, prospects)
 
 

@@ -12,6 +12,7 @@ from staytrail.models.learners import BoostedTrees
 from staytrail.plans import backtest
 from staytrail.plans.queries import backtest_saved_model, daily_refresh, load_then_refresh, rank_prospects, score_users
 from staytrail.sources.folder import read_stored_tables
+from staytrail.tables import users
 from tests.builders import event, micros, write_folder
 from tests.checks import auc, rows_of, to_pandas
 
@@ -102,3 +103,12 @@ def test_models_that_are_reported_together_label_the_visitors_once(spark, awkwar
         scores = queries._scores(spark, awkward_folder, wanted, str(tmp_path))
         assert rows_of(scores.select("model_name").distinct()) == [("one",), ("other",)]
     assert len(labelled) == 1
+
+
+def test_prospects_and_their_new_model_share_one_rollup_of_the_log(spark, awkward_folder, tmp_path, monkeypatch):
+    tallied, tally = [], users.tally_events
+    monkeypatch.setattr(users, "tally_events", lambda *arguments: tallied.append(arguments) or tally(*arguments))
+    ranked = rows_of(rank_prospects(spark, awkward_folder, model=str(tmp_path / "new")))
+    assert len(tallied) == 1
+    queries.train_conversion_model(spark, awkward_folder, str(tmp_path / "saved"))
+    assert ranked == rows_of(rank_prospects(spark, awkward_folder, model=str(tmp_path / "saved")))
