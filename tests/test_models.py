@@ -284,3 +284,11 @@ def test_a_forest_does_not_shuffle_a_row_per_visitor_and_grove(examples):
     scores = learner._scores(*learner.grow(examples), visitors)
     assert len(scores.collect()) == examples.count
     assert plan_total(scores, "Exchange", "shuffleRecordsWritten") < examples.count
+
+
+def test_the_passes_of_the_network_do_not_read_a_row_per_example(examples, monkeypatch):
+    frame = type(examples.rows)
+    read, apply = [], frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *more: read.append(rows.count()) or apply(rows, *more))
+    network.Network(max_passes=3).learn(examples, examples.rows)
+    assert sum(read) < 1.1 * examples.count
