@@ -8,6 +8,7 @@ Management Science 1972), which Gauss-Legendre quadrature gives exactly.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,16 @@ class Leaf:
     high: np.ndarray
     share: np.ndarray
 
+    @cached_property
+    def by_case(self) -> np.ndarray:
+        """Per feature, what it contributes in each case. A case has one bit per range, set if the row lies in it."""
+        nodes, node_weights = _quadrature(len(self.features) // 2 + 1)
+        bits = np.arange(len(self.features))[:, None]
+        lift = (np.arange(2 ** len(bits)) >> bits & 1) - self.share[:, None]
+        factors = self.share[:, None] + (nodes[:, None, None] + 1) / 2 * lift
+        of_others = factors.prod(axis=1, keepdims=True) / factors
+        return self.value * lift * np.einsum("n,nfc->fc", node_weights / 2, of_others)
+
 
 def explain(model: SavedModel, rows: DataFrame) -> DataFrame:
     """One row per visitor and feature. Per visitor, ``base_value`` plus all contributions gives ``log_odds``."""
@@ -107,21 +118,26 @@ def _descend(tree: Mapping[int, Row], node: Row, path: Mapping[int, tuple], scal
         yield from _descend(tree, child, {**path, feature: (*bounds, share * child.impurityStats[0] / weight)}, scale)
 
 
+@cache
+def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.polynomial.legendre.leggauss(points)
+
+
 def _contributions(leaves: Sequence[Leaf], inputs: np.ndarray) -> np.ndarray:
     by_feature = np.ascontiguousarray(inputs.T)
     totals = np.zeros_like(by_feature)
-    nodes, node_weights = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
-    chance_known = (nodes[:, None, None] + 1) / 2
-    for leaf in leaves:
-        # All that a leaf needs to know of a row is which of its conditions hold: one bit each, and a few cases in all.
-        bits = np.arange(len(leaf.features))[:, None]
-        lift = (np.arange(2 ** len(bits)) >> bits & 1) - leaf.share[:, None]
-        factors = leaf.share[:, None] + chance_known * lift
-        of_others = factors.prod(axis=1, keepdims=True) / factors
-        by_case = leaf.value * lift * np.einsum("n,nfc->fc", node_weights / 2, of_others)
 
-        values = by_feature[leaf.features]
-        case = (((values > leaf.low[:, None]) & (values <= leaf.high[:, None])) << bits).sum(axis=0)
-        for feature, contribution in zip(leaf.features, by_case, strict=True):
-            totals[feature] += contribution[case]
+    # Thousands of leaves share a few hundred thresholds.
+    @cache
+    def above(feature: int, threshold: float) -> np.ndarray:
+        return by_feature[feature] > threshold
+
+    for leaf in leaves:
+        features, case = leaf.features.tolist(), np.zeros(len(inputs), np.min_scalar_type(2 ** len(leaf.features)))
+        for feature, low, high in reversed(list(zip(features, leaf.low.tolist(), leaf.high.tolist()))):
+            case += case
+            case += (above(feature, low) > above(feature, high)).view(np.uint8)
+        case = case.astype(int)
+        for feature, contribution in zip(features, leaf.by_case, strict=True):
+            totals[feature] += contribution.take(case, mode="clip")
     return totals.T

@@ -109,3 +109,12 @@ def test_many_visitors_are_explained_in_larger_tasks(spark, fitted):
     many = scores.crossJoin(spark.range(30)).withColumn("user_pseudo_id", F.concat_ws("/", "user_pseudo_id", "id"))
     explained = shapley.explain(model, many)
     assert (explained.count(), explained.rdd.getNumPartitions()) == (18_000 * model.encoding.width, 12)
+
+
+def test_the_cases_of_a_leaf_are_worked_out_once_for_all_batches(spark, fitted, monkeypatch):
+    leaves, worked_out, einsum = shapley._leaves(spark, fitted[0]), [], np.einsum
+    inputs = np.random.default_rng(3).integers(0, 12, (50, fitted[0].encoding.width)).astype(float)
+    monkeypatch.setattr(np, "einsum", lambda *arguments: worked_out.append(arguments) or einsum(*arguments))
+    in_batches = np.vstack([shapley._contributions(leaves, batch) for batch in np.split(inputs, 5)])
+    np.testing.assert_array_equal(in_batches, shapley._contributions(leaves, inputs))
+    assert len(worked_out) == len(leaves)
